@@ -25,7 +25,7 @@ def null_if_token(col) -> Column:
 def parse_date(col, formats=DATE_FORMATS) -> Column:
     """Text to date by the first matching format; NULL when none matches (see ``bad_date``)."""
     c = _c(col)
-    return F.coalesce(*[F.try_to_date(c, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
 
 
 def bad_date(col, formats=DATE_FORMATS) -> Column:

@@ -366,3 +366,149 @@ def account_statement(spark, data_dir):
     t = _tables(spark, data_dir)
     return R.account_statement(january_balances(t), january_turnover(t), CORRESPONDENT_ACCOUNT,
                                PERIOD_START, PERIOD_END)
+
+
+# ---- delivered extracts and the detail load ------------------------------------------------
+
+def _lines(spark, data_dir) -> DataFrame:
+    apply_recommended_conf(spark)
+    return read_table(spark, data_dir, "extract_lines")
+
+
+def ingest_extracts(spark, data_dir):
+    """Decode, split and deduplicate every delivered file into the stage layer; return the staged records."""
+    from ledgerline.sources.extracts import STAGED_SCHEMA, staged_records
+    wh = Warehouse(spark)
+    path = f"{wh.root}/stage/records"
+    staged_records(_lines(spark, data_dir)).write.mode("append").partitionBy("table_name").parquet(path)
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(path)
+    return staged.select("file_path", "line_no", "drop_date", "table_name", "fields")
+
+
+def decode_extract_files(spark, data_dir):
+    from ledgerline.sources.extracts import file_report
+    return file_report(_lines(spark, data_dir))
+
+
+def extract_columns_report(spark, data_dir):
+    from ledgerline.sources.extracts import header_columns
+    return header_columns(_lines(spark, data_dir))
+
+
+def validate_extracts(spark, data_dir):
+    from ledgerline.plans.loads import validate
+    from ledgerline.sources.extracts import staged_records
+    return validate(staged_records(_lines(spark, data_dir)))
+
+
+def late_extract_postings(spark, data_dir):
+    from ledgerline.functions.parsing import parse_date
+    from ledgerline.sources.extracts import staged_records
+    recs = staged_records(_lines(spark, data_dir)).where(F.col("table_name") == "ft_posting_f")
+    r = recs.select("file_path", "line_no", parse_date(F.col("fields")["oper_date"]).alias("oper_date"), "drop_date")
+    r = r.where(F.col("oper_date").isNotNull() & (F.col("oper_date") < F.date_sub("drop_date", 7)))
+    return r.select("file_path", "line_no", "oper_date", "drop_date",
+                    F.datediff("drop_date", "oper_date").cast("int").alias("days_late"))
+
+
+def _load_one(spark, data_dir, table: str):
+    from ledgerline.plans.loads import load_table, validate
+    from ledgerline.schemas import DETAIL_BY_NAME
+    from ledgerline.sources.extracts import staged_records
+    spec = DETAIL_BY_NAME[table]
+    recs = staged_records(_lines(spark, data_dir))
+    wh = Warehouse(spark)
+    wh.truncate_reload(load_table(recs, validate(recs), spec), spec)
+    return wh.read(spec)
+
+
+def load_balances(spark, data_dir):
+    return _load_one(spark, data_dir, "ft_balance_f")
+
+
+def load_postings(spark, data_dir):
+    return _load_one(spark, data_dir, "ft_posting_f")
+
+
+def load_accounts(spark, data_dir):
+    return _load_one(spark, data_dir, "md_account_d")
+
+
+def load_currencies(spark, data_dir):
+    return _load_one(spark, data_dir, "md_currency_d")
+
+
+def load_exchange_rates(spark, data_dir):
+    return _load_one(spark, data_dir, "md_exchange_rate_d")
+
+
+def load_ledger_accounts(spark, data_dir):
+    return _load_one(spark, data_dir, "md_ledger_account_s")
+
+
+def load_detail_layer(spark, data_dir):
+    """Drop-by-drop load into a fresh warehouse; returns the per-drop status rows from the audit log."""
+    from ledgerline.plans.loads import status_from_log
+    from ledgerline.plans.pipeline import load_detail_layer as run_load
+    wh = Warehouse(spark)
+    run_load(wh, _lines(spark, data_dir))
+    return status_from_log(wh.audit())
+
+
+def resume_detail_load(spark, data_dir):
+    """Stop the load twice at different points, restart it each time, and return the final status rows."""
+    from ledgerline.plans.loads import status_from_log
+    from ledgerline.plans.pipeline import LoadInterrupted
+    from ledgerline.plans.pipeline import load_detail_layer as run_load
+    wh = Warehouse(spark)
+    lines = _lines(spark, data_dir)
+    stops = [("staged", 2), ("written", 3)]
+
+    def stop_at(drop, point, _seen={}):
+        n = _seen.setdefault("n", {})
+        n[drop] = True
+        if stops and point == stops[0][0] and len(n) == stops[0][1]:
+            stops.pop(0)
+            raise LoadInterrupted(f"stopped at {point} of {drop}")
+
+    for _ in range(4):
+        try:
+            run_load(wh, lines, stop_at)
+            break
+        except LoadInterrupted:
+            continue
+    return status_from_log(wh.audit())
+
+
+def _scheduled_run(spark, data_dir, balances: bool):
+    from ledgerline.plans.pipeline import balance_period, load_detail_layer as run_load, loaded_tables, turnover_period
+    wh = Warehouse(spark)
+    run_load(wh, _lines(spark, data_dir))
+    t = loaded_tables(wh)
+    turnover_period(wh, t, PERIOD_START, PERIOD_END, dedup=False)
+    if balances:
+        balance_period(wh, t, PERIOD_START, PERIOD_END)
+    return wh
+
+
+def scheduled_turnover_run(spark, data_dir):
+    wh = _scheduled_run(spark, data_dir, balances=False)
+    return R.in_period(wh.read(ACCOUNT_TURNOVER_F), PERIOD_START, PERIOD_END).select(*T.TURNOVER_COLS)
+
+
+def scheduled_balance_run(spark, data_dir):
+    wh = _scheduled_run(spark, data_dir, balances=True)
+    return wh.read(ACCOUNT_BALANCE_F).select(*B.BALANCE_COLS)
+
+
+def run_audit_log(spark, data_dir):
+    from ledgerline.plans.pipeline import audit_rows
+    wh = _scheduled_run(spark, data_dir, balances=True)
+    return audit_rows(wh).select("table_name", "schema_name", "status", "drop_date", "on_date")
+
+
+def run_daily_warehouse(spark, data_dir):
+    """The whole daily job in a fresh warehouse; returns its audit log with clock columns."""
+    from ledgerline.plans.pipeline import audit_rows, run_pipeline
+    wh = run_pipeline(Warehouse(spark), _lines(spark, data_dir), PERIOD_START, PERIOD_END, reset=True)
+    return audit_rows(wh)

@@ -119,7 +119,10 @@ class Warehouse:
         p = self.path(spec)
         if not fs.exists(self.spark, p):
             return self._empty(spec)
-        return self.spark.read.schema(spec.struct).parquet(p).select(*spec.names)
+        reader = self.spark.read.schema(spec.struct)
+        if spec is LOG_STG:
+            reader = reader.option("recursiveFileLookup", "true")
+        return reader.parquet(p).select(*spec.names)
 
     # ---- sinks ----
     def stage_append(self, df: DataFrame, table: str) -> None:
@@ -171,10 +174,19 @@ class Warehouse:
         self.spark.createDataFrame(row, LOG_STG.struct).write.mode("append").parquet(self.path(LOG_STG))
 
     def log_rows(self, rows: list[tuple]) -> None:
+        """Append audit rows given as ``(start, end, table_name, schema_name, status, message)``."""
         if rows:
-            fixed = [(a, b, c, d, None if e is None else str(e)[:255], f) for a, b, c, d, e, f in rows]
+            fixed = [(start, table, schema, status, None if msg is None else str(msg)[:255], end)
+                     for start, end, table, schema, status, msg in rows]
             self.spark.createDataFrame(fixed, LOG_STG.struct).write.mode("append").parquet(self.path(LOG_STG))
 
+    def log_rows_as(self, rows: list[tuple], name: str) -> None:
+        """Write a batch of audit rows under a fixed name, replacing an earlier attempt's batch."""
+        fixed = [(start, table, schema, status, None if msg is None else str(msg)[:255], end)
+                 for start, end, table, schema, status, msg in rows]
+        self.spark.createDataFrame(fixed, LOG_STG.struct).coalesce(1).write.mode("overwrite") \
+            .parquet(f"{self.path(LOG_STG)}/{name}")
+
     def audit(self) -> DataFrame:
         return self.read(LOG_STG)
 

@@ -1,8 +1,16 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
+"""Reference SQL (DuckDB dialect) of the jobs that have one, gathered by job name.
 
-Each statement runs over the ledger tables registered as views under their own names.
-They restate the rules independently of the Spark plans (for the balances, as a
-recursive query over days rather than a window).
+Each statement lives beside the plan it restates and runs over the ledger tables
+registered as views under their own names. The balance backfill is restated as a
+recursion over days, independent of the window formulation of the plan.
 """
 
-ORACLES: dict[str, str] = {}
+from ledgerline.plans.balances import JANUARY_BALANCES_SQL, OPENING_BALANCES_SQL
+from ledgerline.plans.turnover import JANUARY_TURNOVER_SQL, TURNOVER_OF_JAN_15_SQL
+
+ORACLES: dict[str, str] = {
+    "turnover_range": JANUARY_TURNOVER_SQL,
+    "daily_turnover": TURNOVER_OF_JAN_15_SQL,
+    "opening_balances": OPENING_BALANCES_SQL,
+    "balance_range": JANUARY_BALANCES_SQL,
+}

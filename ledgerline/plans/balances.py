@@ -177,3 +177,92 @@ def balance_range(mart: DataFrame, turnover: DataFrame, accounts: DataFrame, cur
         assert_unique_keys(mart, ["on_date", "account_rk"], "account_balance_f")
     computed = roll_forward(mart, turnover, accounts, currencies, rates, start, end, rate_date)
     return upsert_rows(mart.select(*BALANCE_COLS), computed, ["on_date", "account_rk"])
+
+
+_DIMENSIONS_SQL = """
+acc AS (SELECT DISTINCT * FROM md_account_d),
+cur AS (SELECT DISTINCT * FROM md_currency_d),
+rat AS (SELECT DISTINCT * FROM md_exchange_rate_d)"""
+
+_SEED_SQL = """
+snap AS (SELECT DISTINCT on_date, account_rk, currency_rk, balance_out FROM ft_balance_f),
+ranked AS (
+  SELECT s.on_date, s.account_rk, s.balance_out, a.currency_rk,
+         row_number() OVER (PARTITION BY s.on_date, s.account_rk
+                            ORDER BY (a.data_actual_date <= s.on_date) DESC,
+                                     CASE WHEN a.data_actual_date <= s.on_date THEN a.data_actual_date END DESC,
+                                     a.data_actual_date ASC) AS rn
+  FROM snap s JOIN acc a ON a.account_rk = s.account_rk),
+seed AS (
+  SELECT v.on_date, v.account_rk, v.balance_out,
+         v.balance_out * coalesce((SELECT r.reduced_cource FROM rat r
+                                   WHERE r.currency_rk = v.currency_rk
+                                     AND v.on_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+                                   ORDER BY r.data_actual_date DESC LIMIT 1), 1) AS balance_out_rub
+  FROM ranked v
+  WHERE v.rn = 1 AND EXISTS (SELECT 1 FROM cur c WHERE c.currency_rk = v.currency_rk
+                             AND v.on_date BETWEEN c.data_actual_date AND c.data_actual_end_date))"""
+
+# The balance mart seed: every surviving snapshot valued at its own date's rate (DuckDB).
+OPENING_BALANCES_SQL = f"WITH {_DIMENSIONS_SQL},{_SEED_SQL}\nSELECT * FROM seed"
+
+
+def _january_balances_sql() -> str:
+    from ledgerline.plans.turnover import JANUARY_TURNOVER_SQL
+    turn = JANUARY_TURNOVER_SQL.strip()
+    turn_body = turn[len("WITH "):] if turn.startswith("WITH ") else turn
+    return f"""
+WITH RECURSIVE {_DIMENSIONS_SQL},{_SEED_SQL},
+turn AS (SELECT * FROM (WITH {turn_body})),
+days AS (SELECT CAST(unnest(generate_series(DATE '2018-01-01', DATE '2018-01-31', INTERVAL 1 DAY)) AS DATE) AS p),
+accounts AS (SELECT DISTINCT account_rk FROM seed WHERE on_date <= DATE '2018-01-31'),
+cand AS (SELECT account_rk, on_date AS p FROM seed UNION SELECT a.account_rk, d.p FROM accounts a, days d),
+cand_ver AS (
+  SELECT c.account_rk, c.p, a.char_type, a.currency_rk,
+         row_number() OVER (PARTITION BY c.account_rk, c.p
+                            ORDER BY (a.data_actual_date <= c.p) DESC,
+                                     CASE WHEN a.data_actual_date <= c.p THEN a.data_actual_date END DESC,
+                                     a.data_actual_date ASC) AS rn
+  FROM cand c JOIN acc a ON a.account_rk = c.account_rk),
+pinfo AS (
+  SELECT v.account_rk, v.p, v.char_type,
+         EXISTS (SELECT 1 FROM cur c WHERE c.currency_rk = v.currency_rk AND v.p BETWEEN c.data_actual_date AND c.data_actual_end_date) AS covered,
+         coalesce((SELECT r.reduced_cource FROM rat r WHERE r.currency_rk = v.currency_rk
+                   AND v.p BETWEEN r.data_actual_date AND r.data_actual_end_date
+                   ORDER BY r.data_actual_date DESC LIMIT 1), 1) AS rate
+  FROM cand_ver v WHERE v.rn = 1),
+start_state AS (
+  SELECT a.account_rk, DATE '2017-12-31' AS d, s.on_date AS p, s.balance_out AS b
+  FROM accounts a
+  LEFT JOIN (SELECT account_rk, max(on_date) AS on_date FROM seed WHERE on_date < DATE '2018-01-01' GROUP BY 1) m
+         ON m.account_rk = a.account_rk
+  LEFT JOIN seed s ON s.account_rk = m.account_rk AND s.on_date = m.on_date),
+state(account_rk, d, p, b, is_comp, rub) AS (
+  SELECT account_rk, d, p, b, false, CAST(NULL AS DOUBLE) FROM start_state
+  UNION ALL
+  SELECT st.account_rk, CAST(st.d + 1 AS DATE),
+         CASE WHEN st.p IS NOT NULL AND coalesce(pi.covered, false) THEN CAST(st.d + 1 AS DATE)
+              WHEN sn.account_rk IS NOT NULL THEN CAST(st.d + 1 AS DATE) ELSE st.p END,
+         CASE WHEN st.p IS NOT NULL AND coalesce(pi.covered, false)
+                   THEN st.b + (CASE WHEN pi.char_type = 'А' THEN 1 ELSE -1 END)
+                              * CAST(coalesce(t.debet_amount, 0) - coalesce(t.credit_amount, 0) AS DOUBLE)
+              WHEN sn.account_rk IS NOT NULL THEN sn.balance_out ELSE st.b END,
+         st.p IS NOT NULL AND coalesce(pi.covered, false),
+         CASE WHEN st.p IS NOT NULL AND coalesce(pi.covered, false)
+                   THEN (st.b + (CASE WHEN pi.char_type = 'А' THEN 1 ELSE -1 END)
+                              * CAST(coalesce(t.debet_amount, 0) - coalesce(t.credit_amount, 0) AS DOUBLE)) * pi.rate END
+  FROM state st
+  LEFT JOIN pinfo pi ON pi.account_rk = st.account_rk AND pi.p = st.p
+  LEFT JOIN turn t ON t.account_rk = st.account_rk AND t.on_date = st.d + 1
+  LEFT JOIN seed sn ON sn.account_rk = st.account_rk AND sn.on_date = st.d + 1
+  WHERE st.d < DATE '2018-01-31'),
+computed AS (SELECT d AS on_date, account_rk, b AS balance_out, rub AS balance_out_rub FROM state WHERE is_comp)
+SELECT * FROM computed
+UNION ALL
+SELECT s.on_date, s.account_rk, s.balance_out, s.balance_out_rub FROM seed s
+WHERE NOT EXISTS (SELECT 1 FROM computed c WHERE c.on_date = s.on_date AND c.account_rk = s.account_rk)
+"""
+
+
+# The whole balance mart after the January 2018 backfill, as a recursion over days (DuckDB).
+JANUARY_BALANCES_SQL = _january_balances_sql()

@@ -107,3 +107,32 @@ def daily_turnover(postings, accounts, currencies, rates, day, open_ended: bool
 def turnover_range(postings, accounts, currencies, rates, start, end, open_ended: bool = False) -> DataFrame:
     """Turnover of every day of ``[start, end]`` as one plan."""
     return turnover(postings, accounts, currencies, rates, start, end, open_ended)
+
+
+def _turnover_sql(day_filter: str) -> str:
+    return f"""
+WITH p AS (SELECT DISTINCT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount
+           FROM ft_posting_f WHERE {day_filter}),
+legs AS (SELECT oper_date, credit_account_rk AS account_rk, credit_amount, 0.0::DOUBLE AS debet_amount FROM p
+         UNION ALL
+         SELECT oper_date, debet_account_rk AS account_rk, 0.0::DOUBLE AS credit_amount, debet_amount FROM p),
+acc AS (SELECT DISTINCT * FROM md_account_d),
+cur AS (SELECT DISTINCT * FROM md_currency_d),
+rat AS (SELECT DISTINCT * FROM md_exchange_rate_d)
+SELECT l.oper_date AS on_date, a.account_rk,
+       CAST(sum(l.credit_amount) AS DECIMAL(23,8)) AS credit_amount,
+       CAST(sum(CAST(l.credit_amount * coalesce(r.reduced_cource, 1) AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS credit_amount_rub,
+       CAST(sum(l.debet_amount) AS DECIMAL(23,8)) AS debet_amount,
+       CAST(sum(CAST(l.debet_amount * coalesce(r.reduced_cource, 1) AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS debet_amount_rub
+FROM legs l
+JOIN acc a ON l.account_rk = a.account_rk AND l.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+JOIN cur c ON a.currency_rk = c.currency_rk AND l.oper_date BETWEEN c.data_actual_date AND c.data_actual_end_date
+LEFT JOIN rat r ON r.currency_rk = c.currency_rk AND l.oper_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+GROUP BY 1, 2
+"""
+
+
+# Turnover of every January 2018 day, restated as one SQL aggregate (DuckDB).
+JANUARY_TURNOVER_SQL = _turnover_sql("oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'")
+# Turnover of the single day 2018-01-15 (DuckDB).
+TURNOVER_OF_JAN_15_SQL = _turnover_sql("oper_date = DATE '2018-01-15'")

@@ -178,7 +178,6 @@ def _write_turnover_days(wh: Warehouse, rows: DataFrame, start, end) -> None:
 def daily_turnover(spark, data_dir):
     t = _tables(spark, data_dir)
     wh = Warehouse(spark)
-    wh.init()
     rows = T.daily_turnover(t.postings, t.accounts, t.currencies, t.rates, TURNOVER_DAY)
     _write_turnover_days(wh, rows, TURNOVER_DAY, TURNOVER_DAY)
     return wh.read(ACCOUNT_TURNOVER_F).where(F.col("on_date") == F.lit(TURNOVER_DAY)).select(*T.TURNOVER_COLS)
@@ -187,7 +186,6 @@ def daily_turnover(spark, data_dir):
 def turnover_range(spark, data_dir):
     t = _tables(spark, data_dir)
     wh = Warehouse(spark)
-    wh.init()
     _write_turnover_days(wh, january_turnover(t), PERIOD_START, PERIOD_END)
     return R.in_period(wh.read(ACCOUNT_TURNOVER_F), PERIOD_START, PERIOD_END).select(*T.TURNOVER_COLS)
 
@@ -512,3 +510,13 @@ def run_daily_warehouse(spark, data_dir):
     from ledgerline.plans.pipeline import audit_rows, run_pipeline
     wh = run_pipeline(Warehouse(spark), _lines(spark, data_dir), PERIOD_START, PERIOD_END, reset=True)
     return audit_rows(wh)
+
+
+def form_101_trial_balance(spark, data_dir):
+    """January trial balance per ledger account, written to the declared form-101 table."""
+    from ledgerline.schemas import DM_F101_ROUND_F
+    t = _tables(spark, data_dir)
+    rows = R.form_101(january_balances(t), january_turnover(t), t.accounts, t.ledger_accounts, PERIOD_START, PERIOD_END)
+    wh = Warehouse(spark)
+    wh.create_table_as(rows, DM_F101_ROUND_F)
+    return wh.read(DM_F101_ROUND_F)

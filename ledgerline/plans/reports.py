@@ -465,3 +465,51 @@ def turnover_mart_diff(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     status = (F.when(F.col("n_stored") == 0, "new").when(F.col("_fresh").isNull(), "stale")
               .when(F.col("_same"), "same").otherwise("changed"))
     return g.select("on_date", "account_rk", status.alias("status"), F.col("n_stored").cast("bigint"))
+
+
+def form_101(mart: DataFrame, turn: DataFrame, accounts: DataFrame, ledger_accounts: DataFrame, start, end) -> DataFrame:
+    """Trial balance per ledger account for ``[start, end]``, in the declared form-101 layout.
+
+    Per account: opening balance = its latest mart row before ``start``, closing balance =
+    its latest mart row on or before ``end`` (both in roubles), turnover = the period's
+    rouble debit and credit totals. Accounts are grouped by the ledger account that
+    prefixes their number (account version at ``end``). ``_rub`` columns hold rouble
+    accounts (currency code 643), ``_val`` the rouble value of foreign-currency accounts,
+    ``_total`` both; ``r_`` columns are the same amounts in thousands of roubles, rounded
+    half up. The layout has no unrounded opening rouble column, as declared.
+    """
+    start, end = as_date(start), as_date(end)
+    m = mart.select("account_rk", "on_date", "balance_out_rub")
+    opening = latest_before(m, "account_rk", "on_date", start).select("account_rk", F.col("balance_out_rub").alias("bal_in"))
+    closing = latest_before(m, "account_rk", "on_date", end, inclusive=True).select(
+        "account_rk", F.col("balance_out_rub").alias("bal_out"))
+    t = in_period(turn, start, end).groupBy("account_rk").agg(
+        F.sum("debet_amount_rub").alias("deb"), F.sum("credit_amount_rub").alias("cre"))
+    per = opening.join(closing, "account_rk", "full_outer").join(t, "account_rk", "full_outer")
+    per = per.withColumn("_end", F.lit(end))
+    per = with_version(per, accounts, "_end", ["account_number", "currency_code"])
+    per = per.withColumn("ledger_account", F.substring(F.trim(F.col("account_number")), 1, 5)) \
+        .withColumn("_rub", F.col("currency_code") == F.lit("643"))
+    money = {"balance_in": "bal_in", "turn_deb": "deb", "turn_cre": "cre", "balance_out": "bal_out"}
+    aggs = []
+    for name, src in money.items():
+        v = F.col(src).cast(SUM38)
+        aggs += [F.sum(F.when(F.col("_rub"), v)).alias(f"{name}_rub"), F.sum(F.when(~F.col("_rub"), v)).alias(f"{name}_val"),
+                 F.sum(v).alias(f"{name}_total")]
+    g = per.groupBy("ledger_account").agg(*aggs)
+    la = ledger_accounts.select(F.col("ledger_account").cast("string").alias("_la"), "start_date", "end_date",
+                                "chapter", "characteristic")
+    cond = (g["ledger_account"] == la["_la"]) & valid_on(F.lit(end), la["start_date"], la["end_date"], open_ended=True)
+    g = g.join(bounded_broadcast(la), cond, "left").groupBy(*g.columns).agg(
+        F.max_by(F.struct("chapter", "characteristic"), "start_date").alias("_l"))
+    cols = [F.lit(start).alias("from_date"), F.lit(end).alias("to_date"), F.col("_l.chapter").alias("chapter"),
+            "ledger_account", F.col("_l.characteristic").alias("charasteristic")]
+    from ledgerline.schemas import DM_F101_ROUND_F
+    out = []
+    for c in DM_F101_ROUND_F.names[5:]:
+        base = c[2:] if c.startswith("r_") else c
+        val = F.col(base)
+        if c.startswith("r_"):
+            val = F.round(val / F.lit(1000), 0)
+        out.append(val.cast(MONEY).alias(c))
+    return g.select(*cols, *out)

@@ -68,14 +68,22 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_SMALL: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
-    The check is one cheap bounded action (``limit(max_rows + 1).count()``). A larger
-    side is returned unchanged so the planner falls back to a shuffle join.
+    The check is one cheap bounded action (``limit(max_rows + 1).count()``), done once per
+    distinct plan and session. A larger side is returned unchanged, so the planner falls
+    back to a shuffle join (and AQE may still broadcast it from measured sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash())
+    small = _SMALL.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SMALL[key] = small
+    return F.broadcast(df) if small else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -153,6 +153,10 @@ class Warehouse:
 
     def upsert_mart(self, source: DataFrame, spec: TableSpec, keys: list[str]) -> None:
         """Merge ``source`` into a date-partitioned mart, rewriting only the touched dates."""
+        if not fs.exists(self.spark, self.path(spec)):
+            source.select(*spec.names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy(*spec.partition_by).parquet(self.path(spec))
+            return
         src = cut_lineage(source.select(*spec.names))
         target = self.read(spec)
         touched = target.join(src.select("on_date").distinct(), "on_date", "left_semi")

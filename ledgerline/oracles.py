@@ -6,6 +6,11 @@ recursion over days, independent of the window formulation of the plan.
 """
 
 from ledgerline.plans.balances import JANUARY_BALANCES_SQL, OPENING_BALANCES_SQL
+from ledgerline.plans.reports import (
+    ACCOUNT_ACTIVITY_SPAN_SQL, ACCOUNTS_IN_FORCE_SQL, CHECK_NOT_NULL_SQL, DORMANT_ACCOUNTS_SQL,
+    LATEST_BALANCE_BEFORE_SQL, ORPHAN_POSTING_ACCOUNTS_SQL, POSTING_DAILY_SUMMARY_SQL, REPEATED_POSTINGS_SQL,
+    TURNOVER_LEG_COVERAGE_SQL,
+)
 from ledgerline.plans.turnover import JANUARY_TURNOVER_SQL, TURNOVER_OF_JAN_15_SQL
 
 ORACLES: dict[str, str] = {
@@ -13,4 +18,13 @@ ORACLES: dict[str, str] = {
     "daily_turnover": TURNOVER_OF_JAN_15_SQL,
     "opening_balances": OPENING_BALANCES_SQL,
     "balance_range": JANUARY_BALANCES_SQL,
+    "repeated_postings": REPEATED_POSTINGS_SQL,
+    "posting_daily_summary": POSTING_DAILY_SUMMARY_SQL,
+    "orphan_posting_accounts": ORPHAN_POSTING_ACCOUNTS_SQL,
+    "account_activity_span": ACCOUNT_ACTIVITY_SPAN_SQL,
+    "dormant_accounts": DORMANT_ACCOUNTS_SQL,
+    "accounts_in_force": ACCOUNTS_IN_FORCE_SQL,
+    "latest_balance_before": LATEST_BALANCE_BEFORE_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "turnover_leg_coverage": TURNOVER_LEG_COVERAGE_SQL,
 }

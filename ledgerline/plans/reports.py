@@ -513,3 +513,87 @@ def form_101(mart: DataFrame, turn: DataFrame, accounts: DataFrame, ledger_accou
             val = F.round(val / F.lit(1000), 0)
         out.append(val.cast(MONEY).alias(c))
     return g.select(*cols, *out)
+
+
+# ---- reference SQL (DuckDB) of some reports, over the tables registered under their names ----
+
+# Distinct posting rows occurring more than once, with their copy counts.
+REPEATED_POSTINGS_SQL = """
+SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount, count(*) AS copies
+FROM ft_posting_f GROUP BY ALL HAVING count(*) > 1"""
+
+# Daily control totals of the posting extract.
+POSTING_DAILY_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ft_posting_f)
+SELECT a.oper_date AS on_date, a.rows, b.distinct_rows, b.null_credit, b.null_debet, b.credit_sum, b.debet_sum
+FROM (SELECT oper_date, count(*) AS rows FROM ft_posting_f GROUP BY 1) a
+JOIN (SELECT oper_date, count(*) AS distinct_rows, count(*) FILTER (WHERE credit_amount IS NULL) AS null_credit,
+             count(*) FILTER (WHERE debet_amount IS NULL) AS null_debet,
+             coalesce(sum(credit_amount), 0.0) AS credit_sum, coalesce(sum(debet_amount), 0.0) AS debet_sum
+      FROM d GROUP BY 1) b USING (oper_date)"""
+
+# Accounts named by postings but absent from the account dimension.
+ORPHAN_POSTING_ACCOUNTS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM ft_posting_f),
+legs AS (SELECT oper_date, credit_account_rk AS account_rk FROM p UNION ALL SELECT oper_date, debet_account_rk FROM p)
+SELECT account_rk, count(*) AS legs, min(oper_date) AS first_date, max(oper_date) AS last_date
+FROM legs WHERE account_rk NOT IN (SELECT account_rk FROM md_account_d) GROUP BY 1"""
+
+# First and last posting date and legs by side of every account named by a posting.
+ACCOUNT_ACTIVITY_SPAN_SQL = """
+WITH p AS (SELECT DISTINCT * FROM ft_posting_f),
+legs AS (SELECT oper_date, credit_account_rk AS account_rk, 1 AS c, 0 AS d FROM p
+         UNION ALL SELECT oper_date, debet_account_rk, 0, 1 FROM p)
+SELECT account_rk, min(oper_date) AS first_date, max(oper_date) AS last_date,
+       sum(c)::BIGINT AS credit_legs, sum(d)::BIGINT AS debet_legs, count(*) AS legs
+FROM legs GROUP BY 1"""
+
+# Accounts in force at 2018-01-31 without a January posting leg, with their last earlier posting date.
+DORMANT_ACCOUNTS_SQL = """
+WITH legs AS (SELECT oper_date, credit_account_rk AS account_rk FROM ft_posting_f
+              UNION ALL SELECT oper_date, debet_account_rk FROM ft_posting_f),
+inforce AS (SELECT DISTINCT account_rk FROM md_account_d
+            WHERE DATE '2018-01-31' BETWEEN data_actual_date AND data_actual_end_date)
+SELECT i.account_rk, (SELECT max(oper_date) FROM legs l WHERE l.account_rk = i.account_rk
+                      AND l.oper_date < DATE '2018-01-01') AS last_oper_date
+FROM inforce i
+WHERE NOT EXISTS (SELECT 1 FROM legs l WHERE l.account_rk = i.account_rk
+                  AND l.oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31')"""
+
+# Distinct accounts in force per January day and currency.
+ACCOUNTS_IN_FORCE_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2018-01-01', DATE '2018-01-31', INTERVAL 1 DAY)) AS DATE) AS on_date)
+SELECT d.on_date, a.currency_rk, count(DISTINCT a.account_rk) AS accounts
+FROM days d JOIN md_account_d a ON d.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+GROUP BY 1, 2"""
+
+# The last snapshot of each account strictly before 2018-01-16.
+LATEST_BALANCE_BEFORE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM ft_balance_f WHERE on_date < DATE '2018-01-16')
+SELECT account_rk, on_date, currency_rk, balance_out FROM s
+WHERE (account_rk, on_date) IN (SELECT account_rk, max(on_date) FROM s GROUP BY 1)"""
+
+# NULL counts of every NOT NULL column of the six typed extracts.
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{spec.name}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows "
+    f"FROM {spec.name}" for spec in DETAIL_TABLES for c in spec.not_null)
+
+# Legs per day kept, dropped for a missing account or currency version, or multiplied by overlaps.
+TURNOVER_LEG_COVERAGE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM ft_posting_f),
+legs AS (SELECT p.*, 'c' AS side, credit_account_rk AS account_rk FROM p UNION ALL
+         SELECT p.*, 'd', debet_account_rk FROM p),
+acc AS (SELECT DISTINCT * FROM md_account_d), cur AS (SELECT DISTINCT * FROM md_currency_d),
+rat AS (SELECT DISTINCT * FROM md_exchange_rate_d),
+per_leg AS (
+  SELECT l.oper_date, l.credit_account_rk, l.debet_account_rk, l.credit_amount, l.debet_amount, l.side,
+         count(a.account_rk) AS acc_rows, count(c.currency_rk) AS combos
+  FROM legs l
+  LEFT JOIN acc a ON a.account_rk = l.account_rk AND l.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+  LEFT JOIN cur c ON c.currency_rk = a.currency_rk AND l.oper_date BETWEEN c.data_actual_date AND c.data_actual_end_date
+  LEFT JOIN rat r ON r.currency_rk = c.currency_rk AND l.oper_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+  GROUP BY ALL)
+SELECT oper_date AS on_date, count(*) AS legs, count(*) FILTER (WHERE acc_rows = 0) AS no_account,
+       count(*) FILTER (WHERE acc_rows > 0 AND combos = 0) AS no_currency,
+       count(*) FILTER (WHERE combos > 0) AS kept, count(*) FILTER (WHERE combos > 1) AS multiplied
+FROM per_leg GROUP BY 1"""

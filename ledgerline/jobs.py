@@ -21,7 +21,7 @@ from ledgerline.plans import balances as B
 from ledgerline.plans import reports as R
 from ledgerline.plans import turnover as T
 from ledgerline.schemas import ACCOUNT_BALANCE_F, ACCOUNT_TURNOVER_F, DETAIL_TABLES, DM
-from ledgerline.session import apply_recommended_conf
+from ledgerline.session import apply_recommended_conf, cut_lineage
 from ledgerline.sources.tables import LedgerTables, ledger_tables, read_table
 from ledgerline.sources.warehouse import Warehouse, merge_rows
 
@@ -53,8 +53,13 @@ def january_turnover(t: LedgerTables, open_ended: bool = False) -> DataFrame:
 
 
 def january_balances(t: LedgerTables, rate_date: str = "prior") -> DataFrame:
-    """The whole balance mart after the January backfill (seed rows outside January included)."""
-    seed = B.opening_balances(t.balances, t.accounts, t.currencies, t.rates)
+    """The whole balance mart after the January backfill (seed rows outside January included).
+
+    The seed is read by several branches of the roll-forward plan, so it is materialized
+    once in the shared checkpoint folder instead of being recomputed from the snapshots
+    by each branch.
+    """
+    seed = cut_lineage(B.opening_balances(t.balances, t.accounts, t.currencies, t.rates))
     return B.balance_range(seed, january_turnover(t), t.accounts, t.currencies, t.rates,
                            PERIOD_START, PERIOD_END, rate_date)
 

@@ -86,7 +86,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if small else df
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder, surviving executor loss."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Materialize ``df`` as a Parquet table in a fresh folder under the shared checkpoint root.
+
+    The result is read back from that table, so later stages (and a retry after a lost
+    executor) start from the stored rows instead of recomputing the whole lineage. One
+    write computes the plan once; an eager ``checkpoint()`` of an unpersisted frame
+    would compute it twice (once to count, once to save).
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

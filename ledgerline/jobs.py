@@ -360,6 +360,18 @@ def balances_as_of(spark, data_dir):
     return R.balances_as_of(january_balances(_tables(spark, data_dir)), AS_OF_DAY)
 
 
+def average_daily_balance(spark, data_dir):
+    """January average, minimum and maximum closing balance per account."""
+    t = _tables(spark, data_dir)
+    return R.average_daily_balance(january_balances(t), t.accounts, PERIOD_START, PERIOD_END)
+
+
+def fx_revaluation(spark, data_dir):
+    """Daily rouble revaluation of foreign-currency balances over January."""
+    t = _tables(spark, data_dir)
+    return R.fx_revaluation(january_balances(t), t.accounts, t.rates, PERIOD_START, PERIOD_END)
+
+
 def snapshot_reconciliation(spark, data_dir):
     t = _tables(spark, data_dir)
     return R.snapshot_reconciliation(t.balances, january_balances(t), PERIOD_START, PERIOD_END)

@@ -597,3 +597,56 @@ SELECT oper_date AS on_date, count(*) AS legs, count(*) FILTER (WHERE acc_rows =
        count(*) FILTER (WHERE acc_rows > 0 AND combos = 0) AS no_currency,
        count(*) FILTER (WHERE combos > 0) AS kept, count(*) FILTER (WHERE combos > 1) AS multiplied
 FROM per_leg GROUP BY 1"""
+
+
+# ---- interest basis and revaluation ---------------------------------------------------------
+
+def average_daily_balance(mart: DataFrame, accounts: DataFrame, start, end) -> DataFrame:
+    """Per account, its closing balances over the period's mart days: the basis of interest and fees.
+
+    ``days`` counts the account's mart rows in ``[start, end]``; averages, minimum and
+    maximum skip NULL balances. The currency is that of the account version at ``end``.
+    One partial/final aggregate by account, so a busy account adds no skew.
+    """
+    b = in_period(mart, start, end)
+    g = b.groupBy("account_rk").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("balance_out").alias("avg_balance_out"), F.avg("balance_out_rub").alias("avg_balance_out_rub"),
+        F.min("balance_out").alias("min_balance_out"), F.max("balance_out").alias("max_balance_out"))
+    g = g.withColumn("_end", F.lit(as_date(end)))
+    g = with_version(g, accounts, "_end", ["currency_rk"])
+    return g.select("account_rk", F.col("currency_rk").cast("bigint"), F.col("days").cast("bigint"),
+                    "avg_balance_out", "avg_balance_out_rub", "min_balance_out", "max_balance_out")
+
+
+def fx_revaluation(mart: DataFrame, accounts: DataFrame, rates: DataFrame, start, end) -> DataFrame:
+    """Rouble revaluation of foreign-currency balances from one mart day to the next.
+
+    For each mart row on day D in ``[start, end]`` whose account has an earlier mart row
+    (on P, its latest date before D, possibly before the period): the balance carried
+    from P, revalued from the rate of P to the rate of D, gives
+    ``revaluation_rub = balance_out(P) * (rate(D) - rate(P))``. Rates are those of the
+    account version's currency at D, the latest-starting rate version containing the day,
+    else 1. Only accounts whose currency has a rate on D or on P are reported (rouble
+    accounts never revalue). The lag runs over one account's rows of the period plus its
+    latest row before it, so every window group stays a few dozen rows long.
+    """
+    from ledgerline.plans.balances import rate_segments
+    from ledgerline.operators.versions import lookup_segment
+
+    m = mart.select("account_rk", "on_date", "balance_out")
+    before = latest_before(m, "account_rk", "on_date", as_date(start)).select("account_rk", "on_date", "balance_out")
+    rows = in_period(m, start, end).unionByName(before)
+    w = Window.partitionBy("account_rk").orderBy("on_date")
+    rows = rows.withColumn("prev_date", F.lag("on_date").over(w)).withColumn("balance_prev", F.lag("balance_out").over(w))
+    rows = in_period(rows, start, end).where(F.col("prev_date").isNotNull())
+    rows = with_version(rows, accounts, "on_date", ["currency_rk"])
+    segs = rate_segments(rates)
+    rows = lookup_segment(rows, segs, "currency_rk", "currency_rk", "on_date", how="left", prefix="d_")
+    rows = lookup_segment(rows, segs, "currency_rk", "currency_rk", "prev_date", how="left", prefix="p_")
+    rows = rows.where(F.col("d_reduced_cource").isNotNull() | F.col("p_reduced_cource").isNotNull())
+    rate_d = F.coalesce(F.col("d_reduced_cource"), F.lit(1.0))
+    rate_p = F.coalesce(F.col("p_reduced_cource"), F.lit(1.0))
+    return rows.select("on_date", "account_rk", F.col("currency_rk").cast("bigint"), "prev_date", "balance_prev",
+                       rate_p.alias("rate_prev"), rate_d.alias("rate_on_date"),
+                       (F.col("balance_prev") * (rate_d - rate_p)).alias("revaluation_rub"))

@@ -115,3 +115,32 @@ def version_at(points: DataFrame, versions: DataFrame, key: str, day: str, versi
 def dimension(df: DataFrame, cols: list[str]) -> DataFrame:
     """A dimension without exact repeated rows, projected to the columns a job needs."""
     return df.dropDuplicates().select(*cols)
+
+
+def overlapping_pairs(versions: DataFrame, key: str, start_col: str, end_col: str) -> DataFrame:
+    """Pairs of versions of one key with different starts whose intervals share a day (NULL end open).
+
+    Returns ``(key, start_a, end_a, start_b, end_b)`` with ``start_a < start_b``. Only the
+    output pairs are generated, never all pairs of a key: sorted by start, the versions
+    overlapping ``a`` from later starts are a contiguous run of positions, from the first
+    position after ``a``'s start to the last position whose start is on or before ``a``'s
+    end. That last position is found by an as-of pass over starts and ends in date order,
+    and the run is expanded with ``sequence`` and joined back on ``(key, position)``.
+    """
+    far = F.lit("9999-12-31").cast("date")
+    v = versions.select(F.col(key).alias("_k"), F.col(start_col).alias("_s"), F.col(end_col).alias("_e")).distinct()
+    v = v.withColumn("_e2", F.coalesce(F.col("_e"), far))
+    v = v.withColumn("_pos", F.row_number().over(Window.partitionBy("_k").orderBy("_s", "_e2")))
+    v = v.withColumn("_same_last", F.max("_pos").over(Window.partitionBy("_k", "_s")))
+    starts = v.select("_k", F.col("_s").alias("_d"), F.lit(0).alias("_t"), F.col("_pos").alias("_p"),
+                      F.lit(None).cast("int").alias("_a"))
+    ends = v.select("_k", F.col("_e2").alias("_d"), F.lit(1).alias("_t"), F.lit(None).cast("int").alias("_p"),
+                    F.col("_pos").alias("_a"))
+    upto = Window.partitionBy("_k").orderBy("_d", "_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = starts.unionByName(ends).withColumn("_last", F.max("_p").over(upto)) \
+        .where(F.col("_t") == 1).select("_k", F.col("_a").alias("_pos"), "_last")
+    a = v.join(reach, ["_k", "_pos"]).where(F.col("_last") > F.col("_same_last"))
+    runs = a.select("_k", F.col("_s").alias("start_a"), F.col("_e").alias("end_a"),
+                    F.explode(F.sequence(F.col("_same_last") + 1, F.col("_last"))).alias("_bpos"))
+    b = v.select("_k", F.col("_pos").alias("_bpos"), F.col("_s").alias("start_b"), F.col("_e").alias("end_b"))
+    return runs.join(b, ["_k", "_bpos"]).select(F.col("_k").alias(key), "start_a", "end_a", "start_b", "end_b")

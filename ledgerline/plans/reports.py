@@ -20,7 +20,7 @@ from ledgerline.functions.money import sign_of, to_money
 from ledgerline.operators.legs import posting_legs
 from ledgerline.operators.asof import latest_before
 from ledgerline.operators.quality import duplicate_keys, null_counts, overlong_values
-from ledgerline.operators.versions import valid_on, version_at
+from ledgerline.operators.versions import overlapping_pairs, valid_on, version_at
 from ledgerline.plans.turnover import POSTING_COLS, counted_legs
 from ledgerline.schemas import ACTIVE_CHAR_TYPE, DETAIL_TABLES, MD_ACCOUNT_D, MONEY
 from ledgerline.session import bounded_broadcast
@@ -230,12 +230,9 @@ def overlapping_versions(accounts, currencies, rates, ledger_accounts) -> DataFr
              ("md_ledger_account_s", ledger_accounts, "ledger_account", "start_date", "end_date")]
     parts = []
     for name, df, key, s, e in specs:
-        v = df.dropDuplicates().select(F.col(key).cast("bigint").alias("id"), F.col(s).alias("s"), F.col(e).alias("e")).distinct()
-        a = v.select(F.col("id"), F.col("s").alias("start_a"), F.col("e").alias("end_a"))
-        b = v.select(F.col("id").alias("id_b"), F.col("s").alias("start_b"), F.col("e").alias("end_b"))
-        cond = (a["id"] == b["id_b"]) & (b["start_b"] > a["start_a"]) & (a["end_a"].isNull() | (b["start_b"] <= a["end_a"]))
-        j = a.join(b, cond)
-        parts.append(j.select(F.lit(name).alias("table_name"), "id", "start_a", "start_b",
+        v = df.select(F.col(key).cast("bigint").alias("id"), F.col(s).alias("s"), F.col(e).alias("e"))
+        p = overlapping_pairs(v, "id", "s", "e")
+        parts.append(p.select(F.lit(name).alias("table_name"), "id", "start_a", "start_b",
                               F.col("start_b").alias("overlap_from"),
                               F.least("end_a", "end_b").alias("overlap_to")).distinct())
     return reduce(DataFrame.unionByName, parts)

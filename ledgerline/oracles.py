@@ -7,6 +7,8 @@ recursion over days, independent of the window formulation of the plan.
 
 from ledgerline.plans.balances import JANUARY_BALANCES_SQL, OPENING_BALANCES_SQL
 from ledgerline.plans.reports import (
+    ACCOUNT_MONTH_TURNOVER_SQL, CHECK_STRING_LENGTHS_SQL, CHECK_UNIQUE_KEYS_SQL, CROSS_CURRENCY_POSTINGS_SQL,
+    LARGEST_POSTINGS_SQL, RATE_MOVES_SQL, TOP_ACCOUNTS_BY_TURNOVER_SQL, UNBALANCED_POSTINGS_SQL,
     ACCOUNT_ACTIVITY_SPAN_SQL, ACCOUNTS_IN_FORCE_SQL, CHECK_NOT_NULL_SQL, DORMANT_ACCOUNTS_SQL,
     LATEST_BALANCE_BEFORE_SQL, ORPHAN_POSTING_ACCOUNTS_SQL, POSTING_DAILY_SUMMARY_SQL, REPEATED_POSTINGS_SQL,
     TURNOVER_LEG_COVERAGE_SQL,
@@ -27,4 +29,12 @@ ORACLES: dict[str, str] = {
     "latest_balance_before": LATEST_BALANCE_BEFORE_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "turnover_leg_coverage": TURNOVER_LEG_COVERAGE_SQL,
+    "largest_postings": LARGEST_POSTINGS_SQL,
+    "cross_currency_postings": CROSS_CURRENCY_POSTINGS_SQL,
+    "unbalanced_postings": UNBALANCED_POSTINGS_SQL,
+    "account_month_turnover": ACCOUNT_MONTH_TURNOVER_SQL,
+    "top_accounts_by_turnover": TOP_ACCOUNTS_BY_TURNOVER_SQL,
+    "check_unique_keys": CHECK_UNIQUE_KEYS_SQL,
+    "check_string_lengths": CHECK_STRING_LENGTHS_SQL,
+    "rate_moves": RATE_MOVES_SQL,
 }

@@ -219,7 +219,7 @@ def rate_moves(rates: DataFrame, start, end) -> DataFrame:
     prev = defined.select("currency_rk", F.date_add("on_date", 1).alias("on_date"), F.col("rate").alias("prev_rate"))
     out = defined.join(prev, ["currency_rk", "on_date"]).where(F.col("on_date") >= F.lit(start))
     return out.select("currency_rk", "on_date", F.col("rate").alias("reduced_cource"), "prev_rate",
-                      (F.col("rate") / F.col("prev_rate") - 1).alias("change"))
+                      (F.try_divide(F.col("rate"), F.col("prev_rate")) - 1).alias("change"))
 
 
 def overlapping_versions(accounts, currencies, rates, ledger_accounts) -> DataFrame:
@@ -647,3 +647,120 @@ def fx_revaluation(mart: DataFrame, accounts: DataFrame, rates: DataFrame, start
     return rows.select("on_date", "account_rk", F.col("currency_rk").cast("bigint"), "prev_date", "balance_prev",
                        rate_p.alias("rate_prev"), rate_d.alias("rate_on_date"),
                        (F.col("balance_prev") * (rate_d - rate_p)).alias("revaluation_rub"))
+
+
+# ---- more reference SQL (DuckDB) ------------------------------------------------------------
+
+_POSTING_SIDES_SQL = """
+p AS (SELECT DISTINCT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM ft_posting_f),
+acc AS (SELECT DISTINCT * FROM md_account_d),
+sides AS (
+  SELECT p.*,
+         (SELECT a.currency_rk FROM acc a WHERE a.account_rk = p.credit_account_rk
+            AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+          ORDER BY a.data_actual_date DESC LIMIT 1) AS credit_currency_rk,
+         (SELECT a.currency_rk FROM acc a WHERE a.account_rk = p.debet_account_rk
+            AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+          ORDER BY a.data_actual_date DESC LIMIT 1) AS debet_currency_rk
+  FROM p)"""
+
+# The 100 largest distinct postings by the greater of their two amounts.
+LARGEST_POSTINGS_SQL = """
+WITH p AS (SELECT DISTINCT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM ft_posting_f),
+s AS (SELECT *, CASE WHEN credit_amount IS NULL THEN debet_amount WHEN debet_amount IS NULL THEN credit_amount
+                     ELSE greatest(credit_amount, debet_amount) END AS size FROM p),
+r AS (SELECT CAST(row_number() OVER (ORDER BY size DESC, oper_date ASC NULLS FIRST, credit_account_rk ASC NULLS FIRST,
+                                     debet_account_rk ASC NULLS FIRST, credit_amount ASC NULLS FIRST,
+                                     debet_amount ASC NULLS FIRST) AS INTEGER) AS rank, *
+      FROM s WHERE size IS NOT NULL)
+SELECT * FROM r WHERE rank <= 100"""
+
+# Distinct postings whose two sides' account versions are in different currencies.
+CROSS_CURRENCY_POSTINGS_SQL = f"""
+WITH {_POSTING_SIDES_SQL}
+SELECT * FROM sides
+WHERE credit_currency_rk IS NOT NULL AND debet_currency_rk IS NOT NULL AND credit_currency_rk <> debet_currency_rk"""
+
+# Distinct same-currency postings whose credit and debit amounts differ.
+UNBALANCED_POSTINGS_SQL = f"""
+WITH {_POSTING_SIDES_SQL}
+SELECT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount, credit_currency_rk AS currency_rk
+FROM sides
+WHERE credit_currency_rk = debet_currency_rk
+  AND ((credit_amount IS NOT NULL AND debet_amount IS NOT NULL AND credit_amount <> debet_amount)
+       OR ((credit_amount IS NULL) <> (debet_amount IS NULL)))"""
+
+
+def _january_turnover_subquery() -> str:
+    from ledgerline.plans.turnover import JANUARY_TURNOVER_SQL
+    return f"({JANUARY_TURNOVER_SQL})"
+
+
+# January turnover per account: days with a row and exact decimal sums of the four amounts.
+ACCOUNT_MONTH_TURNOVER_SQL = f"""
+SELECT account_rk, count(*) AS days,
+       CAST(sum(credit_amount) AS DECIMAL(38,8)) AS credit_amount,
+       CAST(sum(credit_amount_rub) AS DECIMAL(38,8)) AS credit_amount_rub,
+       CAST(sum(debet_amount) AS DECIMAL(38,8)) AS debet_amount,
+       CAST(sum(debet_amount_rub) AS DECIMAL(38,8)) AS debet_amount_rub
+FROM {_january_turnover_subquery()} t GROUP BY account_rk"""
+
+# The 100 accounts with the largest January rouble turnover, ties to the smaller account key.
+TOP_ACCOUNTS_BY_TURNOVER_SQL = f"""
+WITH per AS (SELECT account_rk,
+                    CAST(sum(coalesce(credit_amount_rub, 0) + coalesce(debet_amount_rub, 0)) AS DECIMAL(38,8)) AS turnover_rub
+             FROM {_january_turnover_subquery()} t GROUP BY account_rk),
+r AS (SELECT CAST(row_number() OVER (ORDER BY turnover_rub DESC, account_rk ASC) AS INTEGER) AS rank, * FROM per)
+SELECT rank, account_rk, turnover_rub FROM r WHERE rank <= 100"""
+
+# Primary keys of the keyed extract tables, in key order.
+PRIMARY_KEYS = {
+    "ft_balance_f": ["on_date", "account_rk"],
+    "md_account_d": ["data_actual_date", "account_rk"],
+    "md_currency_d": ["currency_rk", "data_actual_date"],
+    "md_exchange_rate_d": ["data_actual_date", "currency_rk"],
+    "md_ledger_account_s": ["ledger_account", "start_date"],
+}
+
+
+def _unique_keys_sql(table: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    text = ", ".join(f"CAST({c} AS VARCHAR)" for c in keys)
+    return f"""
+SELECT '{table}' AS table_name, concat_ws('|', {text}) AS key_text, n.n_rows, d.n_distinct
+FROM (SELECT {k}, count(*) AS n_rows FROM {table} GROUP BY ALL HAVING count(*) > 1) n
+JOIN (SELECT {k}, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM {table}) GROUP BY ALL) d USING ({k})"""
+
+
+# Key values held by more than one row, with row and distinct-row counts.
+CHECK_UNIQUE_KEYS_SQL = " UNION ALL ".join(_unique_keys_sql(t, k) for t, k in PRIMARY_KEYS.items())
+
+# Declared widths (characters) of the string columns of the typed extract tables.
+STRING_WIDTHS = {
+    "md_account_d": {"account_number": 20, "char_type": 1, "currency_code": 3},
+    "md_currency_d": {"currency_code": 3, "code_iso_char": 3},
+    "md_exchange_rate_d": {"code_iso_num": 3},
+    "md_ledger_account_s": {
+        "chapter": 1, "chapter_name": 16, "section_name": 22, "subsection_name": 21, "ledger1_account_name": 47,
+        "ledger_account_name": 153, "characteristic": 1, "pair_account": 5, "mit_term": 1, "min_term_measure": 1,
+        "max_term": 1, "max_term_measure": 1, "ledger_acc_ful_name_tarnsit": 1, "is_revaluation": 1, "is_correct": 1,
+    },
+}
+
+# Distinct string values longer than their declared width, with their row counts.
+CHECK_STRING_LENGTHS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, CAST(length({c}) AS INTEGER) AS length, "
+    f"count(*) AS n_rows FROM {t} WHERE length({c}) > {n} GROUP BY {c}"
+    for t, widths in STRING_WIDTHS.items() for c, n in widths.items())
+
+# Day-over-day January rate changes where exactly one non-NULL rate row holds on both days.
+RATE_MOVES_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2017-12-31', DATE '2018-01-31', INTERVAL 1 DAY)) AS DATE) AS d),
+per AS (SELECT r.currency_rk, d.d, count(*) AS n, max(r.reduced_cource) AS rate
+        FROM days d JOIN md_exchange_rate_d r ON d.d BETWEEN r.data_actual_date AND r.data_actual_end_date
+        GROUP BY 1, 2),
+def AS (SELECT currency_rk, d, rate FROM per WHERE n = 1 AND rate IS NOT NULL)
+SELECT a.currency_rk, a.d AS on_date, a.rate AS reduced_cource, b.rate AS prev_rate,
+       CASE WHEN b.rate = 0 THEN NULL ELSE a.rate / b.rate - 1 END AS change
+FROM def a JOIN def b ON a.currency_rk = b.currency_rk AND b.d = a.d - 1
+WHERE a.d >= DATE '2018-01-01'"""

@@ -20,6 +20,14 @@ KEYS = {
     "latest_balance_before": ["account_rk"],
     "check_not_null": ["table_name", "column_name"],
     "turnover_leg_coverage": ["on_date"],
+    "largest_postings": ["rank"],
+    "cross_currency_postings": ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"],
+    "unbalanced_postings": ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"],
+    "account_month_turnover": ["account_rk"],
+    "top_accounts_by_turnover": ["account_rk"],
+    "check_unique_keys": ["table_name", "key_text"],
+    "check_string_lengths": ["table_name", "column_name", "value"],
+    "rate_moves": ["currency_rk", "on_date"],
 }
 JOBS = {
     "turnover_range": jobs.turnover_range,
@@ -35,6 +43,14 @@ JOBS = {
     "latest_balance_before": jobs.latest_balance_before,
     "check_not_null": jobs.check_not_null,
     "turnover_leg_coverage": jobs.turnover_leg_coverage,
+    "largest_postings": jobs.largest_postings,
+    "cross_currency_postings": jobs.cross_currency_postings,
+    "unbalanced_postings": jobs.unbalanced_postings,
+    "account_month_turnover": jobs.account_month_turnover,
+    "top_accounts_by_turnover": jobs.top_accounts_by_turnover,
+    "check_unique_keys": jobs.check_unique_keys,
+    "check_string_lengths": jobs.check_string_lengths,
+    "rate_moves": jobs.rate_moves,
 }
 
 

@@ -7,6 +7,8 @@ recursion over days, independent of the window formulation of the plan.
 
 from ledgerline.plans.balances import JANUARY_BALANCES_SQL, OPENING_BALANCES_SQL
 from ledgerline.plans.reports import (
+    ACTIVE_OVERDRAFTS_SQL, CURRENCY_EXPOSURE_SQL, BALANCES_AS_OF_SQL, BALANCE_CHAIN_BREAKS_SQL,
+    SNAPSHOT_RECONCILIATION_SQL, LEDGER_BALANCE_SUMMARY_SQL, SIGNED_DAILY_MOVEMENT_SQL, BRANCH_TURNOVER_SQL, ACCOUNTS_WITHOUT_SNAPSHOT_SQL,
     ACCOUNT_MONTH_TURNOVER_SQL, CHECK_STRING_LENGTHS_SQL, CHECK_UNIQUE_KEYS_SQL, CROSS_CURRENCY_POSTINGS_SQL,
     LARGEST_POSTINGS_SQL, RATE_MOVES_SQL, TOP_ACCOUNTS_BY_TURNOVER_SQL, UNBALANCED_POSTINGS_SQL,
     ACCOUNT_ACTIVITY_SPAN_SQL, ACCOUNTS_IN_FORCE_SQL, CHECK_NOT_NULL_SQL, DORMANT_ACCOUNTS_SQL,
@@ -37,4 +39,13 @@ ORACLES: dict[str, str] = {
     "check_unique_keys": CHECK_UNIQUE_KEYS_SQL,
     "check_string_lengths": CHECK_STRING_LENGTHS_SQL,
     "rate_moves": RATE_MOVES_SQL,
+    "active_overdrafts": ACTIVE_OVERDRAFTS_SQL,
+    "currency_exposure": CURRENCY_EXPOSURE_SQL,
+    "balances_as_of": BALANCES_AS_OF_SQL,
+    "balance_chain_breaks": BALANCE_CHAIN_BREAKS_SQL,
+    "snapshot_reconciliation": SNAPSHOT_RECONCILIATION_SQL,
+    "ledger_balance_summary": LEDGER_BALANCE_SUMMARY_SQL,
+    "signed_daily_movement": SIGNED_DAILY_MOVEMENT_SQL,
+    "branch_turnover": BRANCH_TURNOVER_SQL,
+    "accounts_without_snapshot": ACCOUNTS_WITHOUT_SNAPSHOT_SQL,
 }

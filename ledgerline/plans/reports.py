@@ -764,3 +764,82 @@ SELECT a.currency_rk, a.d AS on_date, a.rate AS reduced_cource, b.rate AS prev_r
        CASE WHEN b.rate = 0 THEN NULL ELSE a.rate / b.rate - 1 END AS change
 FROM def a JOIN def b ON a.currency_rk = b.currency_rk AND b.d = a.d - 1
 WHERE a.d >= DATE '2018-01-01'"""
+
+
+def _versioned_sql(rows: str, day: str, cols: list[str]) -> str:
+    """``rows`` (keyed by account and ``day``) with columns of the account version at ``day``:
+    the latest starting on or before it, else the earliest."""
+    picked = ", ".join(f"a.{c}" for c in cols)
+    return f"""(
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT r.*, {picked},
+           row_number() OVER (PARTITION BY r.account_rk, r.{day}
+                              ORDER BY (a.data_actual_date <= r.{day}) DESC,
+                                       CASE WHEN a.data_actual_date <= r.{day} THEN a.data_actual_date END DESC,
+                                       a.data_actual_date ASC) AS _rn
+    FROM {rows} r JOIN (SELECT DISTINCT * FROM md_account_d) a ON a.account_rk = r.account_rk)
+  WHERE _rn = 1)"""
+
+
+def _january_mart_subquery(in_period_only: bool = True) -> str:
+    from ledgerline.plans.balances import JANUARY_BALANCES_SQL
+    where = " WHERE on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'" if in_period_only else ""
+    return f"(SELECT * FROM ({JANUARY_BALANCES_SQL}){where})"
+
+
+# January mart rows of active accounts (Cyrillic А) with a negative balance.
+ACTIVE_OVERDRAFTS_SQL = f"""
+SELECT on_date, account_rk, balance_out, balance_out_rub
+FROM {_versioned_sql(_january_mart_subquery(), "on_date", ["char_type"])} v
+WHERE char_type = 'А' AND balance_out < 0"""
+
+# January mart totals per day and account currency.
+CURRENCY_EXPOSURE_SQL = f"""
+SELECT on_date, CAST(currency_rk AS BIGINT) AS currency_rk, count(*) AS accounts,
+       sum(balance_out) AS balance_out, sum(balance_out_rub) AS balance_out_rub
+FROM {_versioned_sql(_january_mart_subquery(), "on_date", ["currency_rk"])} v GROUP BY 1, 2"""
+
+# Each account's latest mart row on or before 2018-01-20, seed rows included.
+BALANCES_AS_OF_SQL = f"""
+SELECT account_rk, on_date AS as_of_date, balance_out, balance_out_rub
+FROM {_january_mart_subquery(in_period_only=False)} m WHERE on_date <= DATE '2018-01-20'
+QUALIFY row_number() OVER (PARTITION BY account_rk ORDER BY on_date DESC) = 1"""
+
+# Accounts whose January mart rows stop before month end, with the currency at their last day.
+BALANCE_CHAIN_BREAKS_SQL = f"""
+SELECT account_rk, last_date, CAST(currency_rk AS BIGINT) AS currency_rk
+FROM {_versioned_sql(f"(SELECT account_rk, max(on_date) AS last_date FROM {_january_mart_subquery()} GROUP BY 1 "
+                     f"HAVING max(on_date) < DATE '2018-01-31')", "last_date", ["currency_rk"])} v"""
+
+# January snapshots against the mart row of the same day and account.
+SNAPSHOT_RECONCILIATION_SQL = f"""
+SELECT s.on_date, s.account_rk, s.balance_out AS snapshot_balance, m.balance_out AS mart_balance,
+       s.balance_out - m.balance_out AS difference
+FROM (SELECT DISTINCT * FROM ft_balance_f WHERE on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31') s
+JOIN {_january_mart_subquery(in_period_only=False)} m ON m.on_date = s.on_date AND m.account_rk = s.account_rk"""
+
+# January rouble balances per day and ledger account (the first five digits of the account number).
+LEDGER_BALANCE_SUMMARY_SQL = f"""
+SELECT on_date, TRY_CAST(substr(trim(account_number), 1, 5) AS INTEGER) AS ledger_account, count(*) AS accounts,
+       sum(balance_out_rub) AS balance_out_rub
+FROM {_versioned_sql(_january_mart_subquery(), "on_date", ["account_number"])} v GROUP BY 1, 2"""
+
+# Each January turnover row as a signed own-currency movement by account type.
+SIGNED_DAILY_MOVEMENT_SQL = f"""
+SELECT on_date, account_rk, char_type,
+       CAST((CASE WHEN char_type = 'А' THEN 1 ELSE -1 END)
+            * (coalesce(debet_amount, 0) - coalesce(credit_amount, 0)) AS DECIMAL(24,8)) AS movement
+FROM {_versioned_sql(_january_turnover_subquery(), "on_date", ["char_type"])} v"""
+
+# January rouble turnover per day and branch (characters 10-13 of the account number).
+BRANCH_TURNOVER_SQL = f"""
+SELECT on_date, substr(trim(account_number), 10, 4) AS branch, count(*) AS accounts,
+       CAST(sum(credit_amount_rub) AS DECIMAL(38,8)) AS credit_amount_rub,
+       CAST(sum(debet_amount_rub) AS DECIMAL(38,8)) AS debet_amount_rub
+FROM {_versioned_sql(_january_turnover_subquery(), "on_date", ["account_number"])} v GROUP BY 1, 2"""
+
+# Accounts with January turnover but no snapshot on or before month end.
+ACCOUNTS_WITHOUT_SNAPSHOT_SQL = f"""
+SELECT account_rk, count(*) AS turnover_days FROM {_january_turnover_subquery()} t
+WHERE account_rk NOT IN (SELECT account_rk FROM ft_balance_f WHERE on_date <= DATE '2018-01-31')
+GROUP BY 1"""

@@ -28,6 +28,15 @@ KEYS = {
     "check_unique_keys": ["table_name", "key_text"],
     "check_string_lengths": ["table_name", "column_name", "value"],
     "rate_moves": ["currency_rk", "on_date"],
+    "active_overdrafts": ["on_date", "account_rk"],
+    "currency_exposure": ["on_date", "currency_rk"],
+    "balances_as_of": ["account_rk"],
+    "balance_chain_breaks": ["account_rk"],
+    "snapshot_reconciliation": ["on_date", "account_rk"],
+    "ledger_balance_summary": ["on_date", "ledger_account"],
+    "signed_daily_movement": ["on_date", "account_rk"],
+    "branch_turnover": ["on_date", "branch"],
+    "accounts_without_snapshot": ["account_rk"],
 }
 JOBS = {
     "turnover_range": jobs.turnover_range,
@@ -51,6 +60,15 @@ JOBS = {
     "check_unique_keys": jobs.check_unique_keys,
     "check_string_lengths": jobs.check_string_lengths,
     "rate_moves": jobs.rate_moves,
+    "active_overdrafts": jobs.active_overdrafts,
+    "currency_exposure": jobs.currency_exposure,
+    "balances_as_of": jobs.balances_as_of,
+    "balance_chain_breaks": jobs.balance_chain_breaks,
+    "snapshot_reconciliation": jobs.snapshot_reconciliation,
+    "ledger_balance_summary": jobs.ledger_balance_summary,
+    "signed_daily_movement": jobs.signed_daily_movement,
+    "branch_turnover": jobs.branch_turnover,
+    "accounts_without_snapshot": jobs.accounts_without_snapshot,
 }
 
 

@@ -20,3 +20,11 @@ def posting_legs(postings: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
                  F.col("debet_amount").cast("double").alias("debet_amount"), F.lit("debet").alias("side")),
     )
     return postings.select("oper_date", *extra, F.inline(legs))
+
+
+# Both legs of every distinct posting, all dates (DuckDB).
+POSTING_LEGS_SQL = """
+WITH p AS (SELECT DISTINCT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM ft_posting_f)
+SELECT oper_date, credit_account_rk AS account_rk, credit_amount, 0.0::DOUBLE AS debet_amount FROM p
+UNION ALL
+SELECT oper_date, debet_account_rk AS account_rk, 0.0::DOUBLE AS credit_amount, debet_amount FROM p"""

@@ -5,6 +5,12 @@ registered as views under their own names. The balance backfill is restated as a
 recursion over days, independent of the window formulation of the plan.
 """
 
+from ledgerline.operators.legs import POSTING_LEGS_SQL
+from ledgerline.plans.turnover import DEDUP_POSTINGS_SQL, JANUARY_TURNOVER_OPEN_ENDED_SQL, MERGE_TURNOVER_MART_SQL
+from ledgerline.plans.reports import (
+    ACCOUNT_STATEMENT_SQL, CURRENCY_TURNOVER_BY_DAY_SQL, LEDGER_ROLLUP_TURNOVER_SQL, LEDGER_TURNOVER_SQL,
+    TURNOVER_RECONCILIATION_SQL,
+)
 from ledgerline.plans.balances import JANUARY_BALANCES_SQL, OPENING_BALANCES_SQL
 from ledgerline.plans.reports import (
     ACTIVE_OVERDRAFTS_SQL, CURRENCY_EXPOSURE_SQL, BALANCES_AS_OF_SQL, BALANCE_CHAIN_BREAKS_SQL,
@@ -48,4 +54,13 @@ ORACLES: dict[str, str] = {
     "signed_daily_movement": SIGNED_DAILY_MOVEMENT_SQL,
     "branch_turnover": BRANCH_TURNOVER_SQL,
     "accounts_without_snapshot": ACCOUNTS_WITHOUT_SNAPSHOT_SQL,
+    "ledger_turnover": LEDGER_TURNOVER_SQL,
+    "ledger_rollup_turnover": LEDGER_ROLLUP_TURNOVER_SQL,
+    "currency_turnover_by_day": CURRENCY_TURNOVER_BY_DAY_SQL,
+    "account_statement": ACCOUNT_STATEMENT_SQL,
+    "turnover_reconciliation": TURNOVER_RECONCILIATION_SQL,
+    "turnover_range_open_ended": JANUARY_TURNOVER_OPEN_ENDED_SQL,
+    "merge_turnover_mart": MERGE_TURNOVER_MART_SQL,
+    "dedup_postings": DEDUP_POSTINGS_SQL,
+    "posting_legs": POSTING_LEGS_SQL,
 }

@@ -843,3 +843,86 @@ ACCOUNTS_WITHOUT_SNAPSHOT_SQL = f"""
 SELECT account_rk, count(*) AS turnover_days FROM {_january_turnover_subquery()} t
 WHERE account_rk NOT IN (SELECT account_rk FROM ft_balance_f WHERE on_date <= DATE '2018-01-31')
 GROUP BY 1"""
+
+# January turnover per day and ledger account, with the name of the ledger version in force.
+LEDGER_TURNOVER_SQL = f"""
+WITH t AS (SELECT *, TRY_CAST(substr(trim(account_number), 1, 5) AS INTEGER) AS ledger_account
+           FROM {_versioned_sql(_january_turnover_subquery(), "on_date", ["account_number"])} v),
+g AS (SELECT on_date, ledger_account, count(*) AS accounts,
+             CAST(sum(credit_amount) AS DECIMAL(38,8)) AS credit_amount,
+             CAST(sum(credit_amount_rub) AS DECIMAL(38,8)) AS credit_amount_rub,
+             CAST(sum(debet_amount) AS DECIMAL(38,8)) AS debet_amount,
+             CAST(sum(debet_amount_rub) AS DECIMAL(38,8)) AS debet_amount_rub
+      FROM t GROUP BY 1, 2),
+names AS (SELECT DISTINCT ledger_account, start_date, end_date, ledger_account_name FROM md_ledger_account_s)
+SELECT g.on_date, g.ledger_account,
+       (SELECT n.ledger_account_name FROM names n
+        WHERE n.ledger_account = g.ledger_account AND n.start_date <= g.on_date
+          AND (n.end_date IS NULL OR n.end_date >= g.on_date)
+        ORDER BY n.start_date DESC LIMIT 1) AS ledger_account_name,
+       g.accounts, g.credit_amount, g.credit_amount_rub, g.debet_amount, g.debet_amount_rub
+FROM g"""
+
+# January rouble turnover rolled up: ledger account, first-order account, section, total.
+LEDGER_ROLLUP_TURNOVER_SQL = f"""
+WITH x AS (SELECT TRY_CAST(substr(trim(account_number), 1, 1) AS INTEGER) AS section_number,
+                  TRY_CAST(substr(trim(account_number), 1, 3) AS INTEGER) AS ledger1_account,
+                  TRY_CAST(substr(trim(account_number), 1, 5) AS INTEGER) AS ledger_account,
+                  credit_amount_rub, debet_amount_rub
+           FROM {_versioned_sql(_january_turnover_subquery(), "on_date", ["account_number"])} v)
+SELECT 'ledger' AS level, section_number, ledger1_account, ledger_account,
+       CAST(sum(credit_amount_rub) AS DECIMAL(38,8)) AS credit_amount_rub, CAST(sum(debet_amount_rub) AS DECIMAL(38,8)) AS debet_amount_rub
+FROM x GROUP BY 2, 3, 4
+UNION ALL
+SELECT 'ledger1', section_number, ledger1_account, NULL,
+       CAST(sum(credit_amount_rub) AS DECIMAL(38,8)), CAST(sum(debet_amount_rub) AS DECIMAL(38,8))
+FROM x GROUP BY 2, 3
+UNION ALL
+SELECT 'section', section_number, NULL, NULL,
+       CAST(sum(credit_amount_rub) AS DECIMAL(38,8)), CAST(sum(debet_amount_rub) AS DECIMAL(38,8))
+FROM x GROUP BY 2
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, CAST(sum(credit_amount_rub) AS DECIMAL(38,8)), CAST(sum(debet_amount_rub) AS DECIMAL(38,8))
+FROM x"""
+
+# Turnover per posting date and account currency over all dates, legs counted per version combination.
+CURRENCY_TURNOVER_BY_DAY_SQL = """
+WITH p AS (SELECT DISTINCT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM ft_posting_f),
+legs AS (SELECT oper_date, credit_account_rk AS account_rk, credit_amount, 0.0::DOUBLE AS debet_amount FROM p
+         UNION ALL
+         SELECT oper_date, debet_account_rk, 0.0::DOUBLE, debet_amount FROM p),
+acc AS (SELECT DISTINCT * FROM md_account_d), cur AS (SELECT DISTINCT * FROM md_currency_d),
+rat AS (SELECT DISTINCT * FROM md_exchange_rate_d)
+SELECT l.oper_date AS on_date, CAST(a.currency_rk AS BIGINT) AS currency_rk,
+       CAST(sum(l.credit_amount) AS DECIMAL(38,8)) AS credit_amount,
+       CAST(sum(CAST(l.credit_amount * coalesce(r.reduced_cource, 1) AS DECIMAL(23,8))) AS DECIMAL(38,8)) AS credit_amount_rub,
+       CAST(sum(l.debet_amount) AS DECIMAL(38,8)) AS debet_amount,
+       CAST(sum(CAST(l.debet_amount * coalesce(r.reduced_cource, 1) AS DECIMAL(23,8))) AS DECIMAL(38,8)) AS debet_amount_rub
+FROM legs l
+JOIN acc a ON l.account_rk = a.account_rk AND l.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+JOIN cur c ON a.currency_rk = c.currency_rk AND l.oper_date BETWEEN c.data_actual_date AND c.data_actual_end_date
+LEFT JOIN rat r ON r.currency_rk = c.currency_rk AND l.oper_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+GROUP BY 1, 2"""
+
+# The January daily statement of the correspondent account 36275.
+ACCOUNT_STATEMENT_SQL = f"""
+WITH m AS (SELECT on_date, balance_out FROM {_january_mart_subquery(in_period_only=False)} x WHERE account_rk = 36275),
+t AS (SELECT on_date, debet_amount, credit_amount FROM {_january_turnover_subquery()} y WHERE account_rk = 36275)
+SELECT m.on_date,
+       (SELECT m2.balance_out FROM m m2 WHERE m2.on_date < m.on_date ORDER BY m2.on_date DESC LIMIT 1) AS balance_in,
+       CAST(CASE WHEN t.on_date IS NULL THEN 0 ELSE t.debet_amount END AS DECIMAL(23,8)) AS debet_amount,
+       CAST(CASE WHEN t.on_date IS NULL THEN 0 ELSE t.credit_amount END AS DECIMAL(23,8)) AS credit_amount,
+       m.balance_out
+FROM m LEFT JOIN t ON t.on_date = m.on_date
+WHERE m.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'"""
+
+# Posted against mart totals per January day.
+TURNOVER_RECONCILIATION_SQL = f"""
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2018-01-01', DATE '2018-01-31', INTERVAL 1 DAY)) AS DATE) AS on_date),
+p AS (SELECT DISTINCT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM ft_posting_f),
+posted AS (SELECT oper_date AS on_date, sum(credit_amount) AS pc, sum(debet_amount) AS pd FROM p GROUP BY 1),
+mart AS (SELECT on_date, sum(CAST(credit_amount AS DOUBLE)) AS tc, sum(CAST(debet_amount AS DOUBLE)) AS td
+         FROM {_january_turnover_subquery()} t GROUP BY 1)
+SELECT d.on_date, coalesce(pc, 0) AS posted_credit, coalesce(pd, 0) AS posted_debet,
+       coalesce(tc, 0) AS turnover_credit, coalesce(td, 0) AS turnover_debet
+FROM days d LEFT JOIN posted USING (on_date) LEFT JOIN mart USING (on_date)"""

@@ -109,7 +109,11 @@ def turnover_range(postings, accounts, currencies, rates, start, end, open_ended
     return turnover(postings, accounts, currencies, rates, start, end, open_ended)
 
 
-def _turnover_sql(day_filter: str) -> str:
+def _turnover_sql(day_filter: str, open_ended: bool = False) -> str:
+    def contains(v: str) -> str:
+        if open_ended:
+            return f"l.oper_date >= {v}.data_actual_date AND ({v}.data_actual_end_date IS NULL OR l.oper_date <= {v}.data_actual_end_date)"
+        return f"l.oper_date BETWEEN {v}.data_actual_date AND {v}.data_actual_end_date"
     return f"""
 WITH p AS (SELECT DISTINCT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount
            FROM ft_posting_f WHERE {day_filter}),
@@ -126,8 +130,8 @@ SELECT l.oper_date AS on_date, a.account_rk,
        CAST(sum(CAST(l.debet_amount * coalesce(r.reduced_cource, 1) AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS debet_amount_rub
 FROM legs l
 JOIN acc a ON l.account_rk = a.account_rk AND l.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
-JOIN cur c ON a.currency_rk = c.currency_rk AND l.oper_date BETWEEN c.data_actual_date AND c.data_actual_end_date
-LEFT JOIN rat r ON r.currency_rk = c.currency_rk AND l.oper_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+JOIN cur c ON a.currency_rk = c.currency_rk AND {contains("c")}
+LEFT JOIN rat r ON r.currency_rk = c.currency_rk AND {contains("r")}
 GROUP BY 1, 2
 """
 
@@ -136,3 +140,24 @@ GROUP BY 1, 2
 JANUARY_TURNOVER_SQL = _turnover_sql("oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'")
 # Turnover of the single day 2018-01-15 (DuckDB).
 TURNOVER_OF_JAN_15_SQL = _turnover_sql("oper_date = DATE '2018-01-15'")
+
+# January turnover with NULL currency and rate version ends read as open (DuckDB).
+JANUARY_TURNOVER_OPEN_ENDED_SQL = _turnover_sql("oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'", open_ended=True)
+
+# Distinct posting rows, NULL equal to NULL.
+DEDUP_POSTINGS_SQL = """
+SELECT DISTINCT oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount FROM ft_posting_f"""
+
+# The stored turnover mart after merging the turnover of 2017-12-28 to 2018-01-31 into it.
+MERGE_TURNOVER_MART_SQL = f"""
+WITH src AS ({_turnover_sql("oper_date BETWEEN DATE '2017-12-28' AND DATE '2018-01-31'")}),
+st AS (SELECT on_date, account_rk, credit_amount, credit_amount_rub, debet_amount, debet_amount_rub FROM stored_turnover)
+SELECT st.on_date, st.account_rk,
+       CASE WHEN s.account_rk IS NULL THEN st.credit_amount ELSE s.credit_amount END AS credit_amount,
+       CASE WHEN s.account_rk IS NULL THEN st.credit_amount_rub ELSE s.credit_amount_rub END AS credit_amount_rub,
+       CASE WHEN s.account_rk IS NULL THEN st.debet_amount ELSE s.debet_amount END AS debet_amount,
+       CASE WHEN s.account_rk IS NULL THEN st.debet_amount_rub ELSE s.debet_amount_rub END AS debet_amount_rub
+FROM st LEFT JOIN src s ON s.on_date = st.on_date AND s.account_rk = st.account_rk
+UNION ALL
+SELECT s.* FROM src s
+WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.on_date = s.on_date AND st.account_rk = s.account_rk)"""

@@ -37,6 +37,15 @@ KEYS = {
     "signed_daily_movement": ["on_date", "account_rk"],
     "branch_turnover": ["on_date", "branch"],
     "accounts_without_snapshot": ["account_rk"],
+    "ledger_turnover": ["on_date", "ledger_account"],
+    "ledger_rollup_turnover": ["level", "section_number", "ledger1_account", "ledger_account"],
+    "currency_turnover_by_day": ["on_date", "currency_rk"],
+    "account_statement": ["on_date"],
+    "turnover_reconciliation": ["on_date"],
+    "turnover_range_open_ended": ["on_date", "account_rk"],
+    "merge_turnover_mart": ["on_date", "account_rk"],
+    "dedup_postings": ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"],
+    "posting_legs": ["oper_date", "account_rk"],
 }
 JOBS = {
     "turnover_range": jobs.turnover_range,
@@ -69,6 +78,15 @@ JOBS = {
     "signed_daily_movement": jobs.signed_daily_movement,
     "branch_turnover": jobs.branch_turnover,
     "accounts_without_snapshot": jobs.accounts_without_snapshot,
+    "ledger_turnover": jobs.ledger_turnover,
+    "ledger_rollup_turnover": jobs.ledger_rollup_turnover,
+    "currency_turnover_by_day": jobs.currency_turnover_by_day,
+    "account_statement": jobs.account_statement,
+    "turnover_reconciliation": jobs.turnover_reconciliation,
+    "turnover_range_open_ended": jobs.turnover_range_open_ended,
+    "merge_turnover_mart": jobs.merge_turnover_mart,
+    "dedup_postings": jobs.dedup_postings,
+    "posting_legs": jobs.posting_legs_job,
 }
 
 

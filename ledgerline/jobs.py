@@ -281,9 +281,11 @@ def daily_balance(spark, data_dir):
     mart = wh.read(ACCOUNT_BALANCE_F)
     turn = T.daily_turnover(t.postings, t.accounts, t.currencies, t.rates, BALANCE_DAY)
     with wh.step(ACCOUNT_BALANCE_F.name, DM, BALANCE_DAY.isoformat()):
-        rows = B.daily_balance(mart, turn, t.accounts, t.currencies, t.rates, BALANCE_DAY)
+        rows = cut_lineage(B.daily_balance(mart, turn, t.accounts, t.currencies, t.rates, BALANCE_DAY))
         wh.upsert_mart(rows, ACCOUNT_BALANCE_F, ["on_date", "account_rk"])
-    return wh.read(ACCOUNT_BALANCE_F).where(F.col("on_date") == F.lit(BALANCE_DAY)).select(*B.BALANCE_COLS)
+    # The day's computed rows, now stored; a snapshot of that day whose account has no
+    # earlier balance stays in the mart but is not a computed row.
+    return rows.select(*B.BALANCE_COLS)
 
 
 def backfill_balances(wh: Warehouse, t: LedgerTables, mart: DataFrame, turnover: DataFrame, start, end,

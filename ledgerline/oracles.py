@@ -9,9 +9,9 @@ from ledgerline.operators.legs import POSTING_LEGS_SQL
 from ledgerline.plans.turnover import DEDUP_POSTINGS_SQL, JANUARY_TURNOVER_OPEN_ENDED_SQL, MERGE_TURNOVER_MART_SQL
 from ledgerline.plans.reports import (
     ACCOUNT_STATEMENT_SQL, CURRENCY_TURNOVER_BY_DAY_SQL, LEDGER_ROLLUP_TURNOVER_SQL, LEDGER_TURNOVER_SQL,
-    TURNOVER_RECONCILIATION_SQL,
+    TURNOVER_RECONCILIATION_SQL, RATE_CALENDAR_SQL, OVERLAPPING_VERSIONS_SQL,
 )
-from ledgerline.plans.balances import JANUARY_BALANCES_SQL, OPENING_BALANCES_SQL
+from ledgerline.plans.balances import DAILY_BALANCE_SQL, JANUARY_BALANCES_SQL, OPENING_BALANCES_SQL
 from ledgerline.plans.reports import (
     ACTIVE_OVERDRAFTS_SQL, CURRENCY_EXPOSURE_SQL, BALANCES_AS_OF_SQL, BALANCE_CHAIN_BREAKS_SQL,
     SNAPSHOT_RECONCILIATION_SQL, LEDGER_BALANCE_SUMMARY_SQL, SIGNED_DAILY_MOVEMENT_SQL, BRANCH_TURNOVER_SQL, ACCOUNTS_WITHOUT_SNAPSHOT_SQL,
@@ -63,4 +63,7 @@ ORACLES: dict[str, str] = {
     "merge_turnover_mart": MERGE_TURNOVER_MART_SQL,
     "dedup_postings": DEDUP_POSTINGS_SQL,
     "posting_legs": POSTING_LEGS_SQL,
+    "rate_calendar": RATE_CALENDAR_SQL,
+    "daily_balance": DAILY_BALANCE_SQL,
+    "overlapping_versions": OVERLAPPING_VERSIONS_SQL,
 }

@@ -266,3 +266,36 @@ WHERE NOT EXISTS (SELECT 1 FROM computed c WHERE c.on_date = s.on_date AND c.acc
 
 # The whole balance mart after the January 2018 backfill, as a recursion over days (DuckDB).
 JANUARY_BALANCES_SQL = _january_balances_sql()
+
+
+def _daily_balance_sql() -> str:
+    from ledgerline.plans.turnover import TURNOVER_OF_JAN_10_SQL
+    turn = TURNOVER_OF_JAN_10_SQL.strip()[len("WITH "):]
+    return f"""
+WITH {_DIMENSIONS_SQL},{_SEED_SQL},
+turn AS (SELECT * FROM (WITH {turn})),
+prior AS (SELECT account_rk, max(on_date) AS p FROM seed WHERE on_date < DATE '2018-01-10' GROUP BY 1),
+pv AS (
+  SELECT pr.account_rk, pr.p, s.balance_out AS b, a.char_type, a.currency_rk,
+         row_number() OVER (PARTITION BY pr.account_rk
+                            ORDER BY (a.data_actual_date <= pr.p) DESC,
+                                     CASE WHEN a.data_actual_date <= pr.p THEN a.data_actual_date END DESC,
+                                     a.data_actual_date ASC) AS rn
+  FROM prior pr JOIN seed s ON s.account_rk = pr.account_rk AND s.on_date = pr.p
+  JOIN acc a ON a.account_rk = pr.account_rk),
+stepped AS (
+  SELECT v.account_rk, v.p, v.currency_rk,
+         v.b + (CASE WHEN v.char_type = 'А' THEN 1 ELSE -1 END)
+               * CAST(coalesce(t.debet_amount, 0) - coalesce(t.credit_amount, 0) AS DOUBLE) AS balance_out
+  FROM pv v LEFT JOIN turn t ON t.account_rk = v.account_rk
+  WHERE v.rn = 1 AND EXISTS (SELECT 1 FROM cur c WHERE c.currency_rk = v.currency_rk
+                             AND v.p BETWEEN c.data_actual_date AND c.data_actual_end_date))
+SELECT DATE '2018-01-10' AS on_date, account_rk, balance_out,
+       balance_out * coalesce((SELECT r.reduced_cource FROM rat r WHERE r.currency_rk = stepped.currency_rk
+                                 AND stepped.p BETWEEN r.data_actual_date AND r.data_actual_end_date
+                               ORDER BY r.data_actual_date DESC LIMIT 1), 1) AS balance_out_rub
+FROM stepped"""
+
+
+# The one-day balance step for 2018-01-10 from the seed rows (DuckDB).
+DAILY_BALANCE_SQL = _daily_balance_sql()

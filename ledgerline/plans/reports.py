@@ -926,3 +926,33 @@ mart AS (SELECT on_date, sum(CAST(credit_amount AS DOUBLE)) AS tc, sum(CAST(debe
 SELECT d.on_date, coalesce(pc, 0) AS posted_credit, coalesce(pd, 0) AS posted_debet,
        coalesce(tc, 0) AS turnover_credit, coalesce(td, 0) AS turnover_debet
 FROM days d LEFT JOIN posted USING (on_date) LEFT JOIN mart USING (on_date)"""
+
+# Per currency and January day: containing currency and rate versions, and the rate when exactly one holds.
+RATE_CALENDAR_SQL = """
+WITH cur AS (SELECT DISTINCT * FROM md_currency_d), rat AS (SELECT DISTINCT * FROM md_exchange_rate_d),
+days AS (SELECT CAST(unnest(generate_series(DATE '2018-01-01', DATE '2018-01-31', INTERVAL 1 DAY)) AS DATE) AS on_date),
+cal AS (SELECT i.currency_rk, d.on_date FROM (SELECT DISTINCT currency_rk FROM cur) i, days d),
+counted AS (
+  SELECT cal.currency_rk, cal.on_date,
+         (SELECT count(*) FROM cur c WHERE c.currency_rk = cal.currency_rk
+            AND cal.on_date BETWEEN c.data_actual_date AND c.data_actual_end_date) AS cv,
+         (SELECT count(*) FROM rat r WHERE r.currency_rk = cal.currency_rk
+            AND cal.on_date BETWEEN r.data_actual_date AND r.data_actual_end_date) AS rv,
+         (SELECT max(r.reduced_cource) FROM rat r WHERE r.currency_rk = cal.currency_rk
+            AND cal.on_date BETWEEN r.data_actual_date AND r.data_actual_end_date) AS rate
+  FROM cal)
+SELECT CAST(currency_rk AS BIGINT) AS currency_rk, on_date, CAST(cv AS INTEGER) AS currency_versions,
+       CAST(rv AS INTEGER) AS rate_versions, CASE WHEN rv = 1 THEN rate END AS reduced_cource
+FROM counted"""
+
+# Pairs of versions of one key with different starts sharing a day, NULL ends open, checked pairwise.
+OVERLAPPING_VERSIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'md_account_d' AS table_name, CAST(account_rk AS BIGINT) AS id, data_actual_date AS s,
+                  data_actual_end_date AS e FROM md_account_d
+  UNION ALL SELECT DISTINCT 'md_currency_d', CAST(currency_rk AS BIGINT), data_actual_date, data_actual_end_date FROM md_currency_d
+  UNION ALL SELECT DISTINCT 'md_exchange_rate_d', CAST(currency_rk AS BIGINT), data_actual_date, data_actual_end_date FROM md_exchange_rate_d
+  UNION ALL SELECT DISTINCT 'md_ledger_account_s', CAST(ledger_account AS BIGINT), start_date, end_date FROM md_ledger_account_s)
+SELECT DISTINCT a.table_name, a.id, a.s AS start_a, b.s AS start_b, b.s AS overlap_from,
+       CASE WHEN a.e IS NULL THEN b.e WHEN b.e IS NULL THEN a.e ELSE least(a.e, b.e) END AS overlap_to
+FROM v a JOIN v b ON a.table_name = b.table_name AND a.id = b.id AND b.s > a.s AND (a.e IS NULL OR b.s <= a.e)"""

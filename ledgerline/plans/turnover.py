@@ -161,3 +161,6 @@ FROM st LEFT JOIN src s ON s.on_date = st.on_date AND s.account_rk = st.account_
 UNION ALL
 SELECT s.* FROM src s
 WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.on_date = s.on_date AND st.account_rk = s.account_rk)"""
+
+# Turnover of the single day 2018-01-10, the day of the one-day balance step (DuckDB).
+TURNOVER_OF_JAN_10_SQL = _turnover_sql("oper_date = DATE '2018-01-10'")

@@ -46,6 +46,9 @@ KEYS = {
     "merge_turnover_mart": ["on_date", "account_rk"],
     "dedup_postings": ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"],
     "posting_legs": ["oper_date", "account_rk"],
+    "rate_calendar": ["currency_rk", "on_date"],
+    "daily_balance": ["on_date", "account_rk"],
+    "overlapping_versions": ["table_name", "id", "start_a", "start_b"],
 }
 JOBS = {
     "turnover_range": jobs.turnover_range,
@@ -87,6 +90,9 @@ JOBS = {
     "merge_turnover_mart": jobs.merge_turnover_mart,
     "dedup_postings": jobs.dedup_postings,
     "posting_legs": jobs.posting_legs_job,
+    "rate_calendar": jobs.rate_calendar,
+    "daily_balance": jobs.daily_balance,
+    "overlapping_versions": jobs.overlapping_versions,
 }
 
 

@@ -9,7 +9,7 @@ from ledgerline.operators.legs import POSTING_LEGS_SQL
 from ledgerline.plans.turnover import DEDUP_POSTINGS_SQL, JANUARY_TURNOVER_OPEN_ENDED_SQL, MERGE_TURNOVER_MART_SQL
 from ledgerline.plans.reports import (
     ACCOUNT_STATEMENT_SQL, CURRENCY_TURNOVER_BY_DAY_SQL, LEDGER_ROLLUP_TURNOVER_SQL, LEDGER_TURNOVER_SQL,
-    TURNOVER_RECONCILIATION_SQL, RATE_CALENDAR_SQL, OVERLAPPING_VERSIONS_SQL,
+    TURNOVER_RECONCILIATION_SQL, RATE_CALENDAR_SQL, OVERLAPPING_VERSIONS_SQL, TURNOVER_MART_DIFF_SQL,
 )
 from ledgerline.plans.balances import DAILY_BALANCE_SQL, JANUARY_BALANCES_SQL, OPENING_BALANCES_SQL
 from ledgerline.plans.reports import (
@@ -66,4 +66,5 @@ ORACLES: dict[str, str] = {
     "rate_calendar": RATE_CALENDAR_SQL,
     "daily_balance": DAILY_BALANCE_SQL,
     "overlapping_versions": OVERLAPPING_VERSIONS_SQL,
+    "turnover_mart_diff": TURNOVER_MART_DIFF_SQL,
 }

@@ -956,3 +956,35 @@ WITH v AS (
 SELECT DISTINCT a.table_name, a.id, a.s AS start_a, b.s AS start_b, b.s AS overlap_from,
        CASE WHEN a.e IS NULL THEN b.e WHEN b.e IS NULL THEN a.e ELSE least(a.e, b.e) END AS overlap_to
 FROM v a JOIN v b ON a.table_name = b.table_name AND a.id = b.id AND b.s > a.s AND (a.e IS NULL OR b.s <= a.e)"""
+
+
+def _turnover_mart_diff_sql() -> str:
+    from ledgerline.plans.turnover import _turnover_sql
+    fresh = _turnover_sql("oper_date BETWEEN DATE '2017-12-28' AND DATE '2018-01-05'").strip()[len("WITH "):]
+
+    def own(c: str) -> str:
+        a, b = f"s.{c}", f"f.{c}"
+        return (f"(({a} IS NULL AND {b} IS NULL) OR ({a} IS NOT NULL AND {b} IS NOT NULL AND "
+                f"(CAST({a} AS DOUBLE) = CAST({b} AS DOUBLE) OR abs(CAST({a} AS DOUBLE) - CAST({b} AS DOUBLE)) "
+                f"<= greatest(abs(CAST({a} AS DOUBLE)), abs(CAST({b} AS DOUBLE))) * 1e-14)))")
+
+    def exact(c: str) -> str:
+        return f"(s.{c} IS NOT DISTINCT FROM f.{c})"
+
+    same = " AND ".join([own("credit_amount"), exact("credit_amount_rub"), own("debet_amount"), exact("debet_amount_rub")])
+    return f"""
+WITH fresh AS (SELECT * FROM (WITH {fresh})),
+st AS (SELECT * FROM stored_turnover WHERE on_date BETWEEN DATE '2017-12-28' AND DATE '2018-01-05'),
+keys AS (SELECT on_date, account_rk FROM fresh UNION SELECT on_date, account_rk FROM st),
+per AS (SELECT s.on_date, s.account_rk, count(*) AS n_stored, bool_and(f.account_rk IS NOT NULL AND {same}) AS same
+        FROM st s LEFT JOIN fresh f ON f.on_date = s.on_date AND f.account_rk = s.account_rk GROUP BY 1, 2)
+SELECT k.on_date, k.account_rk,
+       CASE WHEN p.n_stored IS NULL THEN 'new'
+            WHEN NOT EXISTS (SELECT 1 FROM fresh f WHERE f.on_date = k.on_date AND f.account_rk = k.account_rk) THEN 'stale'
+            WHEN p.same THEN 'same' ELSE 'changed' END AS status,
+       CAST(coalesce(p.n_stored, 0) AS BIGINT) AS n_stored
+FROM keys k LEFT JOIN per p ON p.on_date = k.on_date AND p.account_rk = k.account_rk"""
+
+
+# Stored turnover keys of 2017-12-28 to 2018-01-05 against a fresh computation: new, stale, same, changed.
+TURNOVER_MART_DIFF_SQL = _turnover_mart_diff_sql()

@@ -49,6 +49,7 @@ KEYS = {
     "rate_calendar": ["currency_rk", "on_date"],
     "daily_balance": ["on_date", "account_rk"],
     "overlapping_versions": ["table_name", "id", "start_a", "start_b"],
+    "turnover_mart_diff": ["on_date", "account_rk"],
 }
 JOBS = {
     "turnover_range": jobs.turnover_range,
@@ -93,6 +94,7 @@ JOBS = {
     "rate_calendar": jobs.rate_calendar,
     "daily_balance": jobs.daily_balance,
     "overlapping_versions": jobs.overlapping_versions,
+    "turnover_mart_diff": jobs.turnover_mart_diff,
 }
 
 

@@ -11,7 +11,7 @@ from ledgerline.plans.reports import (
     ACCOUNT_STATEMENT_SQL, CURRENCY_TURNOVER_BY_DAY_SQL, LEDGER_ROLLUP_TURNOVER_SQL, LEDGER_TURNOVER_SQL,
     TURNOVER_RECONCILIATION_SQL, RATE_CALENDAR_SQL, OVERLAPPING_VERSIONS_SQL, TURNOVER_MART_DIFF_SQL,
 )
-from ledgerline.plans.balances import DAILY_BALANCE_SQL, JANUARY_BALANCES_SQL, OPENING_BALANCES_SQL
+from ledgerline.plans.balances import DAILY_BALANCE_SQL, JANUARY_BALANCES_CURRENT_RATE_SQL, JANUARY_BALANCES_SQL, OPENING_BALANCES_SQL
 from ledgerline.plans.reports import (
     ACTIVE_OVERDRAFTS_SQL, CURRENCY_EXPOSURE_SQL, BALANCES_AS_OF_SQL, BALANCE_CHAIN_BREAKS_SQL,
     SNAPSHOT_RECONCILIATION_SQL, LEDGER_BALANCE_SUMMARY_SQL, SIGNED_DAILY_MOVEMENT_SQL, BRANCH_TURNOVER_SQL, ACCOUNTS_WITHOUT_SNAPSHOT_SQL,
@@ -67,4 +67,5 @@ ORACLES: dict[str, str] = {
     "daily_balance": DAILY_BALANCE_SQL,
     "overlapping_versions": OVERLAPPING_VERSIONS_SQL,
     "turnover_mart_diff": TURNOVER_MART_DIFF_SQL,
+    "balance_range_current_rate": JANUARY_BALANCES_CURRENT_RATE_SQL,
 }

@@ -207,10 +207,12 @@ seed AS (
 OPENING_BALANCES_SQL = f"WITH {_DIMENSIONS_SQL},{_SEED_SQL}\nSELECT * FROM seed"
 
 
-def _january_balances_sql() -> str:
+def _january_balances_sql(rate_date: str = "prior") -> str:
+    """``rate_date='current'`` values each computed day at its own day's rate instead of the prior date's."""
     from ledgerline.plans.turnover import JANUARY_TURNOVER_SQL
     turn = JANUARY_TURNOVER_SQL.strip()
     turn_body = turn[len("WITH "):] if turn.startswith("WITH ") else turn
+    rub_rate = "pi.rate" if rate_date == "prior" else "coalesce(dr.rate, 1)"
     return f"""
 WITH RECURSIVE {_DIMENSIONS_SQL},{_SEED_SQL},
 turn AS (SELECT * FROM (WITH {turn_body})),
@@ -225,12 +227,18 @@ cand_ver AS (
                                      a.data_actual_date ASC) AS rn
   FROM cand c JOIN acc a ON a.account_rk = c.account_rk),
 pinfo AS (
-  SELECT v.account_rk, v.p, v.char_type,
+  SELECT v.account_rk, v.p, v.char_type, v.currency_rk,
          EXISTS (SELECT 1 FROM cur c WHERE c.currency_rk = v.currency_rk AND v.p BETWEEN c.data_actual_date AND c.data_actual_end_date) AS covered,
          coalesce((SELECT r.reduced_cource FROM rat r WHERE r.currency_rk = v.currency_rk
                    AND v.p BETWEEN r.data_actual_date AND r.data_actual_end_date
                    ORDER BY r.data_actual_date DESC LIMIT 1), 1) AS rate
   FROM cand_ver v WHERE v.rn = 1),
+drate AS (
+  SELECT c.currency_rk, d.p AS day,
+         coalesce((SELECT r.reduced_cource FROM rat r WHERE r.currency_rk = c.currency_rk
+                   AND d.p BETWEEN r.data_actual_date AND r.data_actual_end_date
+                   ORDER BY r.data_actual_date DESC LIMIT 1), 1) AS rate
+  FROM (SELECT DISTINCT currency_rk FROM acc) c, days d),
 start_state AS (
   SELECT a.account_rk, DATE '2017-12-31' AS d, s.on_date AS p, s.balance_out AS b
   FROM accounts a
@@ -250,9 +258,10 @@ state(account_rk, d, p, b, is_comp, rub) AS (
          st.p IS NOT NULL AND coalesce(pi.covered, false),
          CASE WHEN st.p IS NOT NULL AND coalesce(pi.covered, false)
                    THEN (st.b + (CASE WHEN pi.char_type = 'А' THEN 1 ELSE -1 END)
-                              * CAST(coalesce(t.debet_amount, 0) - coalesce(t.credit_amount, 0) AS DOUBLE)) * pi.rate END
+                              * CAST(coalesce(t.debet_amount, 0) - coalesce(t.credit_amount, 0) AS DOUBLE)) * {rub_rate} END
   FROM state st
   LEFT JOIN pinfo pi ON pi.account_rk = st.account_rk AND pi.p = st.p
+  LEFT JOIN drate dr ON dr.currency_rk = pi.currency_rk AND dr.day = CAST(st.d + 1 AS DATE)
   LEFT JOIN turn t ON t.account_rk = st.account_rk AND t.on_date = st.d + 1
   LEFT JOIN seed sn ON sn.account_rk = st.account_rk AND sn.on_date = st.d + 1
   WHERE st.d < DATE '2018-01-31'),
@@ -266,6 +275,8 @@ WHERE NOT EXISTS (SELECT 1 FROM computed c WHERE c.on_date = s.on_date AND c.acc
 
 # The whole balance mart after the January 2018 backfill, as a recursion over days (DuckDB).
 JANUARY_BALANCES_SQL = _january_balances_sql()
+# The same backfill valuing each computed day at that day's rate (DuckDB).
+JANUARY_BALANCES_CURRENT_RATE_SQL = _january_balances_sql("current")
 
 
 def _daily_balance_sql() -> str:

@@ -50,6 +50,7 @@ KEYS = {
     "daily_balance": ["on_date", "account_rk"],
     "overlapping_versions": ["table_name", "id", "start_a", "start_b"],
     "turnover_mart_diff": ["on_date", "account_rk"],
+    "balance_range_current_rate": ["on_date", "account_rk"],
 }
 JOBS = {
     "turnover_range": jobs.turnover_range,
@@ -95,6 +96,7 @@ JOBS = {
     "daily_balance": jobs.daily_balance,
     "overlapping_versions": jobs.overlapping_versions,
     "turnover_mart_diff": jobs.turnover_mart_diff,
+    "balance_range_current_rate": jobs.balance_range_current_rate,
 }
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_shards, fingerprints, repetition, sentence_pieces
+from ledgerline.llm import byte_shards, fingerprints, repetition, sentence_pieces, template_leaks, toxicity
 from ledgerline.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -39,3 +39,17 @@ def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None =
     """Every document's SentencePiece ids, with the checks that they decode to the text."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     return sentence_pieces.encode(read_table(spark, data_dir, "documents"), path)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, also with other numbers, names or units."""
+    return template_leaks.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score. A fifth of the ids, picked by checksum, is never trained on."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

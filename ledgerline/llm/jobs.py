@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_shards, fingerprints, repetition, sentence_pieces, template_leaks, toxicity
+from ledgerline.llm import byte_shards, fingerprints, personal_data, repetition, sentence_pieces, template_leaks, toxicity
 from ledgerline.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -53,3 +54,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
     return toxicity.score(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _of_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and checksum of the fixed forms, and all spans found."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.personal_spans(docs, personal_data.train_span_classifier(docs))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("fixed", _of_kind(kind))).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(joined("fixed"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_shards, fingerprints, personal_data, repetition, sentence_pieces, template_leaks, toxicity
+from ledgerline.llm import (byte_shards, fingerprints, host_extraction, personal_data, repetition, sentence_pieces,
+                            template_leaks, toxicity, web_archive)
+from ledgerline.session import fresh_folder
 from ledgerline.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -70,3 +72,15 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(F.filter("fixed", _of_kind(kind))).cast("long").alias(f"n_{kind}")
               for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(joined("fixed"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, extracted from the containers that the pages of its host agree on."""
+    return host_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def page_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages to WARC files in a new folder and list the records read back from them."""
+    folder = folder or fresh_folder(spark, "archive")
+    manifest = web_archive.write_archive(read_table(spark, data_dir, "pages"), folder)
+    return web_archive.read_archive(manifest, folder).drop("payload")

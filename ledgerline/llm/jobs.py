@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (byte_shards, fingerprints, host_extraction, personal_data, repetition, sentence_pieces,
-                            template_leaks, toxicity, web_archive)
+from ledgerline.llm import (byte_shards, fingerprints, host_extraction, personal_data, repeated_bytes, repetition,
+                            sentence_pieces, template_leaks, toxicity, web_archive)
 from ledgerline.session import fresh_folder
 from ledgerline.sources.tables import read_table
 
@@ -84,3 +84,9 @@ def page_archive(spark: SparkSession, data_dir: str, folder: str | None = None)
     folder = folder or fresh_folder(spark, "archive")
     manifest = web_archive.write_archive(read_table(spark, data_dir, "pages"), folder)
     return web_archive.read_archive(manifest, folder).drop("payload")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document once the 50-byte strings of earlier documents are removed."""
+    kept = repeated_bytes.remove_repeated(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -109,6 +109,28 @@ def _plain_counts(text: str, words: list[bytes]) -> tuple[int, int, int, int]:
             len(lines) - len(set(lines)))
 
 
+def judged(texts: list[str], rules: RepetitionRules) -> Iterator[list]:
+    """The counts and verdicts of each text, in the order of ``SCHEMA``."""
+    words = [text.encode().split() for text in texts]
+    for text, own, (covered, longest) in zip(texts, words, _repeats(words, rules.window)):
+        n = len(own)
+        failed = n < rules.min_words or 100 * covered > rules.max_window_percent * n
+        kept = (not failed and 100 * covered <= rules.max_covered_percent * n
+                and 100 * longest <= rules.max_longest_percent * n)
+        yield [*_plain_counts(text, own), covered, longest, failed, kept]
+
+
+def _judged_column(texts: pa.Array, rules: RepetitionRules) -> list[list]:
+    rows, group, size = [], [], 0
+    for value in texts:
+        group.append(value.as_py() or "")
+        size += len(group[-1]) // 6
+        if size >= BATCH_WORDS:
+            rows.extend(judged(group, rules))
+            group, size = [], 0
+    return rows + list(judged(group, rules))
+
+
 def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
     """One row per row of ``docs`` with its counts and verdict; a null text counts as having no words.
 
@@ -117,27 +139,22 @@ def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules(
     marks texts that are too short or mostly repeated windows; ``kept`` also applies the limits on the covered
     share and on the longest repeat. Repeated rows each get their own row.
     """
-    def judged(texts: list[str]) -> Iterator[list]:
-        words = [text.encode().split() for text in texts]
-        for text, own, (covered, longest) in zip(texts, words, _repeats(words, rules.window)):
-            n = len(own)
-            failed = n < rules.min_words or 100 * covered > rules.max_window_percent * n
-            kept = (not failed and 100 * covered <= rules.max_covered_percent * n
-                    and 100 * longest <= rules.max_longest_percent * n)
-            yield [*_plain_counts(text, own), covered, longest, failed, kept]
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, group, size = [], [], 0
-            for value in batch.column(1):
-                group.append(value.as_py() or "")
-                size += len(group[-1]) // 6
-                if size >= BATCH_WORDS:
-                    rows.extend(judged(group))
-                    group, size = [], 0
-            rows.extend(judged(group))
+            rows = _judged_column(batch.column(1), rules)
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 6 + [pa.bool_()] * 2)]
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *COUNTS, "base_failed", "kept"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
+
+
+def only_kept(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
+    """The rows of ``docs`` whose text the rules keep, with all their columns."""
+    where = docs.columns.index("text")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([row[-1] for row in _judged_column(batch.column(where), rules)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

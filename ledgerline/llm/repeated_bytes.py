@@ -1,10 +1,10 @@
 """Removal of byte strings that an earlier document has, by a depth-limited radix sort of suffixes.
 
 Suffixes are sorted only through the first ``LENGTH`` bytes, most significant digit first, and groups that
-hold one document leave after each pass. The first digit is read at an anchor: the 16-byte string with the
+hold one document leave after each pass. The first digit is read at an anchor: the 24-byte string with the
 smallest hash in the window. Equal windows have equal anchors, so neighbouring windows with one anchor travel
 as one row. The second digit is the whole stretch of such a row, which settles long repeats; only windows of
-the stretches that still differ are sorted one by one. The groups that are equal at full depth are exactly the
+the stretches that still differ are sorted one by one, and travel together under their anchor. The groups that are equal at full depth are exactly the
 repeated windows. Digits are 64-bit hashes of the bytes.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import cut_lineage
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 24
 GRAMS = LENGTH - ANCHOR + 1
 # Bytes sorted at once by one task. Longer texts are taken in overlapping parts, which changes no result.
 BLOCK = 1 << 20
@@ -64,7 +64,7 @@ def _stretches(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
     """``(anchor hash, stretch hash, first window, windows)`` of each run of windows with one anchor."""
     for at, block in _blocks(data):
         hashes = _Hashes(block)
-        grams = _mixed(hashes.words[:-8] + hashes.words[8:] * np.uint64(3))
+        grams = _mixed(hashes.words[:-16] + hashes.words[8:-8] * np.uint64(3) + hashes.words[16:] * np.uint64(5))
         least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
         width = 1
         while 2 * width <= GRAMS:
@@ -102,17 +102,23 @@ def _find_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _find_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = []
-        for doc, key, text, places in zip(*batch.columns):
-            data, places = text.as_py().encode(), np.unique(places.values.to_numpy())
+        parts, hashes, counts = [], [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
+        for doc, text, open_ in zip(*batch.columns):
+            data = text.as_py().encode()
+            places, first = np.unique(open_.values.field("place").to_numpy(), return_index=True)
+            anchors = open_.values.field("anchor").to_numpy()[first]
             starts, sizes = (places >> 6) & 0xFFFFFFFF, (places & 63) + 1
-            windows = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             for at, block in _blocks(data):
-                own = windows[(windows >= at) & (windows < at + BLOCK)]
-                if len(own):
-                    hashes = _Hashes(block).of(own - at, own - at + LENGTH)
-                    parts.append((hashes, np.full(len(own), doc.as_py()), _packed(key.as_py(), own, np.ones_like(own))))
-        yield _rows(["window", "doc", "place"], parts)
+                own = (starts >= at) & (starts < at + BLOCK)
+                if own.any():
+                    count = sizes[own]
+                    windows = np.repeat(starts[own] - at - np.cumsum(count) + count, count) + np.arange(count.sum())
+                    hashes.append(_Hashes(block).of(windows, windows + LENGTH))
+                    counts.append(count)
+                    parts.append((anchors[own], np.full(len(count), doc.as_py()), places[own]))
+        rows = _rows(["anchor", "doc", "place"], parts)
+        ends = np.cumsum(np.concatenate(counts)).astype(np.int32)
+        yield rows.append_column("windows", pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(hashes))))
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
@@ -123,13 +129,16 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     shared = (stretches.withColumn("several", F.min("doc").over(by_anchor) < F.max("doc").over(by_anchor))
               .withColumn("differ", F.min("stretch").over(by_anchor) < F.max("stretch").over(by_anchor)).where("several")
               .withColumn("repeated", F.min("doc").over(by_stretch) < F.col("doc")).where("repeated OR differ"))
-    shared = cut_lineage(shared.select("doc", "place", "repeated"), "stretches")
+    shared = cut_lineage(shared.select("anchor", "doc", "place", "repeated"), "stretches")
     key = F.shiftrightunsigned("place", 38).alias("key")
-    open_ = shared.where("NOT repeated").groupBy("doc", key).agg(F.collect_list("place").alias("places"))
-    windows = (texts.join(open_, ["doc", "key"]).select("doc", "key", "text", "places")
-               .mapInArrow(_find_windows, "window long, doc long, place long"))
-    later = windows.withColumn("first", F.min("doc").over(Window.partitionBy("window"))).where("first < doc")
-    found = shared.where("repeated").select("doc", "place").unionByName(later.select("doc", "place"))
+    open_ = shared.where("NOT repeated").groupBy("doc", key).agg(F.collect_list(F.struct("anchor", "place")).alias("open"))
+    # Equal windows have equal anchors, so they meet before each gets a row of its own.
+    windows = (texts.join(open_, ["doc", "key"]).select("doc", "text", "open")
+               .mapInArrow(_find_windows, "anchor long, doc long, place long, windows array<long>").repartition("anchor")
+               .select("anchor", "doc", "place", F.posexplode("windows").alias("nth", "window")))
+    later = windows.withColumn("first", F.min("doc").over(Window.partitionBy("anchor", "window"))).where("first < doc")
+    one = F.expr("(place & -64L) + shiftleft(cast(nth AS long), 6)").alias("place")
+    found = shared.where("repeated").select("doc", "place").unionByName(later.select("doc", one))
     return found.groupBy("doc", key).agg(F.collect_list("place").alias("places"))
 
 

@@ -11,6 +11,8 @@ NULL_TOKENS = ("NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 # Date formats accepted in extracts, tried in this order.
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd-MM-yyyy")
 
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -43,8 +45,9 @@ def to_integer(col, dtype: str = "bigint") -> Column:
 
 
 def to_double(col) -> Column:
-    """Text to double."""
-    return _c(col).try_cast("double")
+    """Text to double; NULL for anything but a decimal number, such as ``Infinity`` or ``12d``."""
+    c = _c(col)
+    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))
 
 
 def bad_number(col, dtype: str) -> Column:

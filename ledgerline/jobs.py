@@ -14,12 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import as_date
 from ledgerline.operators.asof import latest_before
 from ledgerline.operators.legs import posting_legs
 from ledgerline.plans import balances as B
 from ledgerline.plans import reports as R
 from ledgerline.plans import turnover as T
+from ledgerline.plans.pipeline import backfill_balances, run_pipeline, store_turnover
 from ledgerline.schemas import ACCOUNT_BALANCE_F, ACCOUNT_TURNOVER_F, DETAIL_TABLES, DM
 from ledgerline.session import apply_recommended_conf, cut_lineage
 from ledgerline.sources.tables import LedgerTables, ledger_tables, read_table
@@ -41,13 +41,6 @@ def _tables(spark: SparkSession, data_dir: str) -> LedgerTables:
     return ledger_tables(spark, data_dir)
 
 
-def _days(start, end):
-    d, e = as_date(start), as_date(end)
-    while d <= e:
-        yield d
-        d += dt.timedelta(days=1)
-
-
 def january_turnover(t: LedgerTables, open_ended: bool = False) -> DataFrame:
     return T.turnover_range(t.postings, t.accounts, t.currencies, t.rates, PERIOD_START, PERIOD_END, open_ended)
 
@@ -167,31 +160,18 @@ def check_string_lengths(spark, data_dir):
 
 # ---- turnover mart ------------------------------------------------------------------------
 
-def _write_turnover_days(wh: Warehouse, rows: DataFrame, start, end) -> None:
-    """Upsert a period's turnover into the mart and log one row per day; a failure fails the period."""
-    started = dt.datetime.now()
-    try:
-        wh.upsert_mart(rows, ACCOUNT_TURNOVER_F, ["on_date", "account_rk"])
-    except Exception as exc:
-        wh.log_rows([(started, dt.datetime.now(), ACCOUNT_TURNOVER_F.name, DM, "FAILURE", f"{d} {exc}")
-                     for d in _days(start, end)])
-        raise
-    ended = dt.datetime.now()
-    wh.log_rows([(started, ended, ACCOUNT_TURNOVER_F.name, DM, "SUCCES", d.isoformat()) for d in _days(start, end)])
-
-
 def daily_turnover(spark, data_dir):
     t = _tables(spark, data_dir)
     wh = Warehouse(spark)
     rows = T.daily_turnover(t.postings, t.accounts, t.currencies, t.rates, TURNOVER_DAY)
-    _write_turnover_days(wh, rows, TURNOVER_DAY, TURNOVER_DAY)
+    store_turnover(wh, rows, TURNOVER_DAY, TURNOVER_DAY)
     return wh.read(ACCOUNT_TURNOVER_F).where(F.col("on_date") == F.lit(TURNOVER_DAY)).select(*T.TURNOVER_COLS)
 
 
 def turnover_range(spark, data_dir):
     t = _tables(spark, data_dir)
     wh = Warehouse(spark)
-    _write_turnover_days(wh, january_turnover(t), PERIOD_START, PERIOD_END)
+    store_turnover(wh, january_turnover(t), PERIOD_START, PERIOD_END)
     return R.in_period(wh.read(ACCOUNT_TURNOVER_F), PERIOD_START, PERIOD_END).select(*T.TURNOVER_COLS)
 
 
@@ -288,27 +268,12 @@ def daily_balance(spark, data_dir):
     return rows.select(*B.BALANCE_COLS)
 
 
-def backfill_balances(wh: Warehouse, t: LedgerTables, mart: DataFrame, turnover: DataFrame, start, end,
-                      rate_date: str = "prior") -> DataFrame:
-    """Roll ``[start, end]`` forward from ``mart`` into the warehouse mart, logging one row per day."""
-    started = dt.datetime.now()
-    try:
-        whole = B.balance_range(mart, turnover, t.accounts, t.currencies, t.rates, start, end, rate_date)
-        wh.overwrite_mart(whole, ACCOUNT_BALANCE_F)
-    except Exception as exc:
-        wh.log_rows([(started, dt.datetime.now(), ACCOUNT_BALANCE_F.name, DM, "FAILURE", f"{d} {exc}")
-                     for d in _days(start, end)])
-        raise
-    ended = dt.datetime.now()
-    wh.log_rows([(started, ended, ACCOUNT_BALANCE_F.name, DM, "SUCCES", d.isoformat()) for d in _days(start, end)])
-    return wh.read(ACCOUNT_BALANCE_F).select(*B.BALANCE_COLS)
-
-
 def balance_range(spark, data_dir):
     t = _tables(spark, data_dir)
     wh = Warehouse(spark)
     wh.create_table_as(B.opening_balances(t.balances, t.accounts, t.currencies, t.rates), ACCOUNT_BALANCE_F)
-    return backfill_balances(wh, t, wh.read(ACCOUNT_BALANCE_F), january_turnover(t), PERIOD_START, PERIOD_END)
+    backfill_balances(wh, t, january_turnover(t), PERIOD_START, PERIOD_END)
+    return wh.read(ACCOUNT_BALANCE_F).select(*B.BALANCE_COLS)
 
 
 def balance_range_current_rate(spark, data_dir):
@@ -323,13 +288,13 @@ def resume_balance_range(spark, data_dir):
     """
     t = _tables(spark, data_dir)
     stored = read_table(spark, data_dir, "stored_balance").select(*B.BALANCE_COLS)
-    B.assert_unique_keys(stored, ["on_date", "account_rk"], "account_balance_f")
     last = R.in_period(stored, PERIOD_START, PERIOD_END).agg(F.max("on_date")).first()[0]
     start = last or PERIOD_START
     wh = Warehouse(spark)
     wh.create_table_as(stored, ACCOUNT_BALANCE_F)
     turn = T.turnover_range(t.postings, t.accounts, t.currencies, t.rates, start, PERIOD_END)
-    return backfill_balances(wh, t, wh.read(ACCOUNT_BALANCE_F), turn, start, PERIOD_END)
+    backfill_balances(wh, t, turn, start, PERIOD_END)
+    return wh.read(ACCOUNT_BALANCE_F).select(*B.BALANCE_COLS)
 
 
 def latest_balance_before(spark, data_dir):
@@ -399,6 +364,9 @@ def ingest_extracts(spark, data_dir):
     path = f"{wh.root}/stage/records"
     staged_records(_lines(spark, data_dir)).write.mode("append").partitionBy("table_name").parquet(path)
     staged = spark.read.schema(STAGED_SCHEMA).parquet(path)
+    for spec in DETAIL_TABLES:
+        fields = [F.col("fields")[c].alias(c) for c in spec.loaded_columns]
+        wh.stage_append(staged.where(F.col("table_name") == spec.name).select(*fields), spec.name)
     return staged.select("file_path", "line_no", "drop_date", "table_name", "fields")
 
 
@@ -415,7 +383,7 @@ def extract_columns_report(spark, data_dir):
 def validate_extracts(spark, data_dir):
     from ledgerline.plans.loads import validate
     from ledgerline.sources.extracts import staged_records
-    return validate(staged_records(_lines(spark, data_dir)))
+    return validate(cut_lineage(staged_records(_lines(spark, data_dir)), "records"))
 
 
 def late_extract_postings(spark, data_dir):
@@ -433,7 +401,7 @@ def _load_one(spark, data_dir, table: str):
     from ledgerline.schemas import DETAIL_BY_NAME
     from ledgerline.sources.extracts import staged_records
     spec = DETAIL_BY_NAME[table]
-    recs = staged_records(_lines(spark, data_dir))
+    recs = cut_lineage(staged_records(_lines(spark, data_dir)), "records")
     wh = Warehouse(spark)
     wh.truncate_reload(load_table(recs, validate(recs), spec), spec)
     return wh.read(spec)
@@ -488,24 +456,18 @@ def resume_detail_load(spark, data_dir):
             stops.pop(0)
             raise LoadInterrupted(f"stopped at {point} of {drop}")
 
-    for _ in range(4):
+    loaded = False
+    while not loaded:
         try:
             run_load(wh, lines, stop_at)
-            break
+            loaded = True
         except LoadInterrupted:
             continue
     return status_from_log(wh.audit())
 
 
 def _scheduled_run(spark, data_dir, balances: bool):
-    from ledgerline.plans.pipeline import balance_period, load_detail_layer as run_load, loaded_tables, turnover_period
-    wh = Warehouse(spark)
-    run_load(wh, _lines(spark, data_dir))
-    t = loaded_tables(wh)
-    turnover_period(wh, t, PERIOD_START, PERIOD_END, dedup=False)
-    if balances:
-        balance_period(wh, t, PERIOD_START, PERIOD_END)
-    return wh
+    return run_pipeline(Warehouse(spark), _lines(spark, data_dir), PERIOD_START, PERIOD_END, balances=balances)
 
 
 def scheduled_turnover_run(spark, data_dir):
@@ -526,8 +488,8 @@ def run_audit_log(spark, data_dir):
 
 def run_daily_warehouse(spark, data_dir):
     """The whole daily job in a fresh warehouse; returns its audit log with clock columns."""
-    from ledgerline.plans.pipeline import audit_rows, run_pipeline
-    wh = run_pipeline(Warehouse(spark), _lines(spark, data_dir), PERIOD_START, PERIOD_END, reset=True)
+    from ledgerline.plans.pipeline import audit_rows
+    wh = _scheduled_run(spark, data_dir, balances=True)
     return audit_rows(wh)
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import bounded_broadcast
 
 
 def valid_on(day: Column, start: Column, end: Column, open_ended: bool = False) -> Column:
@@ -58,6 +57,8 @@ def latest_start_segments(versions: DataFrame, key: str, value_cols: list[str],
     Boundaries are every start and every end + 1 day; between two boundaries the set of
     containing versions is fixed, so each segment takes the latest-starting one. Returns
     ``(key, seg_from, seg_to, *value_cols)``; ``seg_to`` is NULL for an open last segment.
+    Boundaries meet versions by key and month, so a long history of short versions is not
+    compared with itself; all months after a key's last start count as one.
     """
     v = versions.select(F.col(key), F.col(start_col).alias("vs"), F.col(end_col).alias("ve"), *value_cols)
     if not open_ended:
@@ -66,8 +67,17 @@ def latest_start_segments(versions: DataFrame, key: str, value_cols: list[str],
         v.where(F.col("ve").isNotNull()).select(key, F.date_add("ve", 1).alias("b"))).distinct()
     w = Window.partitionBy(key).orderBy("b")
     segs = bounds.withColumn("seg_to", F.date_sub(F.lead("b").over(w), 1)).withColumnRenamed("b", "seg_from")
-    cond = (segs[key] == v[key]) & (v["vs"] <= segs["seg_from"]) & (v["ve"].isNull() | (v["ve"] >= segs["seg_from"]))
-    j = segs.join(v, cond, "inner").select(segs[key], "seg_from", "seg_to", "vs", *value_cols)
+
+    def month(day: Column) -> Column:
+        return F.least(12 * F.year(day) + F.month(day), 12 * F.year("last") + F.month("last") + 1)
+
+    last = v.groupBy(key).agg(F.max("vs").alias("last"))
+    segs = segs.join(last, key).withColumn("month", month(F.col("seg_from"))).drop("last")
+    ended = F.coalesce("ve", F.lit("9999-12-31").cast("date"))
+    v = v.join(last, key).where(F.col("vs") <= ended) \
+        .withColumn("month", F.explode(F.sequence(month(F.col("vs")), month(ended)))).drop("last")
+    inside = (F.col("vs") <= F.col("seg_from")) & (F.col("ve").isNull() | (F.col("ve") >= F.col("seg_from")))
+    j = segs.join(v, [key, "month"]).where(inside).select(key, "seg_from", "seg_to", "vs", *value_cols)
     picked = j.groupBy(key, "seg_from", "seg_to").agg(
         F.max_by(F.struct(*value_cols), F.col("vs")).alias("_v"))
     return picked.select(key, "seg_from", "seg_to", *[F.col("_v." + c).alias(c) for c in value_cols])
@@ -78,8 +88,7 @@ def lookup_segment(facts: DataFrame, segments: DataFrame, fact_key: str, seg_key
     """Attach the disjoint segment (from ``latest_start_segments`` / ``merged_coverage``) containing ``day``.
 
     Value columns come back as ``prefix + name``; ``marker`` names an optional boolean
-    column that is true when a segment matched. The segments table is small and is
-    broadcast behind a row-count check; disjointness means no fact row is multiplied.
+    column that is true when a segment matched. Disjointness means no fact row is multiplied.
     """
     lo_name = "seg_from" if "seg_from" in segments.columns else "cover_from"
     hi_name = "seg_to" if "seg_to" in segments.columns else "cover_to"
@@ -88,7 +97,7 @@ def lookup_segment(facts: DataFrame, segments: DataFrame, fact_key: str, seg_key
                         *[F.col(c).alias(prefix + c) for c in values],
                         *([F.lit(True).alias(marker)] if marker else []))
     cond = (facts[fact_key] == s["_sk"]) & (facts[day] >= s["_slo"]) & (s["_shi"].isNull() | (facts[day] <= s["_shi"]))
-    out = facts.join(bounded_broadcast(s), cond, how).drop("_sk", "_slo", "_shi")
+    out = facts.join(s, cond, how).drop("_sk", "_slo", "_shi")
     if marker:
         out = out.withColumn(marker, F.coalesce(F.col(marker), F.lit(False)))
     return out

@@ -100,7 +100,9 @@ def roll_forward(mart: DataFrame, turnover: DataFrame, accounts: DataFrame, curr
     at its own day's rate instead of the prior balance date's.
     """
     start, end = as_date(start), as_date(end)
-    m = mart.where(F.col("on_date") <= F.lit(end))
+    m = mart.select("account_rk", "on_date", "balance_out")
+    m = latest_before(m, "account_rk", "on_date", start).select(*m.columns).unionByName(
+        m.where(F.col("on_date").between(F.lit(start), F.lit(end))))
     null = {
         "has_seed": F.lit(None).cast("boolean"), "seed": F.lit(None).cast(_SEED),
         "is_spine": F.lit(None).cast("boolean"), "debet": F.lit(None).cast(MONEY),

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.parsing import bad_date, bad_number, parse_date, to_double, to_integer, truncate_string
-from ledgerline.schemas import DETAIL_TABLES, DS, FT_POSTING_F, STATUS_FAILURE, STATUS_SUCCESS, TableSpec
-from ledgerline.session import bounded_broadcast
+from ledgerline.schemas import DETAIL_TABLES, DS, FT_POSTING_F, TableSpec
 
 FAULT_COLS = ["drop_date", "file_path", "line_no", "column_name", "rule"]
 
@@ -96,7 +95,7 @@ def validate(records: DataFrame) -> DataFrame:
 
 def loaded_records(records: DataFrame, faults: DataFrame) -> DataFrame:
     """Records of the drops that pass validation."""
-    bad = bounded_broadcast(faults.select("drop_date").distinct())
+    bad = faults.select("drop_date").distinct()
     return records.join(bad, "drop_date", "left_anti")
 
 
@@ -106,7 +105,7 @@ def load_table(records: DataFrame, faults: DataFrame, spec: TableSpec) -> DataFr
     typed = typed_table(ok, spec, keep=("drop_date",))
     if spec.name == FT_POSTING_F.name:
         last = ok.groupBy().agg(F.max("drop_date").alias("drop_date"))
-        return typed.join(bounded_broadcast(last), "drop_date", "left_semi").select(*spec.names)
+        return typed.join(last, "drop_date", "left_semi").select(*spec.names)
     others = [c for c in spec.names if c not in spec.key]
     picked = typed.groupBy(*spec.key).agg(F.max_by(F.struct(*others), F.col("drop_date")).alias("_r"))
     return picked.select(*[F.col(c) if c in spec.key else F.col("_r." + c).alias(c) for c in spec.names])
@@ -130,7 +129,3 @@ def status_from_log(log: DataFrame) -> DataFrame:
         F.to_date(F.regexp_extract("message", r"drop_date=([0-9-]+)", 1)).alias("drop_date"), "table_name", "schema_name",
         "status", F.regexp_extract("message", r"source_rows=([0-9]+)", 1).cast("bigint").alias("source_rows"))
 
-
-STATUSES = (STATUS_SUCCESS, STATUS_FAILURE)
-TABLE_NAMES = [s.name for s in DETAIL_TABLES]
-

@@ -1,40 +1,71 @@
 """The daily warehouse run: ingest and load the drops, then both marts, logging each step.
 
-The load goes drop by drop in date order. Each attempt stages a drop into stage folders
-of its own, validates it, writes new versions of the six detail tables and its audit
-rows, and then publishes the versions with one manifest write. A failure before that
-write leaves no trace in the detail layer, so a stopped load can be restarted: drops the
-manifest lists as done are skipped, and an interrupted drop is redone from scratch.
+All pending drops are decoded, staged and validated in one pass, then applied one by one
+in date order. A drop writes new versions of the detail tables it changes and publishes
+them with one manifest write. A failure before that write leaves no trace in the detail
+layer, so a stopped load can be restarted: drops the manifest lists as done are skipped,
+and an interrupted drop is redone from scratch. Audit rows are derived from the manifest
+after it is published; rows that a stopped run left unwritten are added by the next one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.quality import has_rows
+from ledgerline.functions.dates import as_date
 from ledgerline.plans import balances as B
 from ledgerline.plans import turnover as T
 from ledgerline.plans.loads import status_message, typed_table, upsert_drop, validate
 from ledgerline.schemas import (
-    ACCOUNT_BALANCE_F, ACCOUNT_TURNOVER_F, DETAIL_TABLES, DM, DS, FT_POSTING_F, STAGE, STATUS_FAILURE, STATUS_SUCCESS,
+    ACCOUNT_BALANCE_F, ACCOUNT_TURNOVER_F, DETAIL_TABLES, DM, DS, FT_POSTING_F, LOG_STG, STAGE, STATUS_FAILURE,
+    STATUS_SUCCESS, TableSpec,
 )
 from ledgerline.sources import fs
-from ledgerline.sources.extracts import STAGED_SCHEMA, staged_records
+from ledgerline.sources.extracts import STAGED_SCHEMA, drop_of, staged_records
 from ledgerline.sources.tables import LedgerTables
 from ledgerline.sources.warehouse import Warehouse
 
+MART_KEY = ["on_date", "account_rk"]
+
 
 class LoadInterrupted(RuntimeError):
     """Raised by a ``stop_at`` hook to simulate a stop at a given point of the load."""
 
 
-def _drops(records: DataFrame) -> list[dt.date]:
-    """The distinct drop dates (a handful per delivery), in date order."""
-    return sorted(r[0] for r in records.select("drop_date").distinct().collect() if r[0] is not None)
+def _drops(lines: DataFrame) -> list[dt.date]:
+    """The drop dates (a handful per delivery) in date order; a drop of header-only files counts too."""
+    days = lines.select("file_path").distinct().select(drop_of(F.col("file_path")).alias("day")).distinct().collect()
+    return sorted(r.day for r in days if r.day is not None)
+
+
+def log_published(wh: Warehouse) -> None:
+    """Write the audit rows of every published drop that has none yet."""
+    for d in wh.manifest()["published"]:
+        name = f"load-{d['drop']}"
+        if not fs.exists(wh.spark, f"{wh.path(LOG_STG)}/{name}/_SUCCESS"):
+            start, end = (dt.datetime.fromisoformat(d[k]) for k in ("start", "end"))
+            wh.log_rows_as([(start, end, spec.name, DS, d["status"],
+                             status_message(dt.date.fromisoformat(d["drop"]), d["rows"].get(spec.name, 0)))
+                            for spec in DETAIL_TABLES], name)
+
+
+@contextmanager
+def _logged_failure(wh: Warehouse, drops: list[dt.date]):
+    """Log one failure row per drop and table when the load breaks unexpectedly, and raise the error again."""
+    start = dt.datetime.now()
+    try:
+        yield
+    except LoadInterrupted:
+        raise
+    except Exception as exc:
+        wh.log_rows([(start, dt.datetime.now(), spec.name, DS, STATUS_FAILURE, f"{drop} {exc}")
+                     for drop in drops for spec in DETAIL_TABLES])
+        raise
 
 
 def load_detail_layer(wh: Warehouse, lines: DataFrame, stop_at=None) -> list[dict]:
@@ -44,39 +75,42 @@ def load_detail_layer(wh: Warehouse, lines: DataFrame, stop_at=None) -> list[dic
     raise ``LoadInterrupted`` to stop the run there.
     """
     wh.init()
-    records = staged_records(lines)
+    log_published(wh)
     done = {d["drop"] for d in wh.manifest()["published"]}
-    for drop in _drops(records):
-        if drop.isoformat() in done:
-            continue
-        started = dt.datetime.now()
-        attempt = uuid.uuid4().hex[:8]
-        stage_root = f"{wh.root}/{STAGE}/{drop:%Y%m%d}-{attempt}"
-        recs = records.where(F.col("drop_date") == F.lit(drop))
-        recs.write.mode("errorifexists").partitionBy("table_name").parquet(stage_root)
+    drops = [d for d in _drops(lines) if d.isoformat() not in done]
+    if not drops:
+        return wh.manifest()["published"]
+    stage_root = f"{wh.path('loads', STAGE)}/{uuid.uuid4().hex[:12]}"
+    with _logged_failure(wh, drops):
+        pending = lines.where(drop_of(F.col("file_path")).isin(drops))
+        staged_records(pending).write.mode("errorifexists").partitionBy("drop_date", "table_name").parquet(stage_root)
         staged = wh.spark.read.schema(STAGED_SCHEMA).parquet(stage_root)
-        counts = {r["table_name"]: r["n"] for r in staged.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        counts: dict = {drop: {} for drop in drops}
+        for r in staged.groupBy("drop_date", "table_name").agg(F.count(F.lit(1)).alias("n")).collect():
+            counts[r["drop_date"]][r["table_name"]] = r["n"]
+        rejected = {r[0] for r in validate(staged).select("drop_date").distinct().collect()}
+    for drop in drops:
+        started, versions = dt.datetime.now(), {}
         if stop_at:
             stop_at(drop, "staged")
-        faults = validate(staged)
-        failed = has_rows(faults)
-        versions = {}
-        if not failed:
-            for spec in DETAIL_TABLES:
-                typed = typed_table(staged, spec)
-                new = typed if spec.name == FT_POSTING_F.name else upsert_drop(wh.read(spec), typed, spec)
-                versions[spec.name] = wh.write_detail_version(new, spec)
-        status = STATUS_FAILURE if failed else STATUS_SUCCESS
-        ended = dt.datetime.now()
-        wh.log_rows_as([(started, ended, spec.name, DS, status, status_message(drop, counts.get(spec.name, 0)))
-                        for spec in DETAIL_TABLES], f"load-{drop:%Y%m%d}")
-        if stop_at:
-            stop_at(drop, "written")
-        wh.publish(versions, [{"drop": drop.isoformat(), "status": status}])
+        with _logged_failure(wh, [drop]):
+            records = staged.where(F.col("drop_date") == F.lit(drop))
+            for spec in DETAIL_TABLES if drop not in rejected else ():
+                # Postings are replaced even by an empty delivery; an upsert of nothing changes nothing.
+                if spec.name == FT_POSTING_F.name:
+                    versions[spec.name] = wh.write_detail_version(typed_table(records, spec), spec)
+                elif counts[drop].get(spec.name):
+                    new = upsert_drop(wh.read(spec), typed_table(records, spec), spec)
+                    versions[spec.name] = wh.write_detail_version(new, spec)
+            if stop_at:
+                stop_at(drop, "written")
+            wh.publish(versions, [{
+                "drop": drop.isoformat(), "status": STATUS_FAILURE if drop in rejected else STATUS_SUCCESS,
+                "start": started.isoformat(), "end": dt.datetime.now().isoformat(), "rows": counts[drop]}])
         if stop_at:
             stop_at(drop, "published")
-        if not failed:
-            fs.delete_own(wh.spark, stage_root)
+        log_published(wh)
+    fs.delete_own(wh.spark, stage_root)
     return wh.manifest()["published"]
 
 
@@ -87,52 +121,59 @@ def loaded_tables(wh: Warehouse) -> LedgerTables:
                         r(specs["md_currency_d"]), r(specs["md_exchange_rate_d"]), r(specs["md_ledger_account_s"]))
 
 
-def _days(start, end):
-    d = start
-    while d <= end:
-        yield d
-        d += dt.timedelta(days=1)
-
-
-def turnover_period(wh: Warehouse, t: LedgerTables, start, end, dedup: bool = True) -> None:
-    """Compute and upsert a period's turnover; one audit row per day; a failure fails the period."""
+@contextmanager
+def _logged_days(wh: Warehouse, spec: TableSpec, start, end):
+    """Log one row per day of a mart's period when the step ends; a failure fails the whole period."""
+    first, last = as_date(start), as_date(end)
+    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
     started = dt.datetime.now()
     try:
-        rows = T.turnover(t.postings, t.accounts, t.currencies, t.rates, start, end, dedup=dedup)
-        wh.upsert_mart(rows, ACCOUNT_TURNOVER_F, ["on_date", "account_rk"])
+        yield
     except Exception as exc:
-        wh.log_rows([(started, dt.datetime.now(), "account_turnover_f", DM, STATUS_FAILURE, f"{d} {exc}")
-                     for d in _days(start, end)])
+        wh.log_rows([(started, dt.datetime.now(), spec.name, DM, STATUS_FAILURE, f"{d} {exc}") for d in days])
         raise
-    ended = dt.datetime.now()
-    wh.log_rows([(started, ended, "account_turnover_f", DM, STATUS_SUCCESS, d.isoformat()) for d in _days(start, end)])
+    wh.log_rows([(started, dt.datetime.now(), spec.name, DM, STATUS_SUCCESS, d.isoformat()) for d in days])
 
 
-def balance_period(wh: Warehouse, t: LedgerTables, start, end, rate_date: str = "prior") -> None:
-    """Seed the balance mart from the loaded snapshots and roll the period forward, logging each day."""
-    wh.create_table_as(B.opening_balances(t.balances, t.accounts, t.currencies, t.rates), ACCOUNT_BALANCE_F)
-    started = dt.datetime.now()
-    try:
+def store_turnover(wh: Warehouse, rows: DataFrame, start, end) -> None:
+    """Upsert a period's turnover into the mart."""
+    with _logged_days(wh, ACCOUNT_TURNOVER_F, start, end):
+        wh.upsert_mart(rows, ACCOUNT_TURNOVER_F, MART_KEY)
+
+
+def seed_balances(wh: Warehouse, t: LedgerTables) -> None:
+    """Add the snapshots whose account and day the balance mart does not hold yet."""
+    seed = B.opening_balances(t.balances, t.accounts, t.currencies, t.rates)
+    if wh.holds_data(ACCOUNT_BALANCE_F):
+        seed = seed.join(wh.read(ACCOUNT_BALANCE_F).select(*MART_KEY), MART_KEY, "left_anti")
+        wh.upsert_mart(seed, ACCOUNT_BALANCE_F, MART_KEY)
+    else:
+        wh.create_table_as(seed, ACCOUNT_BALANCE_F)
+
+
+def backfill_balances(wh: Warehouse, t: LedgerTables, turnover: DataFrame, start, end, rate_date: str = "prior") -> None:
+    """Roll the stored balances forward over ``[start, end]``. Only days of the period are written."""
+    with _logged_days(wh, ACCOUNT_BALANCE_F, start, end):
         mart = wh.read(ACCOUNT_BALANCE_F)
-        turn = wh.read(ACCOUNT_TURNOVER_F)
-        whole = B.balance_range(mart, turn, t.accounts, t.currencies, t.rates, start, end, rate_date)
-        wh.overwrite_mart(whole, ACCOUNT_BALANCE_F)
-    except Exception as exc:
-        wh.log_rows([(started, dt.datetime.now(), "account_balance_f", DM, STATUS_FAILURE, f"{d} {exc}")
-                     for d in _days(start, end)])
-        raise
-    ended = dt.datetime.now()
-    wh.log_rows([(started, ended, "account_balance_f", DM, STATUS_SUCCESS, d.isoformat()) for d in _days(start, end)])
+        B.assert_unique_keys(mart, MART_KEY, ACCOUNT_BALANCE_F.name)
+        rows = B.roll_forward(mart, turnover, t.accounts, t.currencies, t.rates, start, end, rate_date)
+        wh.upsert_mart(rows, ACCOUNT_BALANCE_F, MART_KEY)
 
 
-def run_pipeline(wh: Warehouse, lines: DataFrame, start, end, reset: bool = False) -> Warehouse:
-    """Extracts to both marts: load all drops, backfill turnover, seed and roll balances."""
+def run_pipeline(wh: Warehouse, lines: DataFrame, start, end, reset: bool = False, balances: bool = True) -> Warehouse:
+    """Extracts to both marts: load all new drops, backfill turnover, seed and roll balances.
+
+    Running it again on one warehouse loads only new drops and gives the same marts.
+    ``reset`` empties the warehouse first.
+    """
     if reset:
-        wh = Warehouse(wh.spark)
+        wh.reset()
     load_detail_layer(wh, lines)
     t = loaded_tables(wh)
-    turnover_period(wh, t, start, end, dedup=False)
-    balance_period(wh, t, start, end)
+    store_turnover(wh, T.turnover(t.postings, t.accounts, t.currencies, t.rates, start, end, dedup=False), start, end)
+    if balances:
+        seed_balances(wh, t)
+        backfill_balances(wh, t, wh.read(ACCOUNT_TURNOVER_F), start, end)
     return wh
 
 

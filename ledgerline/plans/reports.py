@@ -23,7 +23,6 @@ from ledgerline.operators.quality import duplicate_keys, null_counts, overlong_v
 from ledgerline.operators.versions import overlapping_pairs, valid_on, version_at
 from ledgerline.plans.turnover import POSTING_COLS, counted_legs
 from ledgerline.schemas import ACTIVE_CHAR_TYPE, DETAIL_TABLES, MD_ACCOUNT_D, MONEY
-from ledgerline.session import bounded_broadcast
 
 SUM38 = "decimal(38,8)"
 
@@ -78,10 +77,9 @@ def largest_postings(postings: DataFrame, n: int = 100) -> DataFrame:
 
 def orphan_posting_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     legs = side_legs(postings.select(*POSTING_COLS).dropDuplicates())
-    known = accounts.select("account_rk").distinct()
-    orphans = legs.join(known, "account_rk", "left_anti")
-    return orphans.groupBy("account_rk").agg(
+    spans = legs.groupBy("account_rk").agg(
         F.count(F.lit(1)).alias("legs"), F.min("oper_date").alias("first_date"), F.max("oper_date").alias("last_date"))
+    return spans.join(accounts.select("account_rk").distinct(), "account_rk", "left_anti")
 
 
 def account_activity_span(postings: DataFrame) -> DataFrame:
@@ -193,11 +191,11 @@ def rate_calendar(currencies: DataFrame, rates: DataFrame, start, end) -> DataFr
     cur = currencies.dropDuplicates()
     rat = rates.dropDuplicates()
     cal = cur.select("currency_rk").distinct().select("currency_rk", F.explode(date_spine(start, end)).alias("on_date"))
-    cv = cal.join(bounded_broadcast(cur.select(F.col("currency_rk").alias("c_rk"), "data_actual_date", "data_actual_end_date")),
+    cv = cal.join(cur.select(F.col("currency_rk").alias("c_rk"), "data_actual_date", "data_actual_end_date"),
                   (cal["currency_rk"] == F.col("c_rk")) & valid_on(cal["on_date"], F.col("data_actual_date"), F.col("data_actual_end_date")),
                   "left").groupBy("currency_rk", "on_date").agg(F.count("c_rk").cast("int").alias("currency_versions"))
-    rv = cal.join(bounded_broadcast(rat.select(F.col("currency_rk").alias("r_rk"), F.col("data_actual_date").alias("r_from"),
-                                               F.col("data_actual_end_date").alias("r_to"), "reduced_cource")),
+    rv = cal.join(rat.select(F.col("currency_rk").alias("r_rk"), F.col("data_actual_date").alias("r_from"),
+                                               F.col("data_actual_end_date").alias("r_to"), "reduced_cource"),
                   (cal["currency_rk"] == F.col("r_rk")) & valid_on(cal["on_date"], F.col("r_from"), F.col("r_to")),
                   "left").groupBy("currency_rk", "on_date").agg(
         F.count("r_rk").cast("int").alias("rate_versions"), F.first("reduced_cource", ignorenulls=True).alias("_rate"))
@@ -213,7 +211,7 @@ def rate_moves(rates: DataFrame, start, end) -> DataFrame:
                        F.col("data_actual_end_date").alias("r_to"), "reduced_cource")
     cal = rat.select("currency_rk").distinct().select("currency_rk", F.explode(date_spine(prev_start, end)).alias("on_date"))
     r2 = rat.select(F.col("currency_rk").alias("r_rk"), "r_from", "r_to", "reduced_cource")
-    j = cal.join(bounded_broadcast(r2), (cal["currency_rk"] == F.col("r_rk")) & valid_on(cal["on_date"], F.col("r_from"), F.col("r_to")))
+    j = cal.join(r2, (cal["currency_rk"] == F.col("r_rk")) & valid_on(cal["on_date"], F.col("r_from"), F.col("r_to")))
     per_day = j.groupBy("currency_rk", "on_date").agg(F.count(F.lit(1)).alias("n"), F.first("reduced_cource").alias("rate"))
     defined = per_day.where((F.col("n") == 1) & F.col("rate").isNotNull()).select("currency_rk", "on_date", "rate")
     prev = defined.select("currency_rk", F.date_add("on_date", 1).alias("on_date"), F.col("rate").alias("prev_rate"))
@@ -301,7 +299,7 @@ def ledger_turnover(turn: DataFrame, accounts: DataFrame, ledger_accounts: DataF
         *[_sum38(c) for c in ["credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"]])
     la = ledger_accounts.select(F.col("ledger_account").alias("l_acc"), "start_date", "end_date", "ledger_account_name")
     cond = (g["ledger_account"] == la["l_acc"]) & valid_on(g["on_date"], la["start_date"], la["end_date"], open_ended=True)
-    named = g.join(bounded_broadcast(la), cond, "left").groupBy(*g.columns).agg(
+    named = g.join(la, cond, "left").groupBy(*g.columns).agg(
         F.max_by("ledger_account_name", "start_date").alias("ledger_account_name"))
     return named.select("on_date", "ledger_account", "ledger_account_name", "accounts", "credit_amount",
                         "credit_amount_rub", "debet_amount", "debet_amount_rub")
@@ -345,11 +343,11 @@ def turnover_leg_coverage(postings: DataFrame, accounts: DataFrame, currencies:
                                            F.col("data_actual_end_date").alias("a_to"), F.col("currency_rk").alias("a_cur"))
     d = F.col("oper_date")
     j = legs.join(acc, (legs["account_rk"] == acc["a_rk"]) & valid_on(d, acc["a_from"], acc["a_to"]), "left")
-    cur = bounded_broadcast(currencies.dropDuplicates().select(F.col("currency_rk").alias("c_rk"), F.col("data_actual_date").alias("c_from"),
-                                                              F.col("data_actual_end_date").alias("c_to")))
+    cur = currencies.dropDuplicates().select(F.col("currency_rk").alias("c_rk"), F.col("data_actual_date").alias("c_from"),
+                                                              F.col("data_actual_end_date").alias("c_to"))
     j = j.join(cur, (j["a_cur"] == cur["c_rk"]) & valid_on(d, cur["c_from"], cur["c_to"]), "left")
-    rat = bounded_broadcast(rates.dropDuplicates().select(F.col("currency_rk").alias("r_rk"), F.col("data_actual_date").alias("r_from"),
-                                                         F.col("data_actual_end_date").alias("r_to")))
+    rat = rates.dropDuplicates().select(F.col("currency_rk").alias("r_rk"), F.col("data_actual_date").alias("r_from"),
+                                                         F.col("data_actual_end_date").alias("r_to"))
     j = j.join(rat, (j["c_rk"] == rat["r_rk"]) & valid_on(d, rat["r_from"], rat["r_to"]), "left")
     per_leg = j.groupBy(*POSTING_COLS, "side").agg(
         F.count("a_rk").alias("acc_rows"), F.count("c_rk").alias("combos"))
@@ -450,8 +448,10 @@ def turnover_mart_diff(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     def equal(c: str) -> F.Column:
         a, b = F.col("s_" + c), F.col("f_" + c)
         if c in ("credit_amount", "debet_amount"):
-            tol = F.greatest(F.abs(a), F.abs(b)).cast("double") * F.lit(1e-14)
-            close = F.abs(a - b).cast("double") <= tol
+            exponent = F.floor(F.log10(F.greatest(F.abs(a), F.abs(b)).cast("double")))
+            unit = F.pow(F.lit(10.0), exponent - 14)
+            # Half a unit of slack absorbs the rounding of the power itself.
+            close = (a == b) | (F.abs(a - b).cast("double") < 1.5 * unit)
             return (a.isNull() & b.isNull()) | (a.isNotNull() & b.isNotNull() & close)
         return a.eqNullSafe(b)
 
@@ -497,7 +497,7 @@ def form_101(mart: DataFrame, turn: DataFrame, accounts: DataFrame, ledger_accou
     la = ledger_accounts.select(F.col("ledger_account").cast("string").alias("_la"), "start_date", "end_date",
                                 "chapter", "characteristic")
     cond = (g["ledger_account"] == la["_la"]) & valid_on(F.lit(end), la["start_date"], la["end_date"], open_ended=True)
-    g = g.join(bounded_broadcast(la), cond, "left").groupBy(*g.columns).agg(
+    g = g.join(la, cond, "left").groupBy(*g.columns).agg(
         F.max_by(F.struct("chapter", "characteristic"), "start_date").alias("_l"))
     cols = [F.lit(start).alias("from_date"), F.lit(end).alias("to_date"), F.col("_l.chapter").alias("chapter"),
             "ledger_account", F.col("_l.characteristic").alias("charasteristic")]

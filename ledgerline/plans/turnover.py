@@ -11,10 +11,9 @@ one scan, join the dimensions on each leg's own date and aggregate by (day, acco
 No loop over days.
 
 Plan shape at scale: postings are the only large input. The account dimension grows
-with the data and is joined by a shuffle on ``account_rk`` (AQE splits the hot
-correspondent account's partition and converts to a broadcast when the measured side is
-small); currencies and rates are small and broadcast behind a row-count check. The
-aggregate runs in the join's partitioning, so no further shuffle is needed.
+with the data and is joined by a shuffle on ``account_rk``, unless its measured size allows
+a broadcast. AQE splits the hot correspondent account's partition over several tasks; the
+aggregate then combines each task's legs before one more, small shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from ledgerline.functions.money import to_money
 from ledgerline.operators.legs import posting_legs
 from ledgerline.operators.versions import overlapping, valid_on
 from ledgerline.schemas import MONEY
-from ledgerline.session import bounded_broadcast
 
 POSTING_COLS = ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"]
 TURNOVER_COLS = ["on_date", "account_rk", "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"]
@@ -64,9 +62,7 @@ def counted_legs(legs: DataFrame, accounts: DataFrame, currencies: DataFrame, ra
         rat = overlapping(rat, "rate_from", "rate_to", as_date(start), as_date(end), open_ended)
     d = F.col(day)
     j = legs.join(acc, (legs["account_rk"] == acc["acc_rk"]) & valid_on(d, acc["acc_from"], acc["acc_to"]))
-    cur = bounded_broadcast(cur)
     j = j.join(cur, (j["acc_currency_rk"] == cur["cur_rk"]) & valid_on(d, cur["cur_from"], cur["cur_to"], open_ended))
-    rat = bounded_broadcast(rat)
     j = j.join(rat, (j["acc_currency_rk"] == rat["rate_rk"]) & valid_on(d, rat["rate_from"], rat["rate_to"], open_ended),
                "left")
     return j.withColumn("rate", F.coalesce(F.col("rate_value"), F.lit(1.0)))

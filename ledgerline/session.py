@@ -1,4 +1,4 @@
-"""Session helpers: recommended settings, the shared checkpoint folder and size-checked broadcasts."""
+"""Session helpers: recommended settings, the shared checkpoint folder and lineage cuts."""
 
 from __future__ import annotations
 
@@ -6,23 +6,20 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are tuned for. AQE re-plans joins from real shuffle sizes (runtime
 # broadcast conversion, partition coalescing) and splits skewed join partitions, which
-# matters because one correspondent account sits on a large share of all postings.
+# matters because one correspondent account sits on a large share of all postings. The split
+# is forced: without that, Spark gives it up wherever a later aggregate then needs a shuffle.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
 }
 
-# Row bound under which a dimension is broadcast explicitly. Above it the planner and
-# AQE decide from measured sizes.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def build_session(master: str = "local[*]", app: str = "ledgerline", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
@@ -68,24 +65,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-_SMALL: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check is one cheap bounded action (``limit(max_rows + 1).count()``), done once per
-    distinct plan and session. A larger side is returned unchanged, so the planner falls
-    back to a shuffle join (and AQE may still broadcast it from measured sizes).
-    """
-    key = (id(df.sparkSession), df.semanticHash())
-    small = _SMALL.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SMALL[key] = small
-    return F.broadcast(df) if small else df
-
-
 def cut_lineage(df: DataFrame, label: str = "materialized") -> DataFrame:
     """Materialize ``df`` as a Parquet table in a fresh folder under the shared checkpoint root.
 

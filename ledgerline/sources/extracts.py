@@ -7,25 +7,27 @@ Input: one row per line of a delivered file, ``(file_path, line_no, raw)``, with
   line of it is decoded as cp1252 (the whole file falls back, never single lines). A
   final carriage return is dropped.
 * Fields split on ';' outside double quotes; enclosing quotes are removed and a doubled
-  quote inside is one quote. Line 1 is the header, its names lower-cased. An empty field
+  quote inside is one quote. A quote opens only at the start of a field, so a stray one
+  is plain text. Line 1 is the header, its names lower-cased; an empty name becomes
+  ``unnamed: N`` and a repeated one ``name.N``, N being its place from 0. An empty field
   or an NA-like token is NULL; missing trailing fields are NULL. Blank lines are skipped.
 * Within one file, records equal in every field are repeats; fields of numeric target
   columns compare as numbers (1.5 equals 1.50), all others as exact text. The lowest
   line number of each group stays.
 
-Per-file facts (encoding, header) are aggregated per file and broadcast back behind a
-size check, so a very large file never has to sit in one task.
+Per-file facts (encoding, header) are aggregated per file and joined back, so a very
+large file never has to sit in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.parsing import NULL_TOKENS
+from ledgerline.functions.parsing import NULL_TOKENS, to_double
 from ledgerline.schemas import DETAIL_BY_NAME
-from ledgerline.session import bounded_broadcast
+from ledgerline.session import cut_lineage
 
 # Bytes 0x80-0x9F are where cp1252 differs from ISO-8859-1. Both strings below are
 # derived from Python's codec: the ISO-8859-1 character of each such byte, and its
@@ -34,7 +36,26 @@ _HIGH = bytes(range(0x80, 0xA0))
 LATIN1_CHARS = _HIGH.decode("latin-1")
 CP1252_CHARS = "".join(bytes([b]).decode("cp1252", errors="ignore") or chr(b) for b in _HIGH)
 
-SPLIT_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its separator: quoted text with whatever follows it, or plain text.
+FIELD = ';("(?:[^"]++|"")*+"[^;]*|[^;]*)'
+
+
+def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every ``YYYYMMDD/BRANCH/<table>.csv`` under ``folder``: ``(file_path, line_no, raw)``.
+
+    Large files are read in blocks by several tasks. A line's number is the count of lines in
+    the file's earlier blocks plus its place in its own, so no task has to hold a whole file.
+    """
+    text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(folder)
+            .select(F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)$", 1).alias("file_path"),
+                    F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"),
+                    F.col("value").cast("binary").alias("raw")))
+    text = cut_lineage(text, "extract-lines")
+    blocks = text.groupBy("file_path", "block").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    return text.join(blocks, ["file_path", "block"]).select(
+        "file_path", (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"), "raw")
 
 
 def table_of(path: Column) -> Column:
@@ -66,7 +87,7 @@ def file_report(lines: DataFrame) -> DataFrame:
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, text)`` decoded per file, final carriage return dropped."""
-    enc = bounded_broadcast(file_report(lines).select(F.col("file_path").alias("_fp"), "encoding"))
+    enc = file_report(lines).select(F.col("file_path").alias("_fp"), "encoding")
     j = lines.join(enc, lines["file_path"] == enc["_fp"])
     text = F.when(F.col("encoding") == "utf-8", F.col("raw").cast("string")).otherwise(decode_cp1252(F.col("raw")))
     return j.select("file_path", "line_no", F.regexp_replace(text, "\r$", "").alias("text"))
@@ -74,7 +95,7 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
 
 def split_fields(text: Column) -> Column:
     """Array of field texts: split outside quotes, unquote, NA-like tokens to NULL."""
-    parts = F.split(text, SPLIT_OUTSIDE_QUOTES, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(";"), text), F.lit(FIELD), F.lit(1))
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
 
     def clean(f: Column) -> Column:
@@ -93,6 +114,23 @@ def _numeric_columns() -> Column:
     return F.create_map(*pairs)
 
 
+def header_names(values: Column) -> Column:
+    """Lower-cased header cells, made unique and never NULL."""
+    lowered = F.transform(values, lambda v: F.lower(v))
+
+    def name(v: Column, i: Column) -> Column:
+        return (F.when(v.isNull(), F.concat(F.lit("unnamed: "), i.cast("string")))
+                .when(F.array_position(lowered, v) <= i, F.concat(v, F.lit("."), i.cast("string"))).otherwise(v))
+
+    return F.transform(lowered, name)
+
+
+def number_text(field: Column) -> Column:
+    """One text for every spelling of a number, NULL for other text. Whole numbers keep all their digits."""
+    exact, rounded = field.try_cast("decimal(38,15)"), to_double(field)
+    return F.when(exact.cast("double") == rounded, exact.cast("string")).otherwise(rounded.cast("string"))
+
+
 def staged_records(lines: DataFrame) -> DataFrame:
     """Every kept record of every file: ``(file_path, line_no, drop_date, table_name, fields)``.
 
@@ -101,9 +139,9 @@ def staged_records(lines: DataFrame) -> DataFrame:
     """
     dec = decoded_lines(lines).withColumn("values", split_fields(F.col("text")))
     header = dec.where(F.col("line_no") == 1).select(
-        F.col("file_path").alias("_hp"), F.transform(F.col("values"), lambda v: F.lower(v)).alias("header"))
+        F.col("file_path").alias("_hp"), header_names(F.col("values")).alias("header"))
     body = dec.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    j = body.join(bounded_broadcast(header), body["file_path"] == F.col("_hp"))
+    j = body.join(header, body["file_path"] == F.col("_hp"))
     j = j.withColumn("table_name", table_of(F.col("file_path")))
     idx = F.sequence(F.lit(1), F.size("header"))
     j = j.withColumn("row", F.transform(idx, lambda i: F.try_element_at(F.col("values"), i)))
@@ -111,7 +149,7 @@ def staged_records(lines: DataFrame) -> DataFrame:
 
     def norm(v: Column, i: Column) -> Column:
         name = F.element_at(F.col("header"), i + 1)
-        as_number = v.try_cast("double").cast("string")
+        as_number = number_text(v)
         return F.when(F.array_contains(numeric, name) & as_number.isNotNull(), F.concat(F.lit("n:"), as_number)) \
             .otherwise(F.concat(F.lit("s:"), v))
 
@@ -126,7 +164,7 @@ def staged_records(lines: DataFrame) -> DataFrame:
 
 def header_columns(lines: DataFrame) -> DataFrame:
     """Every header column of every file: ``(file_path, position, column_name, table_name, loaded)``."""
-    dec = decoded_lines(lines.where(F.col("line_no") == 1))
+    dec = decoded_lines(lines).where(F.col("line_no") == 1)
     h = dec.select("file_path", F.posexplode(split_fields(F.col("text"))).alias("pos", "name"))
     loaded_pairs = []
     for name, spec in DETAIL_BY_NAME.items():

@@ -7,6 +7,7 @@ Storage rules:
   so a load changes all its tables or none (readers only ever follow a complete manifest).
 * ``dm`` marts are partitioned by ``on_date``; an upsert rewrites only the touched date
   partitions (dynamic partition overwrite) from a checkpointed merge.
+* ``reset`` starts a new generation of empty tables under the same root and deletes nothing.
 * ``logs.log_stg`` is append-only; each step appends its row when it ends, with the
   driver clock read before and after the step's action.
 """
@@ -22,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import (
-    ACCOUNT_BALANCE_F, ACCOUNT_TURNOVER_F, ALL_TABLES, DETAIL_TABLES, DM_F101_ROUND_F, DS, LOG_STG, STAGE,
-    STATUS_FAILURE, STATUS_SUCCESS, TableSpec,
+    ALL_TABLES, DETAIL_TABLES, DS, LOG_STG, STAGE, STATUS_FAILURE, STATUS_SUCCESS, TableSpec,
 )
 from ledgerline.session import cut_lineage, fresh_folder
 from ledgerline.sources import fs
@@ -63,12 +63,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or fresh_folder(spark, "warehouse")).rstrip("/")
+        self.generation = self.manifest()["generation"]
 
     # ---- paths and the detail-layer manifest ----
     def path(self, spec: TableSpec | str, schema_name: str | None = None) -> str:
+        base = f"{self.root}/generation-{self.generation}" if self.generation else self.root
         if isinstance(spec, TableSpec):
-            return f"{self.root}/{spec.schema_name}/{spec.name}"
-        return f"{self.root}/{schema_name}/{spec}"
+            return f"{base}/{spec.schema_name}/{spec.name}"
+        return f"{base}/{schema_name}/{spec}"
 
     def _manifest_dir(self) -> str:
         return f"{self.root}/{DS}/_manifest"
@@ -76,17 +78,27 @@ class Warehouse:
     def manifest(self) -> dict:
         names = [n for n in fs.list_names(self.spark, self._manifest_dir()) if n.endswith(".json")]
         if not names:
-            return {"seq": 0, "tables": {}, "published": []}
+            return {"seq": 0, "generation": 0, "tables": {}, "published": []}
         return json.loads(fs.read_text(self.spark, f"{self._manifest_dir()}/{names[-1]}"))
 
     def publish(self, versions: dict[str, str], published: list | None = None) -> dict:
         """Atomically switch the named detail tables to new versions (one manifest file)."""
         m = self.manifest()
-        m = {"seq": m["seq"] + 1, "tables": {**m["tables"], **versions},
-             "published": m["published"] + list(published or [])}
+        return self._write_manifest({**m, "tables": {**m["tables"], **versions},
+                                     "published": m["published"] + list(published or [])})
+
+    def _write_manifest(self, m: dict) -> dict:
+        m = {**m, "seq": m["seq"] + 1}
         fs.write_text_atomic(self.spark, f"{self._manifest_dir()}/{m['seq']:08d}.json", json.dumps(m))
         return m
 
+    def reset(self) -> None:
+        """Empty every table, the audit log and the list of loaded drops."""
+        m = self.manifest()
+        self.generation = m["generation"] + 1
+        self._write_manifest({**m, "generation": self.generation, "tables": {}, "published": []})
+        self.init()
+
     # ---- create / read ----
     def init(self) -> None:
         """Create every declared table empty (the form-101 table included) if not present."""
@@ -128,13 +140,6 @@ class Warehouse:
     def stage_append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").parquet(self.path(table, STAGE))
 
-    def stage_read(self, table: str) -> DataFrame | None:
-        p = self.path(table, STAGE)
-        return self.spark.read.parquet(p) if fs.exists(self.spark, p) else None
-
-    def stage_drop(self, table: str) -> None:
-        fs.delete_own(self.spark, self.path(table, STAGE))
-
     def write_detail_version(self, df: DataFrame, spec: TableSpec) -> str:
         """Write a full new version of a detail table; it is invisible until published."""
         v = self._new_version(spec)
@@ -144,16 +149,19 @@ class Warehouse:
     def truncate_reload(self, df: DataFrame, spec: TableSpec) -> None:
         self.publish({spec.name: self.write_detail_version(df, spec)})
 
+    def holds_data(self, spec: TableSpec) -> bool:
+        return any(not name.startswith(("_", ".")) for name in fs.list_names(self.spark, self.path(spec)))
+
     def create_table_as(self, df: DataFrame, spec: TableSpec) -> None:
         """Store a query result as a new table; fails if the table already holds data."""
         p = self.path(spec)
-        if fs.exists(self.spark, p) and [n for n in fs.list_names(self.spark, p) if not n.startswith(("_", "."))]:
+        if self.holds_data(spec):
             raise TableExistsError(f"{spec.schema_name}.{spec.name} already exists")
         df.select(*spec.names).write.mode("overwrite").partitionBy(*spec.partition_by).parquet(p)
 
     def upsert_mart(self, source: DataFrame, spec: TableSpec, keys: list[str]) -> None:
         """Merge ``source`` into a date-partitioned mart, rewriting only the touched dates."""
-        if not fs.exists(self.spark, self.path(spec)):
+        if not self.holds_data(spec):
             source.select(*spec.names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy(*spec.partition_by).parquet(self.path(spec))
             return
@@ -204,6 +212,3 @@ class Warehouse:
             self.log(start, dt.datetime.now(), table_name, schema_name, STATUS_FAILURE, f"{message or ''} {exc}".strip())
             raise
         self.log(start, dt.datetime.now(), table_name, schema_name, STATUS_SUCCESS, message)
-
-
-MARTS = {"turnover": ACCOUNT_TURNOVER_F, "balance": ACCOUNT_BALANCE_F, "form101": DM_F101_ROUND_F}

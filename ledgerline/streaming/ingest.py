@@ -4,9 +4,9 @@ Lines arrive in any order and batches. A file can only be decoded once all its l
 are known (one invalid line turns the whole file to cp1252), so each micro-batch is
 first stored under its batch id (a replay overwrites the same folder). When the stream
 is drained, every stored file not yet staged is decoded, split and deduplicated by the
-batch rules and appended to the stage table in one committed write; files already
-staged are skipped, so an emitted record is never changed or repeated across restarts.
-Delivered files are immutable: a path is delivered once.
+batch rules and appended to the stage table in one committed write. Each staged record
+carries the number of lines its file had by then. A file whose further lines arrive later
+is staged anew with all its lines, and readers see only its most complete staging.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import cut_lineage
 from ledgerline.sources import fs
 from ledgerline.sources.extracts import STAGED_SCHEMA, staged_records
 
 LINES_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType()),
                              T.StructField("raw", T.BinaryType())])
+FILE_LINES = T.StructField("file_lines", T.LongType())
 
 
 class ExtractStream:
@@ -33,17 +35,21 @@ class ExtractStream:
 
     def staged_records(self) -> DataFrame:
         if not fs.exists(self.spark, self.staged):
-            return self.spark.createDataFrame([], STAGED_SCHEMA)
-        return self.spark.read.schema(STAGED_SCHEMA).parquet(self.staged)
+            return self.spark.createDataFrame([], T.StructType([*STAGED_SCHEMA, FILE_LINES]))
+        staged = self.spark.read.schema(T.StructType([*STAGED_SCHEMA, FILE_LINES])).parquet(self.staged)
+        newest = staged.groupBy("file_path").agg(F.max("file_lines").alias("file_lines"))
+        return staged.join(newest, ["file_path", "file_lines"], "left_semi")
 
     def finalize(self) -> DataFrame:
-        """Stage every stored file not staged yet; returns all staged records."""
+        """Stage every stored file that is new or has grown; returns all staged records."""
         if fs.exists(self.spark, self.lines):
             lines = self.spark.read.parquet(self.lines).select("file_path", "line_no", "raw") \
                 .dropDuplicates(["file_path", "line_no"])
-            done = self.staged_records().select("file_path").distinct()
-            fresh = lines.join(done, "file_path", "left_anti")
-            staged_records(fresh).write.mode("append").partitionBy("table_name").parquet(self.staged)
+            done = self.staged_records().select("file_path", "file_lines").distinct()
+            sizes = lines.groupBy("file_path").agg(F.count("*").alias("file_lines"))
+            grown = cut_lineage(sizes.join(done, ["file_path", "file_lines"], "left_anti"), "grown-files")
+            fresh = lines.join(grown, "file_path", "left_semi")
+            staged_records(fresh).join(grown, "file_path").write.mode("append").partitionBy("table_name").parquet(self.staged)
         return self.staged_records().select("file_path", "line_no", "drop_date", "table_name", "fields")
 
 

@@ -11,6 +11,7 @@ from ledgerline.plans import pipeline
 from ledgerline.plans.loads import status_from_log, validate
 from ledgerline.plans.turnover import turnover
 from ledgerline.schemas import ACCOUNT_BALANCE_F, ACCOUNT_TURNOVER_F
+from ledgerline.session import cut_lineage
 from ledgerline.sources.extracts import read_extract_files, staged_records
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming.ingest import ExtractStream
@@ -133,7 +134,8 @@ def test_a_file_that_arrives_in_two_parts_ends_up_complete(spark, tmp_path):
 
 
 def test_the_hot_account_is_split_over_tasks(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
     day = F.lit("2018-01-02").cast("date").alias("oper_date")
@@ -148,7 +150,8 @@ def test_the_hot_account_is_split_over_tasks(spark):
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
-        rows = turnover(postings, accounts, currencies, rates)
+        # Stored tables: the optimizer would fold the constants of generated ones into the joins.
+        rows = turnover(*(cut_lineage(frame) for frame in (postings, accounts, currencies, rates)))
         result = {r.account_rk: (r.credit_amount, r.debet_amount) for r in rows.collect()}
         plan = rows._jdf.queryExecution().executedPlan().toString()
     finally:

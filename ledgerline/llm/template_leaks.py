@@ -3,6 +3,9 @@
 Numbers, names and units become typed placeholders; what is left of a text is its template. Windows of five
 template words are joined by hash with those of the benchmark. Where a document follows an item, each value
 of the item must always stand for the same value of the document, or the likeness is chance.
+
+Short items and items made of names and numbers have few windows or none. Every item is therefore also looked
+for as it stands, by the hash of all its words.
 """
 
 from __future__ import annotations
@@ -28,7 +31,16 @@ kilometers kilometre kilometres mg g kg lb lbs oz gram grams kilogram kilograms
 liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years
 percent dollar dollars euro euros cent cents usd eur gbp mph kmh degree degrees watt watts volt volts""".split())
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?P<unit>[^\W\d_]{0,6}|%)")
-EDGES = "\"'`.,;:!?()[]{}<>«»“”‘’…*_-"
+EDGES = "\"'`.,;:!?()[]{}<>«»“”‘’…*_-。，、；：？！（）「」『』【】《》〈〉・"
+ENDINGS = (".", "!", "?", ":", "。", "！", "？", "：")
+# Thai to Lao, Burmese, Khmer, kana and Han are written without spaces: each character counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                      "\U00020000-\U0003ffff]")
+# A whole item is looked for where its first words, this many at most, are met.
+ANCHOR = 8
+# Places of the rows that stand for a whole item and for its first words.
+WHOLE, OPENING = -1, -2
+BASE = 0x9E3779B97F4A7C15
 # Bits of the sieve that spares the join windows the benchmark cannot have: 2 MB, whatever the benchmark's size.
 SIEVE_BITS = 24
 # Words taken at once, and words remembered, by one Python worker.
@@ -42,7 +54,7 @@ class _Words:
 
     def __init__(self) -> None:
         self.number: dict[str, int] = {}
-        self.table = np.empty((1 << 12, 5), np.int64)
+        self.table = np.empty((1 << 12, 6), np.int64)
 
     def look_up(self, words: list[str]) -> np.ndarray:
         if len(self.number) > KNOWN_WORDS:
@@ -60,50 +72,116 @@ def _code(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode()) >> 1
 
 
-def _typed(word: str) -> tuple[int, int, bool, bool, bool]:
-    """Hashes of the word first in a sentence and inside one, whether each is a slot, and if it ends a sentence."""
-    bare, ends = word.strip(EDGES), word.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":")
-    plain = _code(bare.lower())
+def _typed(word: str) -> tuple[int, int, bool, bool, bool, int]:
+    """Hashes of the word first in a sentence and inside one, whether each is a slot, and if it ends a sentence.
+
+    The last number is the hash of the word as it stands, 0 for mere punctuation.
+    """
+    bare, ends = word.strip(EDGES), word.rstrip("\"')]»”’」』）")[-1:] in ENDINGS
+    plain = _code(bare.lower().replace("’", "'"))
+    own = plain if bare else 0
     number = NUMBER.fullmatch(bare)
     if number:
-        return (slot := _code(f"<number {'unit' if number['unit'] else ''}>")), slot, True, True, ends
+        return (slot := _code(f"<number {'unit' if number['unit'] else ''}>")), slot, True, True, ends, own
     if bare.lower() in UNITS:
-        return (slot := _code("<unit>")), slot, True, True, ends
+        return (slot := _code("<unit>")), slot, True, True, ends, own
     if bare[:1].isupper():
-        return plain, _code("<name>"), False, True, ends
-    return plain, plain, False, False, ends
+        return plain, _code("<name>"), False, True, ends, own
+    return plain, plain, False, False, ends, own
+
+
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    """The hash of each row of word hashes, given as one array for each place in the window."""
+    hashes = np.zeros(len(codes[0]), np.uint64)
+    for code in codes:
+        hashes = (hashes ^ code) * np.uint64(BASE)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def _passes(hashes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    return sieve[(hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)]
+
 
+class _Runs:
+    """Hashes of runs of words of any length, each from two sums over the text."""
 
-def _windows(text: str, words: _Words, sieve: np.ndarray | None) -> Iterator[tuple[int, int, int, list[str]]]:
-    """``(at, total, window hash, slot values)`` of the windows that pass the sieve; ``total`` counts all usable ones."""
-    raw = text.split()
+    def __init__(self, codes: np.ndarray) -> None:
+        self.size = len(codes)
+        powers = np.full((2, self.size), [[BASE], [pow(BASE, -1, 1 << 64)]], np.uint64)
+        powers[:, :1] = 1
+        up, self.down = np.multiply.accumulate(powers, axis=1)
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes.astype(np.uint64) * up)))
+
+    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        return _mixed([(self.sums[starts + length] - self.sums[starts]) * self.down[starts], np.uint64(length)])
+
+    def met(self, lengths: list[int], sieve: np.ndarray) -> set[int]:
+        """Hashes of the runs of the given lengths that pass the sieve."""
+        found: set[int] = set()
+        for size in sorted({min(length, ANCHOR) for length in lengths}):
+            # One word says nothing about where it comes from, unless it is the whole text.
+            if size > self.size or (size == 1 and self.size > 1):
+                continue
+            starts = np.arange(self.size - size + 1)
+            starts = starts[_passes(self.hashes(starts, size), sieve)]
+            for length in lengths if len(starts) else ():
+                if min(length, ANCHOR) == size:
+                    whole = self.hashes(starts[starts + length <= self.size], length)
+                    found.update(whole[_passes(whole, sieve)].view(np.int64).tolist())
+        return found
+
+
+def _windows(text: str, words: _Words, sieve: np.ndarray | None, lengths: list[int]) -> Iterator[tuple[int, int, int, list[str]]]:
+    """``(at, total, window hash, slot values)`` of the windows that pass the sieve; ``total`` counts all usable ones.
+
+    Without a sieve the text is an item: it also gets a row for all its words, with their number as ``total``, and
+    one for its first words. With a sieve it gets a row for each run of words of one of the ``lengths``.
+    """
+    raw = (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
     size = min(WINDOW, len(raw))
-    after, total, found = True, 0, []
+    after, total, found, own = True, 0, [], []
     for start in range(0, len(raw) - size + 1 if size else 0, BLOCK):
         part = raw[start:start + BLOCK + size - 1]
-        first, inside, first_slot, inside_slot, ends = words.look_up(part).T
+        first, inside, first_slot, inside_slot, ends, as_is = words.look_up(part).T
+        own.append(as_is[:BLOCK] if start + BLOCK < len(raw) - size + 1 else as_is)
         opening = np.concatenate(([after], ends[:-1] == 1))
         codes = np.where(opening, first, inside).astype(np.uint64)
         slots = np.where(opening, first_slot, inside_slot)
         count = len(part) - size + 1
-        hashes = np.zeros(count, np.uint64)
-        for step in range(size):
-            hashes = (hashes ^ codes[step:step + count]) * np.uint64(0x9E3779B97F4A7C15)
-            hashes ^= hashes >> np.uint64(29)
+        hashes = _mixed([codes[step:step + count] for step in range(size)])
         sums = np.concatenate(([0], np.cumsum(slots)))
-        usable = size - (sums[size:] - sums[:count]) >= min(LEAST_PLAIN, size)
+        plain = size - (sums[size:] - sums[:count])
+        usable = plain >= min(LEAST_PLAIN, size)
         total += int(usable.sum())
         if sieve is not None:
-            usable &= sieve[(hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)]
+            usable &= _passes(hashes, sieve)
+            # An item may begin at any capital, after a list mark or a heading too: there the word is no name.
+            starts = np.flatnonzero(~opening[:count] & (first != inside)[:count] & (plain + 1 >= min(LEAST_PLAIN, size)))
+            begun = _mixed([first[starts].astype(np.uint64), *(codes[starts + step] for step in range(1, size))])
+            passed = _passes(begun, sieve)
+            for at, window in zip(starts[passed].tolist(), begun[passed].view(np.int64).tolist()):
+                found.append((start + at, window, [part[k].strip(EDGES).lower() for k in range(at + 1, at + size) if slots[k]]))
         for at in np.flatnonzero(usable).tolist():
             values = [part[k].strip(EDGES).lower() for k in range(at, at + size) if slots[k]]
             found.append((start + at, int(hashes[at:at + 1].view(np.int64)[0]), values))
         after = bool(ends[BLOCK - 1]) if len(part) > BLOCK else True
-    return ((at, total, window, values) for at, window, values in found)
+    yield from ((at, total, window, values) for at, window, values in found)
+    codes = np.concatenate(own or [np.zeros(0, np.int64)])
+    runs = _Runs(codes[codes != 0])
+    if sieve is not None:
+        yield from ((WHOLE, 0, window, []) for window in runs.met(lengths, sieve))
+    elif runs.size:
+        for at, length in ((WHOLE, runs.size), (OPENING, min(runs.size, ANCHOR))):
+            yield at, length, int(runs.hashes(np.zeros(1, np.int64), length).view(np.int64)[0]), []
 
 
-def template_windows(texts: DataFrame, key: str, sieve: np.ndarray | None = None) -> DataFrame:
-    """The template windows of column ``text`` as rows of ``SCHEMA``; a text of fewer than five words is one window."""
+def template_windows(texts: DataFrame, key: str, sieve: np.ndarray | None = None, lengths: Iterable[int] = ()) -> DataFrame:
+    """The template windows of column ``text`` as rows of ``SCHEMA``; a text of fewer than five words is one window.
+
+    Rows at ``WHOLE`` stand for all words of an item, or for a run of words in a document that may be an item.
+    """
+    lengths = sorted(lengths)
     shared = texts.sparkSession.sparkContext.broadcast(None if sieve is None else np.packbits(sieve))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +189,7 @@ def template_windows(texts: DataFrame, key: str, sieve: np.ndarray | None = None
         bits = None if shared.value is None else np.unpackbits(shared.value).astype(bool)
         for batch in batches:
             rows = [(key.as_py(), *window) for key, text in zip(batch.column(0), batch.column(1))
-                    for window in _windows(text.as_py() or "", words, bits)]
+                    for window in _windows(text.as_py() or "", words, bits, lengths)]
             columns = list(zip(*rows)) or [[]] * 5
             kinds = [pa.int64()] * 4 + [pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -134,26 +212,30 @@ def _sieve(windows: DataFrame) -> np.ndarray:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Pairs ``(doc_id, item_id, share, changed)`` of documents that contain a benchmark item.
 
-    ``share`` is the part of the item's template windows found in the document, at least ``least_share``;
-    ``changed`` says that some number, name or unit differs, so the item was re-parameterised. Null texts and
-    items without words match nothing, rows with equal ids count as one text, and a benchmark of any size is
+    ``share`` is the part of the item's template windows found in the document, at least ``least_share``, and 1
+    where all words of the item stand in the document as they are; ``changed`` says that some number, name or unit
+    differs, so the item was re-parameterised. An item of one word is met only by a text of that word. Null texts
+    and items without words match nothing, rows with equal ids count as one text, and a benchmark of any size is
     joined by hash: the planner broadcasts it only if its stored size is under the session's threshold.
     """
     items = cut_lineage(template_windows(benchmark.where(F.col("item_id").isNotNull()), "item_id").distinct(), "templates")
-    found = template_windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", _sieve(items)).alias("doc")
-    met = (found.join(items.alias("item"), F.col("doc.window") == F.col("item.window"))
+    lengths = [row["total"] for row in items.where(F.col("at") == WHOLE).select("total").distinct().collect()]
+    found = template_windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", _sieve(items), lengths).alias("doc")
+    same = (F.col("doc.window") == F.col("item.window")) & ((F.col("doc.at") == WHOLE) == (F.col("item.at") == WHOLE))
+    met = (found.join(items.where(F.col("at") != OPENING).alias("item"), same)
            .select(F.col("doc.id").alias("doc_id"), F.col("item.id").alias("item_id"), F.col("item.at").alias("at"),
-                   F.col("item.total").alias("total"), (F.col("doc.at") - F.col("item.at")).alias("shift"),
+                   F.col("item.total").alias("total"), F.when(F.col("item.at") != WHOLE, F.col("doc.at") - F.col("item.at")).alias("shift"),
                    F.arrays_zip(F.col("item.slots").alias("theirs"), F.col("doc.slots").alias("ours")).alias("slots")))
-    # Windows met at one distance between document and item belong to one reading of the item.
+    # Windows met at one distance between document and item belong to one reading of the item; whole copies have none.
     readings = met.groupBy("doc_id", "item_id", "shift").agg(
         F.collect_set("at").alias("places"), F.max("total").alias("total"),
         F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
     pairs, theirs, ours = (F.size(F.array_distinct(c)) for c in ("slots", "slots.theirs", "slots.ours"))
     consistent = readings.where((pairs == theirs) & (pairs == ours))
+    copied = F.bool_or(F.col("shift").isNull())
     leaks = consistent.groupBy("doc_id", "item_id").agg(
-        (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("total")).alias("share"),
-        F.bool_or(F.exists("slots", lambda s: s["theirs"] != s["ours"])).alias("changed"))
+        F.when(copied, 1.0).otherwise(F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("total")).alias("share"),
+        (~copied & F.bool_or(F.exists("slots", lambda s: s["theirs"] != s["ours"]))).alias("changed"))
     return leaks.where(F.col("share") >= least_share)
 
 

@@ -2,7 +2,7 @@
 
 Numbers, names and units become typed placeholders; what is left of a text is its template. Windows of five
 template words are joined by hash with those of the benchmark. Where a document follows an item, each value
-of the item must always stand for the same value of the document, or the likeness is chance.
+of the item must always stand for the same value of the document; windows where it does not are not counted.
 
 Short items and items made of names and numbers have few windows or none. Every item is therefore also looked
 for as it stands, by the hash of all its words.
@@ -11,6 +11,7 @@ for as it stands, by the hash of all its words.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -46,7 +47,9 @@ SIEVE_BITS = 24
 # Words taken at once, and words remembered, by one Python worker.
 BLOCK = 1 << 18
 KNOWN_WORDS = 300_000
+# ``slots`` has a place for each word of the window, null where the word is no slot.
 SCHEMA = "id long, at long, total long, window long, slots array<string>"
+READING = "doc_id long, item_id long, copied boolean, total long, places array<long>, changed boolean"
 
 
 class _Words:
@@ -132,7 +135,11 @@ class _Runs:
         return found
 
 
-def _windows(text: str, words: _Words, sieve: np.ndarray | None, lengths: list[int]) -> Iterator[tuple[int, int, int, list[str]]]:
+def _values(words: list[str], slots: np.ndarray, start: int, end: int) -> list[str | None]:
+    return [words[k].strip(EDGES).lower() if slots[k] else None for k in range(start, end)]
+
+
+def _windows(text: str, words: _Words, sieve: np.ndarray | None, lengths: list[int]) -> Iterator[tuple[int, int, int, list[str | None]]]:
     """``(at, total, window hash, slot values)`` of the windows that pass the sieve; ``total`` counts all usable ones.
 
     Without a sieve the text is an item: it also gets a row for all its words, with their number as ``total``, and
@@ -161,10 +168,9 @@ def _windows(text: str, words: _Words, sieve: np.ndarray | None, lengths: list[i
             begun = _mixed([first[starts].astype(np.uint64), *(codes[starts + step] for step in range(1, size))])
             passed = _passes(begun, sieve)
             for at, window in zip(starts[passed].tolist(), begun[passed].view(np.int64).tolist()):
-                found.append((start + at, window, [part[k].strip(EDGES).lower() for k in range(at + 1, at + size) if slots[k]]))
+                found.append((start + at, window, [None, *_values(part, slots, at + 1, at + size)]))
         for at in np.flatnonzero(usable).tolist():
-            values = [part[k].strip(EDGES).lower() for k in range(at, at + size) if slots[k]]
-            found.append((start + at, int(hashes[at:at + 1].view(np.int64)[0]), values))
+            found.append((start + at, int(hashes[at:at + 1].view(np.int64)[0]), _values(part, slots, at, at + size)))
         after = bool(ends[BLOCK - 1]) if len(part) > BLOCK else True
     yield from ((at, total, window, values) for at, window, values in found)
     codes = np.concatenate(own or [np.zeros(0, np.int64)])
@@ -209,6 +215,34 @@ def _sieve(windows: DataFrame) -> np.ndarray:
     return np.unpackbits(packed.view(np.uint8), bitorder="little").astype(bool)
 
 
+def steady_windows(windows: list[dict]) -> tuple[list[int], bool]:
+    """Places of the windows in which each value of the item stands for one value of the document, and if any differs.
+
+    That value is the one at most places of the item, and of several such the first.
+    """
+    places: dict[str, dict[str, set[int]]] = defaultdict(lambda: defaultdict(set))
+    for window in windows:
+        for at, (theirs, ours) in enumerate(zip(window["theirs"], window["ours"]), window["at"]):
+            if theirs is not None and ours is not None:
+                places[theirs][ours].add(at)
+    chosen = {theirs: min(by_value, key=lambda ours: (-len(by_value[ours]), min(by_value[ours]), ours))
+              for theirs, by_value in places.items()}
+    kept, changed = set(), False
+    for window in windows:
+        pairs = [(theirs, ours) for theirs, ours in zip(window["theirs"], window["ours"]) if theirs is not None and ours is not None]
+        if all(chosen[theirs] == ours for theirs, ours in pairs):
+            kept.add(window["at"])
+            changed = changed or any(theirs != ours for theirs, ours in pairs)
+    return sorted(kept), changed
+
+
+def _readings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        steady = [steady_windows(windows) for windows in batch.column("windows").to_pylist()]
+        columns = [pa.array([places for places, _ in steady], pa.list_(pa.int64())), pa.array([changed for _, changed in steady], pa.bool_())]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], *columns], ["doc_id", "item_id", "copied", "total", "places", "changed"])
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Pairs ``(doc_id, item_id, share, changed)`` of documents that contain a benchmark item.
 
@@ -223,19 +257,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
     found = template_windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", _sieve(items), lengths).alias("doc")
     same = (F.col("doc.window") == F.col("item.window")) & ((F.col("doc.at") == WHOLE) == (F.col("item.at") == WHOLE))
     met = (found.join(items.where(F.col("at") != OPENING).alias("item"), same)
-           .select(F.col("doc.id").alias("doc_id"), F.col("item.id").alias("item_id"), F.col("item.at").alias("at"),
+           .select(F.col("doc.id").alias("doc_id"), F.col("item.id").alias("item_id"),
                    F.col("item.total").alias("total"), F.when(F.col("item.at") != WHOLE, F.col("doc.at") - F.col("item.at")).alias("shift"),
-                   F.arrays_zip(F.col("item.slots").alias("theirs"), F.col("doc.slots").alias("ours")).alias("slots")))
+                   F.struct("item.at", F.col("item.slots").alias("theirs"), F.col("doc.slots").alias("ours")).alias("window")))
     # Windows met at one distance between document and item belong to one reading of the item; whole copies have none.
-    readings = met.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("at").alias("places"), F.max("total").alias("total"),
-        F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
-    pairs, theirs, ours = (F.size(F.array_distinct(c)) for c in ("slots", "slots.theirs", "slots.ours"))
-    consistent = readings.where((pairs == theirs) & (pairs == ours))
-    copied = F.bool_or(F.col("shift").isNull())
-    leaks = consistent.groupBy("doc_id", "item_id").agg(
+    readings = (met.groupBy("doc_id", "item_id", "shift").agg(F.max("total").alias("total"), F.collect_set("window").alias("windows"))
+                .select("doc_id", "item_id", F.col("shift").isNull().alias("copied"), "total", "windows").mapInArrow(_readings, READING))
+    copied = F.bool_or("copied")
+    leaks = readings.groupBy("doc_id", "item_id").agg(
         F.when(copied, 1.0).otherwise(F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("total")).alias("share"),
-        (~copied & F.bool_or(F.exists("slots", lambda s: s["theirs"] != s["ours"]))).alias("changed"))
+        (~copied & F.bool_or("changed")).alias("changed"))
     return leaks.where(F.col("share") >= least_share)
 
 

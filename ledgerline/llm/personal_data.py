@@ -28,7 +28,7 @@ DIGIT = re.compile("[0-9]")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 CANDIDATES = {
-    "secret": re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,512}+(?![A-Za-z0-9_+/-])"),
+    "secret": re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+(?![A-Za-z0-9_+/-])"),
     "phone": re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])"),
     "email": re.compile(r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+ ?[(\[](?:at|AT)[)\]] ?[A-Za-z0-9-]{1,63}+"
                         r"(?: ?[(\[](?:dot|DOT)[)\]] ?[A-Za-z0-9-]{1,63}+|\.[A-Za-z]{2,63}+)+"),

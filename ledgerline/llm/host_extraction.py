@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import cut_lineage
 
-# Comments, elements whose content is no page text, tags with quoted attributes, and other markup.
+# Comments, elements whose content is no page text, tags with quoted attributes, and other markup. A quote opens a
+# value only after "=" and if it is closed again; any other is a plain character of the tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]{0,4096}\"|'[^']{0,4096}')*+)>|<[!?/a-z][^>]*>", re.S | re.I)
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)>|<[!?/a-z][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"([a-z-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 CONTAINERS = frozenset("""html head body main article section div table tbody tr td ul ol dl nav header footer aside form
 dialog menu details""".split())

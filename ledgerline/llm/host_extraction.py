@@ -28,12 +28,17 @@ CONTAINERS = frozenset("""html head body main article section div table tbody tr
 dialog menu details""".split())
 INLINE = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u
 var wbr""".split())
-LEFT_OUT = frozenset("head nav footer aside form dialog menu".split())
+LEFT_OUT = frozenset("nav footer aside dialog menu".split())
 # Class, id and role words of page parts that are not the article.
 PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|notification|popup|modal|newsletter|subscribe|"
+    r"(?:^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|notification|popup|modal|newsletter|subscribe|"
     r"sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|toolbar|comments?|replies|disqus|footer|header|masthead|share|social|"
-    r"related|recommended|widget|search|login|contentinfo|complementary)(?:$|[\s_-])", re.I)
+    r"related|recommended|widget|search|login|contentinfo|complementary)(?=$|[\s_-])", re.I)
+# Those that also name the layout around an article, as in "has-sidebar".
+LAYOUT = frozenset("sidebar side menu nav navbar navigation toolbar header masthead footer share social widget search login banner".split())
+HEADERS = frozenset(["header", "masthead"])
+# What a container is: page text, the layout or some other part by its name, a part by its tag, or never text.
+TEXT, BY_LAYOUT, BY_NAME, BY_TAG, NEVER = range(5)
 # Share of a container's score that also counts for the one around it.
 PASSED_ON = 0.7
 FAVOURED = {"article": 1.5, "main": 1.2}
@@ -43,7 +48,7 @@ class _Page:
     """Containers of one page, each with its path, its parent and whether it is left out, and the text in them."""
 
     def __init__(self, source: str) -> None:
-        self.paths, self.tags, self.parents, self.left_out = [""], [""], [0], [False]
+        self.paths, self.tags, self.parents, self.parts, self.named = [""], [""], [0], [TEXT], [False]
         self.texts: list[tuple[int, str]] = []
         open_, at = [0], 0
         for mark in MARKUP.finditer(source):
@@ -60,20 +65,71 @@ class _Page:
             elif not mark["attributes"].endswith("/"):
                 open_.append(self._add(tag, mark["attributes"], open_[-1]))
         self.texts.append((open_[-1], html.unescape(source[at:])))
+        self.left_out = self._left_out()
 
     def _add(self, tag: str, attributes: str, parent: int) -> int:
         given = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
         names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
         inside = any(self.paths[parent].find(f">{t}") >= 0 for t in FAVOURED)
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-        part = tag in LEFT_OUT or (tag == "header" and not inside) or (tag not in ("html", "body", *FAVOURED) and PARTS.search(names))
+        found = {name.lower() for name in PARTS.findall(names)}
+        # The header of an article holds its headline.
+        found -= HEADERS if inside else frozenset()
+        if hidden or tag == "head":
+            part = NEVER
+        elif tag in LEFT_OUT:
+            part = BY_TAG
+        elif tag in ("html", "body", *FAVOURED) or not (found or tag == "form" or (tag == "header" and not inside)):
+            part = TEXT
+        else:
+            part = BY_LAYOUT if found <= LAYOUT else BY_NAME
         own = ".".join([tag, *sorted(re.sub(r"\d+", "0", given.get("class", "")).split())])
         self.paths.append(f"{self.paths[parent]}>{own}")
         self.tags.append(tag)
         self.parents.append(parent)
-        self.left_out.append(bool(self.left_out[parent] or hidden or part))
+        self.parts.append(part)
+        self.named.append(bool(found))
         return len(self.paths) - 1
 
+    def _left_out(self) -> list[bool]:
+        """Whether each container is left out: parts of the page are, unless they are wrapped around the article.
+
+        A wrapper holds the main element, an article longer than all text outside such parts, or most of the page's
+        running text. A part named for something else than layout, such as comments, must hold all of that text.
+        """
+        nodes, parents, parts = range(1, len(self.paths)), self.parents, self.parts
+        if not any(parts):
+            return [False] * len(parts)
+        # Text outside parts by tag, and what of it is also outside parts named for something else than layout.
+        held, running = [0] * len(parts), [0] * len(parts)
+        highest = list(parts)
+        for node in nodes:
+            highest[node] = max(highest[parents[node]], parts[node])
+        outside = 0
+        for node, text in self.texts:
+            size = len(text.strip())
+            held[node] += size if highest[node] < BY_TAG else 0
+            running[node] += size if highest[node] < BY_NAME else 0
+            outside += size if highest[node] == TEXT else 0
+        for node in reversed(nodes):
+            held[parents[node]] += held[node]
+            running[parents[node]] += running[node]
+        share = running if running[0] else held
+        articles = [n for n in nodes if self.tags[n] == "article" and not self.named[n] and held[n] > outside]
+        wrapped, around = [False] * len(parts), [False] * len(parts)
+        for node in [n for n in nodes if self.tags[n] == "main"]:
+            while node and not wrapped[node]:
+                wrapped[node], node = True, parents[node]
+        node = max(articles, key=held.__getitem__, default=0)
+        while node:
+            around[node], node = True, parents[node]
+        out = [False] * len(parts)
+        for node in nodes:
+            most = 2 * share[node] > share[0] if parts[node] == BY_LAYOUT else held[node] == held[0] > 0
+            wrapper = parts[node] != NEVER and (wrapped[node] or (parts[node] < BY_TAG and (around[node] or most)))
+            out[node] = out[parents[node]] or (parts[node] != TEXT and not wrapper)
+        return out
+
     def best(self) -> str:
         """The path of the container with the highest score."""
         scores = [0.0] * len(self.paths)

@@ -1,8 +1,10 @@
 """Main text of web pages, taken from the containers that the pages of a host agree on.
 
-Every page scores its containers by the running text they hold. The tag-and-class path of its best container,
-with digits generalised, is the page's vote; the path with most votes wins its host, and the pages are then
-extracted again from the elements on that path. A page without text there keeps its own best container.
+Every page scores its containers by the running text they hold, and widens the best one to the containers around
+it that add a headline or more running text. The tag-and-class path of the result, with digits generalised, is the
+page's vote. The pages are then extracted again, each from the path with most votes in its host that covers most of
+its own article, as a host may have several templates. If none does, the host's first path counts, and a page
+without text there keeps its own best container.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ TEXT, BY_LAYOUT, BY_NAME, BY_TAG, NEVER = range(5)
 # Share of a container's score that also counts for the one around it.
 PASSED_ON = 0.7
 FAVOURED = {"article": 1.5, "main": 1.2}
+# Text around the best container belongs to the article if it is this share of it, and at most half of it links.
+LEAST_ADDED = 0.1
 
 
 class _Page:
@@ -50,13 +54,19 @@ class _Page:
     def __init__(self, source: str) -> None:
         self.paths, self.tags, self.parents, self.parts, self.named = [""], [""], [0], [TEXT], [False]
         self.texts: list[tuple[int, str]] = []
-        open_, at = [0], 0
+        self.links, self.headlines = [0], [0]
+        open_, at, linked = [0], 0, False
         for mark in MARKUP.finditer(source):
             if mark.start() > at:
                 self.texts.append((open_[-1], html.unescape(source[at:mark.start()])))
+                self.links[open_[-1]] += len(self.texts[-1][1].strip()) if linked else 0
             at, tag = mark.end(), (mark["tag"] or "").lower()
             if tag and tag not in INLINE:
                 self.texts.append((open_[-1], " "))
+            if tag == "a":
+                linked = not mark["end"]
+            elif tag == "h1":
+                self.headlines[open_[-1]] += not mark["end"]
             if tag not in CONTAINERS:
                 continue
             if mark["end"]:
@@ -87,6 +97,8 @@ class _Page:
         self.paths.append(f"{self.paths[parent]}>{own}")
         self.tags.append(tag)
         self.parents.append(parent)
+        self.links.append(0)
+        self.headlines.append(0)
         self.parts.append(part)
         self.named.append(bool(found))
         return len(self.paths) - 1
@@ -131,14 +143,35 @@ class _Page:
         return out
 
     def best(self) -> str:
-        """The path of the container with the highest score."""
-        scores = [0.0] * len(self.paths)
+        """The path of the container with the highest score, widened to the whole article."""
+        sizes = [0] * len(self.paths)
         for node, text in self.texts:
             if not self.left_out[node]:
-                scores[node] += len(text.strip())
+                sizes[node] += len(text.strip())
+        links, headlines = ([0 if out else n for n, out in zip(own, self.left_out)] for own in (self.links, self.headlines))
+        scores = [float(size) for size in sizes]
         for node in range(len(scores) - 1, 0, -1):
             scores[self.parents[node]] += PASSED_ON * scores[node]
-        return self.paths[max(range(len(scores)), key=lambda n: (scores[n] * FAVOURED.get(self.tags[n], 1), -n))]
+            for sums in (sizes, links, headlines):
+                sums[self.parents[node]] += sums[node]
+        best = node = max(range(len(scores)), key=lambda n: (scores[n] * FAVOURED.get(self.tags[n], 1), -n))
+        while node and self.tags[node] not in FAVOURED:
+            node = self.parents[node]
+            added = sizes[node] - sizes[best]
+            headline = headlines[node] and not headlines[best]
+            if added and 2 * (links[node] - links[best]) <= added and (headline or added >= LEAST_ADDED * sizes[best]):
+                best = node
+        return self.paths[best]
+
+    def article(self, paths: list[str]) -> str:
+        """The text on the first path that covers most of the page's own article."""
+        own = self.text(self.best())
+        texts = []
+        for path in paths:
+            texts.append(self.text(path))
+            if 2 * len(texts[-1]) > len(own):
+                return texts[-1]
+        return texts[0] if texts and texts[0] else own
 
     def text(self, path: str) -> str:
         """The text on a path, white space joined, without the parts left out."""
@@ -149,7 +182,10 @@ class _Page:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """The winning path of each host: ``(host, path)``. Votes are counted before they are shuffled."""
+    """The paths of each host, most votes first: ``(host, paths)``. Votes are counted before they are shuffled.
+
+    Besides the first, only paths that several pages voted for count as a template of the host.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         votes: dict[tuple[str, str], int] = defaultdict(int)
         for batch in batches:
@@ -161,7 +197,9 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     votes = pages.select(_host(), "html").mapInArrow(run, "host string, path string, votes long")
     counted = votes.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
-    return counted.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path"))
+    ranked = F.reverse(F.array_sort(F.collect_list(F.when(F.col("votes") > 1, F.struct("votes", "path")))))
+    first = F.max(F.struct("votes", "path"))
+    return counted.groupBy("host").agg(F.array_distinct(F.concat(F.array(first), ranked))["path"].alias("paths"))
 
 
 def _host() -> Column:
@@ -183,11 +221,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for source, path in zip(batch.column(2), batch.column(3).to_pylist()):
-                page = _Page(source.as_py() or "")
-                texts.append(page.text(path or "") or page.text(page.best()))
+            for source, paths in zip(batch.column(2), batch.column(3).to_pylist()):
+                texts.append(_Page(source.as_py() or "").article(paths or []))
             columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
-    joined = pages.select("page_id", "url", "html", _host()).join(winners, "host", "left").select("page_id", "url", "html", "path")
+    joined = pages.select("page_id", "url", "html", _host()).join(winners, "host", "left").select("page_id", "url", "html", "paths")
     return joined.mapInArrow(run, "page_id long, url string, text string, n_chars long")

@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (byte_shards, fingerprints, host_extraction, personal_data, repeated_bytes, repetition,
-                            sentence_pieces, template_leaks, toxicity, web_archive)
+from ledgerline.llm import (byte_shards, centroids, exact_copies, fingerprints, host_extraction, personal_data,
+                            repeated_bytes, repetition, sentence_pieces, template_leaks, toxicity, vectors, web_archive, whitening)
 from ledgerline.session import fresh_folder
 from ledgerline.sources.tables import read_table
 
@@ -90,3 +90,26 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document once the 50-byte strings of earlier documents are removed."""
     kept = repeated_bytes.remove_repeated(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, size: int = 64) -> DataFrame:
+    """The cluster of every embedding of ``size`` components, in steps of 1/64, after three rounds over 16 centroids."""
+    return centroids.cluster_vectors(vectors.scaled_vectors(read_table(spark, data_dir, "embeddings"), 64, size))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of equal texts it belongs to; the largest doc_id of a group stays."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    docs = read_table(spark, data_dir, "documents").withColumn("text_sha256", digest)
+    return exact_copies.copy_groups(docs, ["text_sha256"])
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding, in steps of 1/256.
+
+    ``deviation`` is null where it exceeds 64 bits; ``exact_deviation`` always holds it.
+    """
+    scaled = vectors.scaled_vectors(read_table(spark, data_dir, "embeddings"), 256)
+    rows = whitening.whiten(scaled, whitening.fit_whitening(scaled)).withColumnRenamed("deviation", "exact_deviation")
+    return rows.select("vec_id", "component", "n", F.col("exact_deviation").try_cast("long").alias("deviation"), "whitened",
+                       "explained", "identity_error", "exact_deviation")

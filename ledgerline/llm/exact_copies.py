@@ -25,6 +25,8 @@ CHUNK = 1 << 16
 # Bytes hashed at once: bounds the memory that a very long text takes.
 BLOCK = 1 << 18
 KEY = ["fingerprint", "n_bytes"]
+# Slots of the bitmap that tells likely copies from other texts: 8 MB, in rows of 32,768 bits.
+SLOTS = 1 << 26
 # A group holding more than this share of all rows is joined from a broadcast table of at most 10,000 rows.
 HOT_SHARE = 10_000
 
@@ -106,8 +108,20 @@ def fingerprinted(docs: DataFrame, carried: list[str], bases: tuple[int, int]) -
     return kept.mapInArrow(run, f"{fields}fingerprint long, n_bytes long")
 
 
-def text_chunks(docs: DataFrame, bases: tuple[int, int]) -> DataFrame:
-    """Every text's chunks: ``(fingerprint, n_bytes, place, chunk)``."""
+def repeated_slots(groups: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size whose bit ``fingerprint % SLOTS`` is set for every group of two or more texts."""
+    slot = F.col("fingerprint") % SLOTS + 1
+    rows = (groups.where((F.col("group_size") > 1) & (F.col("n_bytes") > 0))
+            .groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+    bitmap = np.zeros((SLOTS >> 15, 1 << 12), np.uint8)
+    for row in rows:
+        bitmap[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.ravel()
+
+
+def text_chunks(docs: DataFrame, bases: tuple[int, int], wanted: np.ndarray) -> DataFrame:
+    """The chunks ``(fingerprint, n_bytes, place, chunk)`` of every text whose slot is set in ``wanted``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = Fingerprints(bases)
         for batch in batches:
@@ -115,16 +129,21 @@ def text_chunks(docs: DataFrame, bases: tuple[int, int]) -> DataFrame:
             starts, owner, offsets = chunks(ends)
             places = pa.py_buffer(np.append(starts, ends[-1]).astype(np.int64))
             pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, places, pa.py_buffer(data)])
-            columns = [pa.array(prints.of_texts(data, ends)[owner]), pa.array(np.diff(ends)[owner]), pa.array(offsets),
-                       pieces.cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, [*KEY, "place", "chunk"])
+            found = prints.of_texts(data, ends)[owner]
+            columns = [pa.array(found), pa.array(np.diff(ends)[owner]), pa.array(offsets), pieces]
+            slot = found % SLOTS
+            rows = pa.RecordBatch.from_arrays(columns, [*KEY, "place", "chunk"]).filter(pa.array((wanted[slot >> 3] >> (slot & 7) & 1) > 0))
+            yield rows.set_column(3, "chunk", rows.column(3).cast(pa.binary()))
 
     return docs.select("text").mapInArrow(run, "fingerprint long, n_bytes long, place long, chunk binary")
 
 
 def differ(docs: DataFrame, groups: DataFrame, bases: tuple[int, int]) -> bool:
-    """Whether any of the ``groups`` (fingerprint and length) holds texts that are not equal byte for byte."""
-    contents = text_chunks(docs, bases).join(groups.select(*KEY), KEY, "left_semi").groupBy(*KEY, "place", "chunk").count()
+    """Whether any of the ``groups`` (fingerprint and length) holds texts that are not equal byte for byte.
+
+    Only texts that seem to have a copy leave their task, and equal chunks are combined before they do.
+    """
+    contents = text_chunks(docs, bases, repeated_slots(groups)).groupBy(*KEY, "place", "chunk").count()
     return has_rows(contents.groupBy(*KEY, "place").agg(F.count("*").alias("contents")).where(F.col("contents") > 1))
 
 
@@ -142,7 +161,7 @@ def copy_groups(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
         prints = cut_lineage(fingerprinted(docs, carried, bases), "text-fingerprints")
         groups = cut_lineage(prints.groupBy(*KEY).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")),
                              "text-groups")
-        confirmed = not differ(docs, groups.where((F.col("group_size") > 1) & (F.col("n_bytes") > 0)), bases)
+        confirmed = not differ(docs, groups, bases)
         attempt += 1
     hot = groups.where(F.col("group_size") > prints.count() / HOT_SHARE)
     others = groups.join(F.broadcast(hot.select(*KEY)), KEY, "left_anti")

@@ -10,16 +10,20 @@ The mart period is January 2018; the day parameters are the days the reports are
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.asof import latest_before
 from ledgerline.operators.legs import posting_legs
+from ledgerline.operators.versions import flatten_versions
+from ledgerline.plans import accruals
 from ledgerline.plans import balances as B
 from ledgerline.plans import reports as R
 from ledgerline.plans import turnover as T
-from ledgerline.plans.pipeline import backfill_balances, run_pipeline, store_turnover
+from ledgerline.plans.pipeline import backfill_balances, refresh_balances, run_delivered_drops, run_pipeline, store_turnover
+from ledgerline.plans.restatement import restate_marts
 from ledgerline.schemas import ACCOUNT_BALANCE_F, ACCOUNT_TURNOVER_F, DETAIL_TABLES, DM
 from ledgerline.session import apply_recommended_conf, cut_lineage
 from ledgerline.sources.tables import LedgerTables, ledger_tables, read_table
@@ -179,6 +183,15 @@ def turnover_range_open_ended(spark, data_dir):
     return january_turnover(_tables(spark, data_dir), open_ended=True)
 
 
+def turnover_range_any_period(spark, data_dir, start=dt.date(2017, 12, 1), end=PERIOD_END):
+    """Turnover of every day of a period, written to a mart: late postings of earlier months count on their own day."""
+    t = _tables(spark, data_dir)
+    wh = Warehouse(spark)
+    if start <= end:
+        store_turnover(wh, T.turnover_range(t.postings, t.accounts, t.currencies, t.rates, start, end), start, end)
+    return wh.read(ACCOUNT_TURNOVER_F).select(*T.TURNOVER_COLS)
+
+
 def merge_turnover_mart(spark, data_dir):
     t = _tables(spark, data_dir)
     stored = read_table(spark, data_dir, "stored_turnover").select(*T.TURNOVER_COLS)
@@ -276,6 +289,16 @@ def balance_range(spark, data_dir):
     return wh.read(ACCOUNT_BALANCE_F).select(*B.BALANCE_COLS)
 
 
+def balance_mart_restatement(spark, data_dir):
+    """Publish the January marts, then correct them by late postings and restated snapshots; list the changed balances."""
+    t = _tables(spark, data_dir)
+    wh = Warehouse(spark)
+    store_turnover(wh, january_turnover(t), PERIOD_START, PERIOD_END)
+    refresh_balances(wh, t, wh.read(ACCOUNT_TURNOVER_F), PERIOD_START, PERIOD_END)
+    late = read_table(spark, data_dir, "late_postings").dropDuplicates(["posting_id"])
+    return restate_marts(wh, t, late, read_table(spark, data_dir, "restated_balances"), PERIOD_START, PERIOD_END)
+
+
 def balance_range_current_rate(spark, data_dir):
     return january_balances(_tables(spark, data_dir), rate_date="current")
 
@@ -350,6 +373,30 @@ def account_statement(spark, data_dir):
                                PERIOD_START, PERIOD_END)
 
 
+def interest_accrual(spark, data_dir):
+    """January interest per account on its daily closing balances."""
+    t = _tables(spark, data_dir)
+    january = R.in_period(january_balances(t), PERIOD_START, PERIOD_END)
+    return accruals.interest_accrual(january, t.accounts, read_table(spark, data_dir, "interest_rates"))
+
+
+def ledger_correspondence(spark, data_dir):
+    """The monthly sheet of rouble turnover between ledger accounts."""
+    t = _tables(spark, data_dir)
+    return accruals.ledger_correspondence(t.postings, t.accounts, t.rates)
+
+
+def flatten_dimension_versions(spark, data_dir):
+    """The account, currency and rate histories with one version per day."""
+    t = _tables(spark, data_dir)
+    histories = [("md_account_d", t.accounts, "account_rk"), ("md_currency_d", t.currencies, "currency_rk"),
+                 ("md_exchange_rate_d", t.rates, "currency_rk")]
+    return reduce(DataFrame.unionByName, [
+        flatten_versions(versions, key, ["data_actual_date"]).select(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("id"),
+                                                      "start_date", "end_date", "version_start")
+        for name, versions, key in histories])
+
+
 # ---- delivered extracts and the detail load ------------------------------------------------
 
 def _lines(spark, data_dir) -> DataFrame:
@@ -480,6 +527,20 @@ def scheduled_balance_run(spark, data_dir):
     return wh.read(ACCOUNT_BALANCE_F).select(*B.BALANCE_COLS)
 
 
+def incremental_warehouse_run(spark, folder):
+    """The daily job once per drop of a folder of delivered files; the turnover mart over all loaded postings."""
+    apply_recommended_conf(spark)
+    wh = run_delivered_drops(Warehouse(spark), folder, PERIOD_START, PERIOD_END, balances=False)
+    return wh.read(ACCOUNT_TURNOVER_F).select(*T.TURNOVER_COLS)
+
+
+def incremental_balance_run(spark, folder):
+    """The same runs with balances: the mart after the last drop."""
+    apply_recommended_conf(spark)
+    wh = run_delivered_drops(Warehouse(spark), folder, PERIOD_START, PERIOD_END)
+    return wh.read(ACCOUNT_BALANCE_F).select(*B.BALANCE_COLS)
+
+
 def run_audit_log(spark, data_dir):
     from ledgerline.plans.pipeline import audit_rows
     wh = _scheduled_run(spark, data_dir, balances=True)

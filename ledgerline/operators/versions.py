@@ -50,37 +50,47 @@ def merged_coverage(versions: DataFrame, key: str, start_col: str = "data_actual
                       F.when(F.col("cover_to") == far, F.lit(None).cast("date")).otherwise(F.col("cover_to")).alias("cover_to"))
 
 
-def latest_start_segments(versions: DataFrame, key: str, value_cols: list[str], start_col: str = "data_actual_date",
-                          end_col: str = "data_actual_end_date", open_ended: bool = False) -> DataFrame:
-    """Disjoint segments per key carrying the values of the containing version with the latest start.
+def flatten_versions(versions: DataFrame, key: str, value_cols: list[str], start_col: str = "data_actual_date",
+                     end_col: str = "data_actual_end_date", open_ended: bool = False) -> DataFrame:
+    """One history per key in which every day belongs to one version: the latest started of those containing it.
 
-    Boundaries are every start and every end + 1 day; between two boundaries the set of
-    containing versions is fixed, so each segment takes the latest-starting one. Returns
-    ``(key, seg_from, seg_to, *value_cols)``; ``seg_to`` is NULL for an open last segment.
-    Boundaries meet versions by key and month, so a long history of short versions is not
-    compared with itself; all months after a key's last start count as one.
+    Returns ``(key, start_date, end_date, version_start, *value_cols)``, one row per run of days that one version
+    holds; ``end_date`` is NULL for an open run. A short correction takes its days, and the older version resumes
+    after it. Days that no version contains stay gaps.
+
+    The sweep takes a key's versions in order of their start. A new version cuts every run that is still going on
+    at its start and leaves what lies beyond its end. A key has at most one version per day, so its array is bounded
+    by the calendar. Runs that ended before the newest start are final and not looked at again.
     """
-    v = versions.select(F.col(key), F.col(start_col).alias("vs"), F.col(end_col).alias("ve"), *value_cols)
-    if not open_ended:
-        v = v.where(F.col("ve").isNotNull())
-    bounds = v.select(key, F.col("vs").alias("b")).union(
-        v.where(F.col("ve").isNotNull()).select(key, F.date_add("ve", 1).alias("b"))).distinct()
-    w = Window.partitionBy(key).orderBy("b")
-    segs = bounds.withColumn("seg_to", F.date_sub(F.lead("b").over(w), 1)).withColumnRenamed("b", "seg_from")
-
-    def month(day: Column) -> Column:
-        return F.least(12 * F.year(day) + F.month(day), 12 * F.year("last") + F.month("last") + 1)
-
-    last = v.groupBy(key).agg(F.max("vs").alias("last"))
-    segs = segs.join(last, key).withColumn("month", month(F.col("seg_from"))).drop("last")
-    ended = F.coalesce("ve", F.lit("9999-12-31").cast("date"))
-    v = v.join(last, key).where(F.col("vs") <= ended) \
-        .withColumn("month", F.explode(F.sequence(month(F.col("vs")), month(ended)))).drop("last")
-    inside = (F.col("vs") <= F.col("seg_from")) & (F.col("ve").isNull() | (F.col("ve") >= F.col("seg_from")))
-    j = segs.join(v, [key, "month"]).where(inside).select(key, "seg_from", "seg_to", "vs", *value_cols)
-    picked = j.groupBy(key, "seg_from", "seg_to").agg(
-        F.max_by(F.struct(*value_cols), F.col("vs")).alias("_v"))
-    return picked.select(key, "seg_from", "seg_to", *[F.col("_v." + c).alias(c) for c in value_cols])
+    far = F.lit("9999-12-31").cast("date")
+    end = F.coalesce(F.col(end_col), far) if open_ended else F.col(end_col)
+    v = versions.select(F.col(key), F.col(start_col).alias("start"), end.alias("end"), F.struct(*value_cols).alias("row"))
+    v = v.where(F.col("start") <= F.col("end"))
+
+    def run(first: Column, last: Column, version: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), version["start"].alias("start"), version["row"].alias("row"))
+
+    def step(state: Column, new: Column) -> Column:
+        live, cut = state["live"], F.date_sub(new["start"], 1)
+        ended = F.transform(F.filter(live, lambda r: r["first"] < new["start"]), lambda r: run(r["first"], F.least(r["last"], cut), r))
+        resumed = F.transform(F.filter(live, lambda r: r["last"] > new["end"]),
+                              lambda r: run(F.greatest(r["first"], F.date_add(new["end"], 1)), r["last"], r))
+        return F.struct(F.concat(state["done"], ended).alias("done"),
+                        F.concat(F.array(run(new["start"], new["end"], new)), resumed).alias("live"))
+
+    runs = f"array<struct<first:date,last:date,start:date,row:{v.schema['row'].dataType.simpleString()}>>"
+    empty = F.struct(F.array().cast(runs).alias("done"), F.array().cast(runs).alias("live"))
+    swept = v.groupBy(key).agg(F.sort_array(F.collect_set(F.struct("start", "end", "row"))).alias("versions")).select(
+        key, F.inline(F.aggregate("versions", empty, step, lambda state: F.concat(state["done"], state["live"]))))
+    return swept.select(key, F.col("first").alias("start_date"), F.when(F.col("last") < far, F.col("last")).alias("end_date"),
+                        F.col("start").alias("version_start"), *[F.col("row")[c].alias(c) for c in value_cols])
+
+
+def latest_start_segments(versions: DataFrame, key: str, value_cols: list[str], start_col: str = "data_actual_date",
+                          end_col: str = "data_actual_end_date", open_ended: bool = False) -> DataFrame:
+    """The flattened history as ``(key, seg_from, seg_to, *value_cols)``, to look up the version of a day."""
+    flat = flatten_versions(versions, key, value_cols, start_col, end_col, open_ended)
+    return flat.select(key, F.col("start_date").alias("seg_from"), F.col("end_date").alias("seg_to"), *value_cols)
 
 
 def lookup_segment(facts: DataFrame, segments: DataFrame, fact_key: str, seg_key: str, day: str,
@@ -153,3 +163,24 @@ def overlapping_pairs(versions: DataFrame, key: str, start_col: str, end_col: st
                     F.explode(F.sequence(F.col("_same_last") + 1, F.col("_last"))).alias("_bpos"))
     b = v.select("_k", F.col("_pos").alias("_bpos"), F.col("_s").alias("start_b"), F.col("_e").alias("end_b"))
     return runs.join(b, ["_k", "_bpos"]).select(F.col("_k").alias(key), "start_a", "end_a", "start_b", "end_b")
+
+
+# One version per day of the account, currency and rate histories, from the versions that hold between two boundaries (DuckDB).
+FLATTEN_DIMENSION_VERSIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT * FROM (
+    SELECT 'md_account_d' AS table_name, account_rk AS id, data_actual_date AS s, data_actual_end_date AS e FROM md_account_d
+    UNION ALL SELECT 'md_currency_d', currency_rk, data_actual_date, data_actual_end_date FROM md_currency_d
+    UNION ALL SELECT 'md_exchange_rate_d', currency_rk, data_actual_date, data_actual_end_date FROM md_exchange_rate_d)
+  WHERE s <= e),
+bounds AS (SELECT table_name, id, s AS b FROM v UNION SELECT table_name, id, CAST(e + 1 AS DATE) FROM v),
+segments AS (SELECT *, CAST(lead(b) OVER (PARTITION BY table_name, id ORDER BY b) - 1 AS DATE) AS seg_to FROM bounds),
+held AS (
+  SELECT g.table_name, g.id, g.b, g.seg_to, max(v.s) AS version_start
+  FROM segments g JOIN v ON v.table_name = g.table_name AND v.id = g.id AND g.b BETWEEN v.s AND v.e GROUP BY ALL),
+marked AS (
+  SELECT *, coalesce(lag(seg_to) OVER w + 1 = b AND lag(version_start) OVER w = version_start, false) AS continues
+  FROM held WINDOW w AS (PARTITION BY table_name, id ORDER BY b)),
+runs AS (SELECT *, sum(CASE WHEN continues THEN 0 ELSE 1 END) OVER (PARTITION BY table_name, id ORDER BY b) AS run FROM marked)
+SELECT table_name, id, min(b) AS start_date, max(seg_to) AS end_date, version_start
+FROM runs GROUP BY table_name, id, run, version_start"""

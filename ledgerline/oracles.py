@@ -6,7 +6,9 @@ recursion over days, independent of the window formulation of the plan.
 """
 
 from ledgerline.operators.legs import POSTING_LEGS_SQL
-from ledgerline.plans.turnover import DEDUP_POSTINGS_SQL, JANUARY_TURNOVER_OPEN_ENDED_SQL, MERGE_TURNOVER_MART_SQL
+from ledgerline.operators.versions import FLATTEN_DIMENSION_VERSIONS_SQL
+from ledgerline.plans.accruals import INTEREST_ACCRUAL_SQL, LEDGER_CORRESPONDENCE_SQL
+from ledgerline.plans.turnover import DEC_AND_JAN_TURNOVER_SQL, DEDUP_POSTINGS_SQL, JANUARY_TURNOVER_OPEN_ENDED_SQL, MERGE_TURNOVER_MART_SQL
 from ledgerline.plans.reports import (
     ACCOUNT_STATEMENT_SQL, CURRENCY_TURNOVER_BY_DAY_SQL, LEDGER_ROLLUP_TURNOVER_SQL, LEDGER_TURNOVER_SQL,
     TURNOVER_RECONCILIATION_SQL, RATE_CALENDAR_SQL, OVERLAPPING_VERSIONS_SQL, TURNOVER_MART_DIFF_SQL,
@@ -68,4 +70,8 @@ ORACLES: dict[str, str] = {
     "overlapping_versions": OVERLAPPING_VERSIONS_SQL,
     "turnover_mart_diff": TURNOVER_MART_DIFF_SQL,
     "balance_range_current_rate": JANUARY_BALANCES_CURRENT_RATE_SQL,
+    "flatten_dimension_versions": FLATTEN_DIMENSION_VERSIONS_SQL,
+    "interest_accrual": INTEREST_ACCRUAL_SQL,
+    "ledger_correspondence": LEDGER_CORRESPONDENCE_SQL,
+    "turnover_range_any_period": DEC_AND_JAN_TURNOVER_SQL,
 }

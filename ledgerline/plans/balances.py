@@ -96,16 +96,20 @@ def roll_forward(mart: DataFrame, turnover: DataFrame, accounts: DataFrame, curr
     """Computed balance rows for every day of ``[start, end]``, as the day-by-day rule would write them.
 
     ``mart`` is the balance mart before the period (seed rows or a stored mart); the
-    result holds only the computed rows. ``rate_date='current'`` values each computed row
-    at its own day's rate instead of the prior balance date's.
+    result holds only the computed rows. A column ``first_day`` of ``mart`` gives an account a later
+    start of its own: its days before that are taken as they are. ``rate_date='current'`` values each
+    computed row at its own day's rate instead of the prior balance date's.
     """
     start, end = as_date(start), as_date(end)
-    m = mart.select("account_rk", "on_date", "balance_out")
-    m = latest_before(m, "account_rk", "on_date", start).select(*m.columns).unionByName(
-        m.where(F.col("on_date").between(F.lit(start), F.lit(end))))
+    first_day = F.greatest("first_day", F.lit(start)) if "first_day" in mart.columns else F.lit(start)
+    m = mart.select("account_rk", "on_date", "balance_out", first_day.alias("first_day")).where(F.col("on_date") <= F.lit(end))
+    earlier = m.where(F.col("on_date") < F.col("first_day")).groupBy("account_rk").agg(
+        F.max_by(F.struct("on_date", "balance_out", "first_day"), "on_date").alias("last")).select("account_rk", "last.*")
+    m = earlier.withColumn("before", F.lit(True)).unionByName(
+        m.where(F.col("on_date") >= F.col("first_day")), allowMissingColumns=True)
     null = {
         "has_seed": F.lit(None).cast("boolean"), "seed": F.lit(None).cast(_SEED),
-        "is_spine": F.lit(None).cast("boolean"), "debet": F.lit(None).cast(MONEY),
+        "is_before": F.lit(None).cast("boolean"), "is_spine": F.lit(None).cast("boolean"), "debet": F.lit(None).cast(MONEY),
         "credit": F.lit(None).cast(MONEY), "ver": F.lit(None).cast(_VER),
     }
 
@@ -115,10 +119,10 @@ def roll_forward(mart: DataFrame, turnover: DataFrame, accounts: DataFrame, curr
         return df.select(F.col(key).cast("bigint").alias("account_rk"), F.col(day).alias("d"),
                          *[v.alias(k) for k, v in spec.items()])
 
-    seeds = frame(m, "account_rk", "on_date", has_seed=F.lit(True), seed=F.struct(F.col("balance_out").alias("b")))
-    spine_accounts = m.select("account_rk").distinct()
-    spine = frame(spine_accounts.select("account_rk", F.explode(date_spine(start, end)).alias("on_date")),
-                  "account_rk", "on_date", is_spine=F.lit(True))
+    seeds = frame(m, "account_rk", "on_date", has_seed=F.lit(True), is_before=F.col("before"),
+                  seed=F.struct(F.col("balance_out").alias("b")))
+    spine = m.select("account_rk", "first_day").distinct().withColumn("on_date", F.explode(date_spine(start, end)))
+    spine = frame(spine.where(F.col("on_date") >= F.col("first_day")), "account_rk", "on_date", is_spine=F.lit(True))
     turn = turnover.where(F.col("on_date").between(F.lit(start), F.lit(end)))
     turn = frame(turn, "account_rk", "on_date", debet=F.col("debet_amount").cast(MONEY),
                  credit=F.col("credit_amount").cast(MONEY))
@@ -135,8 +139,7 @@ def roll_forward(mart: DataFrame, turnover: DataFrame, accounts: DataFrame, curr
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     g = g.withColumn("ver_at", F.coalesce(F.last("ver", ignorenulls=True).over(upto),
                                           F.first("ver", ignorenulls=True).over(whole)))
-    g = g.withColumn("t0", F.max(F.when(F.col("has_seed") & (F.col("d") < F.lit(start)), F.col("d"))).over(whole))
-    pts = g.where(F.col("is_spine") | (F.col("d") == F.col("t0"))).withColumn("vcur", F.col("ver_at.currency_rk"))
+    pts = g.where(F.col("is_spine") | F.col("is_before")).withColumn("vcur", F.col("ver_at.currency_rk"))
 
     pts = lookup_segment(pts, currency_coverage(currencies), "vcur", "currency_rk", "d", how="left", marker="covered")
     pts = lookup_segment(pts, rate_segments(rates), "vcur", "currency_rk", "d", how="left", prefix="r_")

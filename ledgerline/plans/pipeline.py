@@ -6,11 +6,13 @@ them with one manifest write. A failure before that write leaves no trace in the
 layer, so a stopped load can be restarted: drops the manifest lists as done are skipped,
 and an interrupted drop is redone from scratch. Audit rows are derived from the manifest
 after it is published; rows that a stopped run left unwritten are added by the next one.
+The staged records of a loaded drop are removed, those of a rejected one stay for inspection.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from contextlib import contextmanager
 
@@ -25,8 +27,9 @@ from ledgerline.schemas import (
     ACCOUNT_BALANCE_F, ACCOUNT_TURNOVER_F, DETAIL_TABLES, DM, DS, FT_POSTING_F, LOG_STG, STAGE, STATUS_FAILURE,
     STATUS_SUCCESS, TableSpec,
 )
+from ledgerline.session import cut_lineage
 from ledgerline.sources import fs
-from ledgerline.sources.extracts import STAGED_SCHEMA, drop_of, staged_records
+from ledgerline.sources.extracts import STAGED_SCHEMA, drop_of, read_extract_files, staged_records
 from ledgerline.sources.tables import LedgerTables
 from ledgerline.sources.warehouse import Warehouse
 
@@ -106,14 +109,25 @@ def load_detail_layer(wh: Warehouse, lines: DataFrame, stop_at=None) -> list[dic
                 stop_at(drop, "written")
             wh.publish(versions, [{
                 "drop": drop.isoformat(), "status": STATUS_FAILURE if drop in rejected else STATUS_SUCCESS,
-                "start": started.isoformat(), "end": dt.datetime.now().isoformat(), "rows": counts[drop]}])
+                "start": started.isoformat(), "end": dt.datetime.now().isoformat(), "rows": counts[drop],
+                "postings": versions.get(FT_POSTING_F.name)}])
+        if drop not in rejected:
+            fs.delete_own(wh.spark, f"{stage_root}/drop_date={drop}")
         if stop_at:
             stop_at(drop, "published")
         log_published(wh)
-    fs.delete_own(wh.spark, stage_root)
     return wh.manifest()["published"]
 
 
+def posting_history(wh: Warehouse) -> DataFrame:
+    """The postings of every loaded drop, equal rows included.
+
+    Each drop replaces the posting table by a new version, and the manifest remembers them all.
+    """
+    versions = [d["postings"] for d in wh.manifest()["published"] if d.get("postings")]
+    return wh.spark.read.schema(FT_POSTING_F.struct).parquet(*versions) if versions else wh.read(FT_POSTING_F)
+
+
 def loaded_tables(wh: Warehouse) -> LedgerTables:
     r = wh.read
     specs = {s.name: s for s in DETAIL_TABLES}
@@ -141,14 +155,10 @@ def store_turnover(wh: Warehouse, rows: DataFrame, start, end) -> None:
         wh.upsert_mart(rows, ACCOUNT_TURNOVER_F, MART_KEY)
 
 
-def seed_balances(wh: Warehouse, t: LedgerTables) -> None:
-    """Add the snapshots whose account and day the balance mart does not hold yet."""
-    seed = B.opening_balances(t.balances, t.accounts, t.currencies, t.rates)
-    if wh.holds_data(ACCOUNT_BALANCE_F):
-        seed = seed.join(wh.read(ACCOUNT_BALANCE_F).select(*MART_KEY), MART_KEY, "left_anti")
-        wh.upsert_mart(seed, ACCOUNT_BALANCE_F, MART_KEY)
-    else:
-        wh.create_table_as(seed, ACCOUNT_BALANCE_F)
+def store_balances(wh: Warehouse, rows: DataFrame, start, end) -> None:
+    """Upsert balance rows into the mart, rewriting only their days."""
+    with _logged_days(wh, ACCOUNT_BALANCE_F, start, end):
+        wh.upsert_mart(rows, ACCOUNT_BALANCE_F, MART_KEY)
 
 
 def backfill_balances(wh: Warehouse, t: LedgerTables, turnover: DataFrame, start, end, rate_date: str = "prior") -> None:
@@ -160,20 +170,43 @@ def backfill_balances(wh: Warehouse, t: LedgerTables, turnover: DataFrame, start
         wh.upsert_mart(rows, ACCOUNT_BALANCE_F, MART_KEY)
 
 
-def run_pipeline(wh: Warehouse, lines: DataFrame, start, end, reset: bool = False, balances: bool = True) -> Warehouse:
-    """Extracts to both marts: load all new drops, backfill turnover, seed and roll balances.
+def refresh_balances(wh: Warehouse, t: LedgerTables, turnover: DataFrame, start, end) -> None:
+    """Make the balance mart what a fresh build from the loaded snapshots gives, writing only days that differ.
+
+    So a restated snapshot or a corrected account version reaches every balance rolled forward from it.
+    """
+    with _logged_days(wh, ACCOUNT_BALANCE_F, start, end):
+        seed = cut_lineage(B.opening_balances(t.balances, t.accounts, t.currencies, t.rates), "balance-seed")
+        wh.replace_changed_days(B.balance_range(seed, turnover, t.accounts, t.currencies, t.rates, start, end), ACCOUNT_BALANCE_F)
+
 
-    Running it again on one warehouse loads only new drops and gives the same marts.
-    ``reset`` empties the warehouse first.
+def run_pipeline(wh: Warehouse, lines: DataFrame, start, end, reset: bool = False, balances: bool = True,
+                 all_postings: bool = False) -> Warehouse:
+    """Extracts to both marts: load all new drops, backfill turnover, and bring balances up to date.
+
+    The turnover counts the latest loaded drop's postings or, with ``all_postings``, those of every loaded drop. Then
+    one run per drop gives the same marts as one run over all drops, as long as dimensions don't change in between.
+    Running it again on one warehouse loads only new drops and gives the same marts. ``reset`` empties it first.
     """
     if reset:
         wh.reset()
     load_detail_layer(wh, lines)
     t = loaded_tables(wh)
-    store_turnover(wh, T.turnover(t.postings, t.accounts, t.currencies, t.rates, start, end, dedup=False), start, end)
+    postings = posting_history(wh) if all_postings else t.postings
+    store_turnover(wh, T.turnover(postings, t.accounts, t.currencies, t.rates, start, end, dedup=False), start, end)
     if balances:
-        seed_balances(wh, t)
-        backfill_balances(wh, t, wh.read(ACCOUNT_TURNOVER_F), start, end)
+        refresh_balances(wh, t, wh.read(ACCOUNT_TURNOVER_F), start, end)
+    return wh
+
+
+def run_delivered_drops(wh: Warehouse, folder: str, start, end, balances: bool = True) -> Warehouse:
+    """One run per drop of ``folder`` (``YYYYMMDD/BRANCH/<table>.csv``), in date order, on a lasting warehouse.
+
+    The marts then cover the postings of every loaded drop. A drop already loaded changes nothing.
+    """
+    for drop in fs.list_names(wh.spark, folder):
+        if re.fullmatch("[0-9]{8}", drop):
+            run_pipeline(wh, read_extract_files(wh.spark, f"{folder}/{drop}"), start, end, balances=balances, all_postings=True)
     return wh
 
 

@@ -85,8 +85,12 @@ def turnover(postings: DataFrame, accounts: DataFrame, currencies: DataFrame, ra
 
     ``dedup=False`` counts equal posting rows as they are (a loaded table may hold them).
     """
-    p = prepared_postings(postings, start, end, dedup)
-    legs = posting_legs(p)
+    return turnover_of_legs(posting_legs(prepared_postings(postings, start, end, dedup)), accounts, currencies, rates, start, end, open_ended)
+
+
+def turnover_of_legs(legs: DataFrame, accounts: DataFrame, currencies: DataFrame, rates: DataFrame, start=None, end=None,
+                     open_ended: bool = False) -> DataFrame:
+    """Turnover rows of the given posting legs."""
     counted = counted_legs(legs, accounts, currencies, rates, start, end, open_ended)
     g = counted.groupBy(F.col("oper_date").alias("on_date"), "account_rk").agg(*turnover_aggregates(counted, []))
     return g.select(
@@ -134,6 +138,8 @@ GROUP BY 1, 2
 
 # Turnover of every January 2018 day, restated as one SQL aggregate (DuckDB).
 JANUARY_TURNOVER_SQL = _turnover_sql("oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'")
+# Turnover of every December 2017 and January 2018 day (DuckDB).
+DEC_AND_JAN_TURNOVER_SQL = _turnover_sql("oper_date BETWEEN DATE '2017-12-01' AND DATE '2018-01-31'")
 # Turnover of the single day 2018-01-15 (DuckDB).
 TURNOVER_OF_JAN_15_SQL = _turnover_sql("oper_date = DATE '2018-01-15'")
 

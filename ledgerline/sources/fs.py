@@ -42,6 +42,14 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         raise IOError(f"could not publish {path}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, creating the folders above ``target``; an existing target is an error."""
+    fs, p, jvm = _fs(spark, target)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p) or not fs.rename(jvm.org.apache.hadoop.fs.Path(source), p):
+        raise IOError(f"could not move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p, jvm = _fs(spark, path)
     stream = fs.open(p)

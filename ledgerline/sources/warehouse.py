@@ -178,6 +178,21 @@ class Warehouse:
         out.write.mode("overwrite").option("partitionOverwriteMode", "static") \
             .partitionBy(*spec.partition_by).parquet(self.path(spec))
 
+    def replace_changed_days(self, df: DataFrame, spec: TableSpec) -> None:
+        """Make a date-partitioned mart equal to ``df``, writing only the days whose rows differ."""
+        new = cut_lineage(df.select(*spec.names))
+
+        def digests(rows: DataFrame, name: str) -> DataFrame:
+            total = F.sum(F.xxhash64(*spec.names).cast("decimal(38,0)"))
+            return rows.groupBy("on_date").agg(F.struct(F.count("*"), total).alias(name))
+        pairs = digests(self.read(spec), "old").join(digests(new, "new"), "on_date", "full")
+        changed = pairs.where(~F.col("old").eqNullSafe(F.col("new"))).select("on_date", F.isnull("new").alias("gone")).collect()
+        if any(day["gone"] for day in changed):
+            new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*spec.partition_by).parquet(self.path(spec))
+        elif changed:
+            new.where(F.col("on_date").isin([day["on_date"] for day in changed])).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy(*spec.partition_by).parquet(self.path(spec))
+
     # ---- audit ----
     def log(self, start: dt.datetime, end: dt.datetime, table_name: str | None, schema_name: str | None,
             status: str, message: str | None = None) -> None:

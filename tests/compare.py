@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["ft_posting_f", "ft_balance_f", "md_account_d", "md_currency_d", "md_exchange_rate_d",
-          "md_ledger_account_s", "stored_turnover", "stored_balance", "extract_lines"]
+          "md_ledger_account_s", "stored_turnover", "stored_balance", "extract_lines", "interest_rates"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

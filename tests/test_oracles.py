@@ -51,6 +51,10 @@ KEYS = {
     "overlapping_versions": ["table_name", "id", "start_a", "start_b"],
     "turnover_mart_diff": ["on_date", "account_rk"],
     "balance_range_current_rate": ["on_date", "account_rk"],
+    "flatten_dimension_versions": ["table_name", "id", "start_date"],
+    "interest_accrual": ["account_rk", "month"],
+    "ledger_correspondence": ["month", "debet_ledger_account", "credit_ledger_account"],
+    "turnover_range_any_period": ["on_date", "account_rk"],
 }
 JOBS = {
     "turnover_range": jobs.turnover_range,
@@ -97,6 +101,10 @@ JOBS = {
     "overlapping_versions": jobs.overlapping_versions,
     "turnover_mart_diff": jobs.turnover_mart_diff,
     "balance_range_current_rate": jobs.balance_range_current_rate,
+    "flatten_dimension_versions": jobs.flatten_dimension_versions,
+    "interest_accrual": jobs.interest_accrual,
+    "ledger_correspondence": jobs.ledger_correspondence,
+    "turnover_range_any_period": jobs.turnover_range_any_period,
 }
 
 

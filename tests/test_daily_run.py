@@ -172,3 +172,27 @@ def test_segments_take_the_latest_started_version_of_each_day(spark):
         holding = [(s, v) for _, s, e, v in versions if s <= at <= e]
         found = [r.rate for r in segments if r.seg_from <= at and (r.seg_to is None or at <= r.seg_to)]
         assert found == ([max(holding)[1]] if holding else [])
+
+
+LATER = {
+    "20180105/0001/ft_balance_f.csv": ["ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT", "2017-12-30;1;34;900"],
+    "20180105/0001/ft_posting_f.csv": ["OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT", "2018-01-02;1;2;10;10"],
+    "20180106/0001/ft_posting_f.csv": ["OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT", "2018-02-30;1;2;1;1"],
+}
+
+
+def test_one_run_per_drop_equals_one_run_over_all(spark, tmp_path):
+    for path, texts in (FILES | LATER).items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text("\n".join(texts) + "\n")
+    together = pipeline.run_pipeline(Warehouse(spark), lines(spark, FILES | LATER), START, END, all_postings=True)
+    single = pipeline.run_delivered_drops(Warehouse(spark), str(tmp_path), START, END)
+    assert marts(single) == marts(together)
+    assert {(str(r.on_date), r.balance_out) for r in single.read(ACCOUNT_BALANCE_F).collect() if r.account_rk == 1} == {
+        ("2017-12-30", 900), ("2018-01-01", 900), ("2018-01-02", 880), ("2018-01-03", 884), ("2018-01-04", 884)}
+    # The stage of the rejected drop is kept, that of loaded ones is gone.
+    stages = [name for load in os.listdir(f"{single.root}/stage/loads") for name in os.listdir(f"{single.root}/stage/loads/{load}")]
+    assert [name for name in stages if name.startswith("drop_date=")] == ["drop_date=2018-01-06"]
+    published = single.manifest()
+    assert marts(pipeline.run_delivered_drops(single, str(tmp_path), START, END)) == marts(together)
+    assert single.manifest() == published

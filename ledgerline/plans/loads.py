@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,37 +60,49 @@ def typed_table(records: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ())
     return records.where(F.col("table_name") == spec.name).select(*keep, *cols)
 
 
+def _faults(spec: TableSpec) -> Column:
+    """Array of the faults ``(column_name, rule)`` in one staged record of ``spec``'s table."""
+    checks = []
+    for c in spec.loaded_columns:
+        col, v = spec.col(c), F.col("fields")[c]
+        kind = _kind(col.dtype)
+        rules = []
+        if col.not_null:
+            rules.append((v.isNull(), "not_null"))
+        if kind == "date":
+            rules.append((bad_date(v), "bad_date"))
+        elif kind in ("bigint", "int", "double"):
+            rules.append((bad_number(v, kind), "bad_number"))
+        elif col.width is not None and col.cut is not None and col.cut > col.width:
+            rules.append((F.char_length(v) > col.width, "too_long"))
+        checks += [F.when(broken, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"))) for broken, rule in rules]
+    return F.filter(F.array(*checks), lambda fault: fault.isNotNull())
+
+
+def _key(spec: TableSpec) -> Column:
+    """The typed primary key of a staged record as text; NULL if the table has none or a part is missing."""
+    parts = [typed_value(F.col("fields")[k], spec, k).cast("string") for k in spec.key]
+    return F.when(reduce(Column.__and__, [p.isNotNull() for p in parts]), F.concat_ws("|", *parts))
+
+
 def validate(records: DataFrame) -> DataFrame:
-    """Every fault that makes a drop's load fail: one row per record, column and rule."""
-    parts = []
-    for spec in DETAIL_TABLES:
-        recs = records.where(F.col("table_name") == spec.name)
-        checks = []
-        for c in spec.loaded_columns:
-            col = spec.col(c)
-            v = F.col("fields")[c]
-            kind = _kind(col.dtype)
-            if col.not_null:
-                checks.append(F.when(v.isNull(), F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("rule"))))
-            if kind == "date":
-                checks.append(F.when(bad_date(v), F.struct(F.lit(c).alias("column_name"), F.lit("bad_date").alias("rule"))))
-            elif kind in ("bigint", "int", "double"):
-                checks.append(F.when(bad_number(v, kind), F.struct(F.lit(c).alias("column_name"), F.lit("bad_number").alias("rule"))))
-            elif col.width is not None and col.cut is not None and col.cut > col.width:
-                checks.append(F.when(F.char_length(v) > col.width,
-                                     F.struct(F.lit(c).alias("column_name"), F.lit("too_long").alias("rule"))))
-        if checks:
-            f = recs.select("drop_date", "file_path", "line_no", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("_f"))
-            parts.append(f.select("drop_date", "file_path", "line_no", "_f.column_name", "_f.rule"))
-        if spec.key:
-            keyed = recs.select("drop_date", "file_path", "line_no",
-                                *[typed_value(F.col("fields")[k], spec, k).alias("_k_" + k) for k in spec.key])
-            keyed = keyed.where(reduce(lambda a, b: a & b, [F.col("_k_" + k).isNotNull() for k in spec.key]))
-            groups = keyed.groupBy("drop_date", *["_k_" + k for k in spec.key]).agg(F.count(F.lit(1)).alias("_n"))
-            rep = keyed.join(groups.where(F.col("_n") > 1), ["drop_date", *["_k_" + k for k in spec.key]], "left_semi")
-            parts.append(rep.select("drop_date", "file_path", "line_no", F.lit(None).cast("string").alias("column_name"),
-                                    F.lit("repeated_key").alias("rule")))
-    return reduce(DataFrame.unionByName, parts)
+    """Every fault that makes a drop's load fail: one row per record, column and rule.
+
+    One scan checks the records of all tables. Only keyed and faulty records go on to be grouped by key, so the
+    postings, most of all records, never leave their task.
+    """
+    def of_table(make) -> Column:
+        return reduce(lambda rest, spec: F.when(F.col("table_name") == spec.name, make(spec)).otherwise(rest), DETAIL_TABLES, F.lit(None))
+
+    checked = records.select("drop_date", "file_path", "line_no", "table_name", of_table(_faults).alias("faults"),
+                             of_table(lambda spec: _key(spec) if spec.key else F.lit(None).cast("string")).alias("key"))
+    checked = checked.where(F.col("key").isNotNull() | (F.size("faults") > 0))
+    # A record without a key is a group of its own.
+    group = Window.partitionBy("drop_date", "table_name", F.coalesce("key", F.concat_ws(":", "file_path", "line_no")))
+    repeated = F.when(F.col("key").isNotNull() & (F.count("*").over(group) > 1),
+                      F.array(F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("repeated_key").alias("rule"))))
+    found = checked.withColumn("repeated", repeated).withColumn("found", F.concat("faults", F.coalesce("repeated", F.slice("faults", 1, 0))))
+    return found.select("drop_date", "file_path", "line_no", F.inline("found")).select(*FAULT_COLS)
 
 
 def loaded_records(records: DataFrame, faults: DataFrame) -> DataFrame:
@@ -111,13 +123,6 @@ def load_table(records: DataFrame, faults: DataFrame, spec: TableSpec) -> DataFr
     return picked.select(*[F.col(c) if c in spec.key else F.col("_r." + c).alias(c) for c in spec.names])
 
 
-def upsert_drop(current: DataFrame, typed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Apply one drop's typed records of a keyed table to its current content."""
-    from ledgerline.sources.warehouse import merge_rows
-    cols = [c for c in spec.loaded_columns if c not in spec.key]
-    return merge_rows(current, typed.select(*spec.names), list(spec.key), cols)
-
-
 def status_message(drop: dt.date, source_rows: int) -> str:
     return f"drop_date={drop.isoformat()};source_rows={source_rows}"
 

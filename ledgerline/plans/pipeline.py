@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import as_date
 from ledgerline.plans import balances as B
 from ledgerline.plans import turnover as T
-from ledgerline.plans.loads import status_message, typed_table, upsert_drop, validate
+from ledgerline.plans.loads import status_message, typed_table, validate
 from ledgerline.schemas import (
     ACCOUNT_BALANCE_F, ACCOUNT_TURNOVER_F, DETAIL_TABLES, DM, DS, FT_POSTING_F, LOG_STG, STAGE, STATUS_FAILURE,
     STATUS_SUCCESS, TableSpec,
@@ -103,8 +103,8 @@ def load_detail_layer(wh: Warehouse, lines: DataFrame, stop_at=None) -> list[dic
                 if spec.name == FT_POSTING_F.name:
                     versions[spec.name] = wh.write_detail_version(typed_table(records, spec), spec)
                 elif counts[drop].get(spec.name):
-                    new = upsert_drop(wh.read(spec), typed_table(records, spec), spec)
-                    versions[spec.name] = wh.write_detail_version(new, spec)
+                    columns = [c for c in spec.loaded_columns if c not in spec.key]
+                    versions[spec.name] = wh.upsert_detail(typed_table(records, spec), spec, columns)
             if stop_at:
                 stop_at(drop, "written")
             wh.publish(versions, [{

@@ -21,9 +21,10 @@ large file never has to sit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerline.functions.parsing import NULL_TOKENS, to_double
 from ledgerline.schemas import DETAIL_BY_NAME
@@ -40,17 +41,23 @@ CP1252_CHARS = "".join(bytes([b]).decode("cp1252", errors="ignore") or chr(b) fo
 FIELD = ';("(?:[^"]++|"")*+"[^;]*|[^;]*)'
 
 
-def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every ``YYYYMMDD/BRANCH/<table>.csv`` under ``folder``: ``(file_path, line_no, raw)``.
+LINE_COLUMNS = ["file_path", "line_no", "raw"]
+
+
+def text_lines(reader: DataFrameReader | DataStreamReader, folder: str, names: str = "*.csv") -> DataFrame:
+    """The raw lines of the matching files under ``folder``, with the block of the file each lies in."""
+    text = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", names).option("lineSep", "\n").text(folder)
+    return text.select(F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)$", 1).alias("file_path"),
+                       F.col("_metadata.file_block_start").alias("block"), F.col("value").cast("binary").alias("raw"))
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Lines of ``text_lines`` as ``(file_path, line_no, raw)``.
 
     Large files are read in blocks by several tasks. A line's number is the count of lines in
     the file's earlier blocks plus its place in its own, so no task has to hold a whole file.
     """
-    text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(folder)
-            .select(F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)$", 1).alias("file_path"),
-                    F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"),
-                    F.col("value").cast("binary").alias("raw")))
-    text = cut_lineage(text, "extract-lines")
+    text = cut_lineage(text.withColumn("id", F.monotonically_increasing_id()), "extract-lines")
     blocks = text.groupBy("file_path", "block").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
     earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
@@ -58,6 +65,11 @@ def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
         "file_path", (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"), "raw")
 
 
+def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every ``YYYYMMDD/BRANCH/<table>.csv`` under ``folder``: ``(file_path, line_no, raw)``."""
+    return numbered_lines(text_lines(spark.read, folder))
+
+
 def table_of(path: Column) -> Column:
     """File name without ``.csv``: the target table."""
     return F.regexp_extract(path, r"([^/]+)\.csv$", 1)

@@ -5,6 +5,8 @@ Storage rules:
 * ``ds`` tables are written as new versions in fresh folders. A versioned manifest names
   the version of each table; writing the next manifest publishes several tables at once,
   so a load changes all its tables or none (readers only ever follow a complete manifest).
+  Keyed tables lie in buckets by the month of their key's date. A drop brings mostly recent
+  dates, so an upsert rewrites a few buckets and the manifest goes on naming the others.
 * ``dm`` marts are partitioned by ``on_date``; an upsert rewrites only the touched date
   partitions (dynamic partition overwrite) from a checkpointed merge.
 * ``reset`` starts a new generation of empty tables under the same root and deletes nothing.
@@ -19,8 +21,9 @@ import json
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.schemas import (
     ALL_TABLES, DETAIL_TABLES, DS, LOG_STG, STAGE, STATUS_FAILURE, STATUS_SUCCESS, TableSpec,
@@ -29,6 +32,10 @@ from ledgerline.session import cut_lineage, fresh_folder
 from ledgerline.sources import fs
 
 
+# Months are dealt over this many buckets of a keyed detail table.
+KEY_BUCKETS = 16
+
+
 class TableExistsError(RuntimeError):
     """create-table-as target already exists."""
 
@@ -57,6 +64,12 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: list[str], columns: l
     return updated.unionByName(inserted)
 
 
+def bucket_of(spec: TableSpec) -> Column:
+    """The bucket of a row of a keyed detail table."""
+    day = next(c for c in spec.key if isinstance(spec.col(c).dtype, T.DateType))
+    return F.pmod(12 * F.year(day) + F.month(day), F.lit(KEY_BUCKETS))
+
+
 class Warehouse:
     """One warehouse rooted at a shared folder."""
 
@@ -81,7 +94,13 @@ class Warehouse:
             return {"seq": 0, "generation": 0, "tables": {}, "published": []}
         return json.loads(fs.read_text(self.spark, f"{self._manifest_dir()}/{names[-1]}"))
 
-    def publish(self, versions: dict[str, str], published: list | None = None) -> dict:
+    def manifests(self) -> list[dict]:
+        """Every state of the detail layer since it was last empty, oldest first."""
+        names = [n for n in fs.list_names(self.spark, self._manifest_dir()) if n.endswith(".json")]
+        states = [json.loads(fs.read_text(self.spark, f"{self._manifest_dir()}/{name}")) for name in names]
+        return [state for state in states if state["generation"] == self.generation]
+
+    def publish(self, versions: dict, published: list | None = None) -> dict:
         """Atomically switch the named detail tables to new versions (one manifest file)."""
         m = self.manifest()
         return self._write_manifest({**m, "tables": {**m["tables"], **versions},
@@ -108,12 +127,7 @@ class Warehouse:
             if not fs.exists(self.spark, self.path(spec)):
                 self._empty(spec).write.mode("errorifexists").partitionBy(*spec.partition_by).parquet(self.path(spec))
         if not self.manifest()["tables"]:
-            versions = {}
-            for spec in DETAIL_TABLES:
-                v = self._new_version(spec)
-                self._empty(spec).write.parquet(v)
-                versions[spec.name] = v
-            self.publish(versions)
+            self.publish({spec.name: {} for spec in DETAIL_TABLES})
 
     def _empty(self, spec: TableSpec) -> DataFrame:
         return self.spark.createDataFrame([], spec.struct)
@@ -121,13 +135,10 @@ class Warehouse:
     def _new_version(self, spec: TableSpec) -> str:
         return f"{self.path(spec)}/v-{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """Read a stored table with its declared schema."""
+    def read(self, spec: TableSpec, manifest: dict | None = None) -> DataFrame:
+        """Read a stored table with its declared schema, a detail table also as an earlier ``manifest`` names it."""
         if spec.schema_name == DS:
-            v = self.manifest()["tables"].get(spec.name)
-            if v is None:
-                return self._empty(spec)
-            return self.spark.read.schema(spec.struct).parquet(v).select(*spec.names)
+            return self._read_detail((manifest or self.manifest())["tables"].get(spec.name), spec)
         p = self.path(spec)
         if not fs.exists(self.spark, p):
             return self._empty(spec)
@@ -140,11 +151,30 @@ class Warehouse:
     def stage_append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").parquet(self.path(table, STAGE))
 
-    def write_detail_version(self, df: DataFrame, spec: TableSpec) -> str:
-        """Write a full new version of a detail table; it is invisible until published."""
+    def _read_detail(self, version: str | dict | None, spec: TableSpec) -> DataFrame:
+        """Rows of one folder, or of a keyed table's folders by bucket."""
+        folders = sorted(version.values()) if isinstance(version, dict) else [version] if version else []
+        if not folders:
+            return self._empty(spec)
+        return self.spark.read.schema(spec.struct).parquet(*folders).select(*spec.names)
+
+    def write_detail_version(self, df: DataFrame, spec: TableSpec) -> str | dict[str, str]:
+        """Write rows of a detail table to a fresh folder, keyed ones by bucket; invisible until published."""
         v = self._new_version(spec)
-        df.select(*spec.names).write.mode("errorifexists").parquet(v)
-        return v
+        df = df.select(*spec.names)
+        if not spec.key:
+            df.write.mode("errorifexists").parquet(v)
+            return v
+        df.withColumn("bucket", bucket_of(spec)).hint("rebalance", "bucket") \
+            .write.mode("errorifexists").partitionBy("bucket").parquet(v)
+        return {name: f"{v}/{name}" for name in fs.list_names(self.spark, v) if name.startswith("bucket=")}
+
+    def upsert_detail(self, source: DataFrame, spec: TableSpec, columns: list[str]) -> dict[str, str]:
+        """Merge ``source`` into a keyed detail table, writing only the buckets it touches; invisible until published."""
+        current = self.manifest()["tables"].get(spec.name) or {}
+        touched = {f"bucket={r[0]}" for r in source.select(bucket_of(spec)).distinct().collect()}
+        old = self._read_detail({name: folder for name, folder in current.items() if name in touched}, spec)
+        return {**current, **self.write_detail_version(merge_rows(old, source, list(spec.key), columns), spec)}
 
     def truncate_reload(self, df: DataFrame, spec: TableSpec) -> None:
         self.publish({spec.name: self.write_detail_version(df, spec)})

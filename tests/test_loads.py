@@ -3,6 +3,7 @@
 from ledgerline.plans.loads import load_table, status_from_log, validate
 from ledgerline.plans.pipeline import load_detail_layer
 from ledgerline.schemas import FT_BALANCE_F, MD_CURRENCY_D, MD_LEDGER_ACCOUNT_S
+from ledgerline.session import cut_lineage
 from ledgerline.sources.extracts import staged_records
 from ledgerline.sources.warehouse import Warehouse
 
@@ -78,3 +79,19 @@ def test_ledger_load_writes_only_mapped_columns(spark):
         ("20180103/0000/md_ledger_account_s.csv", 2, "А;Balance sheet;3;30102;Nostro;1;2000-01-01;".encode())]]))
     row = load_table(ok, validate(ok), MD_LEDGER_ACCOUNT_S).first()
     assert row.chapter is None and row.is_loan is None and row.chapter_name == "Balance sheet" and row.end_date is None
+
+
+def test_one_scan_finds_repeated_keys_and_faults_of_all_tables(spark):
+    posting = b"OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT"
+    found = validate(cut_lineage(staged_records(lines(spark, [
+        ("20180103/0001/ft_balance_f.csv", 1, BAL_HEADER), ("20180103/0001/ft_balance_f.csv", 2, b"2018-01-01;7.0;34;1"),
+        ("20180103/0002/ft_balance_f.csv", 1, BAL_HEADER), ("20180103/0002/ft_balance_f.csv", 2, b"01.01.2018;7;34;x"),
+        ("20180103/0002/ft_balance_f.csv", 3, b"2018-01-01;;34;1"), ("20180103/0002/ft_balance_f.csv", 4, b"2018-01-01;;35;1"),
+        ("20180110/0001/ft_balance_f.csv", 1, BAL_HEADER), ("20180110/0001/ft_balance_f.csv", 2, b"2018-01-01;7;34;1"),
+        ("20180110/0001/ft_posting_f.csv", 1, posting), ("20180110/0001/ft_posting_f.csv", 2, b"2018-01-01;1;2;3;4;"),
+        ("20180110/0001/ft_posting_f.csv", 3, b"2018-01-01;1;;3;4")]))))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert {(r.file_path[:13], r.line_no, r.column_name, r.rule) for r in found.collect()} == {
+        ("20180103/0001", 2, None, "repeated_key"), ("20180103/0002", 2, None, "repeated_key"), ("20180103/0002", 2, "balance_out", "bad_number"),
+        ("20180103/0002", 3, "account_rk", "not_null"), ("20180103/0002", 4, "account_rk", "not_null"),
+        ("20180110/0001", 3, "debet_account_rk", "not_null")}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.schemas import ACCOUNT_BALANCE_F
+from ledgerline.schemas import ACCOUNT_BALANCE_F, FT_BALANCE_F
 from ledgerline.sources.warehouse import TableExistsError, Warehouse, merge_rows
 
 SCHEMA = "on_date date, account_rk bigint, balance_out double, balance_out_rub double"
@@ -39,3 +39,18 @@ def test_mart_upsert_rewrites_only_touched_days(spark):
                    ["on_date", "account_rk"])
     got = sorted((r.on_date, r.account_rk, r.balance_out) for r in wh.read(ACCOUNT_BALANCE_F).collect())
     assert got == [(d1, 1, 1.0), (d2, 1, 3.0), (d2, 2, 4.0)]
+
+
+def test_an_upsert_of_a_keyed_table_keeps_the_files_of_other_months(spark):
+    import datetime as dt
+    november, january = dt.date(2017, 11, 30), dt.date(2018, 1, 9)
+    wh, schema = Warehouse(spark), "on_date date, account_rk long, currency_rk int, balance_out double"
+
+    def load(*rows):
+        wh.publish({FT_BALANCE_F.name: wh.upsert_detail(spark.createDataFrame(rows, schema), FT_BALANCE_F, ["currency_rk", "balance_out"])})
+        return wh.manifest()["tables"][FT_BALANCE_F.name]
+    first = load((november, 1, 34, 1.0), (january, 1, 34, 2.0), (january, 2, 34, 3.0))
+    second = load((january, 1, None, 5.0), (january, 3, 34, 6.0))
+    assert len(first) == len(second) == 2 and len(set(first.values()) & set(second.values())) == 1
+    assert sorted(map(tuple, wh.read(FT_BALANCE_F).collect())) == [
+        (november, 1, 34, 1.0), (january, 1, None, 5.0), (january, 2, 34, 3.0), (january, 3, 34, 6.0)]

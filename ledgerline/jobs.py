@@ -22,7 +22,7 @@ from ledgerline.plans import accruals
 from ledgerline.plans import balances as B
 from ledgerline.plans import reports as R
 from ledgerline.plans import turnover as T
-from ledgerline.plans.pipeline import backfill_balances, refresh_balances, run_delivered_drops, run_pipeline, store_turnover
+from ledgerline.plans.pipeline import backfill_balances, first_open_day, refresh_balances, run_delivered_drops, run_pipeline, store_turnover
 from ledgerline.plans.restatement import restate_marts
 from ledgerline.schemas import ACCOUNT_BALANCE_F, ACCOUNT_TURNOVER_F, DETAIL_TABLES, DM
 from ledgerline.session import apply_recommended_conf, cut_lineage
@@ -304,17 +304,22 @@ def balance_range_current_rate(spark, data_dir):
 
 
 def resume_balance_range(spark, data_dir):
-    """Restart an interrupted backfill: redo the mart's latest day in the period and continue to the end.
-
-    A stopped run leaves its last day partial, so that day is recomputed; redoing a day
-    that was complete writes the same rows, so restarting again changes nothing.
-    """
+    """Take over the mart of an interrupted backfill and finish it."""
     t = _tables(spark, data_dir)
-    stored = read_table(spark, data_dir, "stored_balance").select(*B.BALANCE_COLS)
-    last = R.in_period(stored, PERIOD_START, PERIOD_END).agg(F.max("on_date")).first()[0]
-    start = last or PERIOD_START
     wh = Warehouse(spark)
-    wh.create_table_as(stored, ACCOUNT_BALANCE_F)
+    wh.create_table_as(read_table(spark, data_dir, "stored_balance").select(*B.BALANCE_COLS), ACCOUNT_BALANCE_F)
+    return resume_balances(wh, t)
+
+
+def resume_balances(wh: Warehouse, t: LedgerTables) -> DataFrame:
+    """Redo the first January day that the log does not list as completed and continue to the end of the month.
+
+    A mart that came without a log stopped on its latest day. Redoing a day that was complete writes the same rows,
+    so restarting again changes nothing.
+    """
+    start = first_open_day(wh, ACCOUNT_BALANCE_F, PERIOD_START, PERIOD_END)
+    if start is None:
+        start = R.in_period(wh.read(ACCOUNT_BALANCE_F), PERIOD_START, PERIOD_END).agg(F.max("on_date")).first()[0] or PERIOD_START
     turn = T.turnover_range(t.postings, t.accounts, t.currencies, t.rates, start, PERIOD_END)
     backfill_balances(wh, t, turn, start, PERIOD_END)
     return wh.read(ACCOUNT_BALANCE_F).select(*B.BALANCE_COLS)

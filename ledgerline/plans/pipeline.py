@@ -170,6 +170,17 @@ def backfill_balances(wh: Warehouse, t: LedgerTables, turnover: DataFrame, start
         wh.upsert_mart(rows, ACCOUNT_BALANCE_F, MART_KEY)
 
 
+def first_open_day(wh: Warehouse, spec: TableSpec, start, end) -> dt.date | None:
+    """The first day of ``[start, end]`` that the log does not list as completed for a mart; None if it lists no day.
+
+    A mart may hold rows of later days, such as loaded snapshots, so its latest date does not tell where a run stopped.
+    """
+    done = wh.audit().where((F.col("table_name") == spec.name) & (F.col("schema_name") == DM) & (F.col("status") == STATUS_SUCCESS))
+    days = {r[0] for r in done.select("message").distinct().collect()}
+    period = [as_date(start) + dt.timedelta(n) for n in range((as_date(end) - as_date(start)).days + 1)]
+    return next((day for day in period if day.isoformat() not in days), as_date(end)) if days else None
+
+
 def refresh_balances(wh: Warehouse, t: LedgerTables, turnover: DataFrame, start, end) -> None:
     """Make the balance mart what a fresh build from the loaded snapshots gives, writing only days that differ.
 

@@ -2,7 +2,7 @@
 
 from ledgerline.plans.loads import load_table, status_from_log, validate
 from ledgerline.plans.pipeline import load_detail_layer
-from ledgerline.schemas import FT_BALANCE_F, MD_CURRENCY_D, MD_LEDGER_ACCOUNT_S
+from ledgerline.schemas import FT_BALANCE_F, FT_POSTING_F, MD_ACCOUNT_D, MD_CURRENCY_D, MD_EXCHANGE_RATE_D, MD_LEDGER_ACCOUNT_S
 from ledgerline.session import cut_lineage
 from ledgerline.sources.extracts import staged_records
 from ledgerline.sources.warehouse import Warehouse
@@ -95,3 +95,25 @@ def test_one_scan_finds_repeated_keys_and_faults_of_all_tables(spark):
         ("20180103/0001", 2, None, "repeated_key"), ("20180103/0002", 2, None, "repeated_key"), ("20180103/0002", 2, "balance_out", "bad_number"),
         ("20180103/0002", 3, "account_rk", "not_null"), ("20180103/0002", 4, "account_rk", "not_null"),
         ("20180110/0001", 3, "debet_account_rk", "not_null")}
+
+
+def test_postings_are_replaced_and_dimensions_upserted(spark):
+    posting = b"OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT;SOURCE_SYSTEM"
+    account = b"DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;ACCOUNT_RK;ACCOUNT_NUMBER;CHAR_TYPE;CURRENCY_RK;CURRENCY_CODE"
+    rate = b"DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_RK;REDUCED_COURCE;CODE_ISO_NUM"
+    recs = staged_records(lines(spark, [
+        ("20180103/0001/ft_posting_f.csv", 1, posting), ("20180103/0001/ft_posting_f.csv", 2, b"2018-01-01;1;2;3;3;A"),
+        ("20180110/0001/ft_posting_f.csv", 1, posting), ("20180110/0001/ft_posting_f.csv", 2, b"09-01-2018;1;2;3.50;;A"),
+        ("20180110/0001/ft_posting_f.csv", 3, b"09-01-2018;1;2;3.5;;A"), ("20180110/0001/ft_posting_f.csv", 4, b"09-01-2018;1;2;3.5;;B"),
+        ("20180103/0001/md_account_d.csv", 1, account), ("20180103/0001/md_account_d.csv", 2, b"2018-01-01;2999-12-31;7;30102810000000000007X;A;34.0;0643"),
+        ("20180110/0001/md_account_d.csv", 1, account), ("20180110/0001/md_account_d.csv", 2, b"01.01.2018;2018-01-31;7;30102810000000000007;B;34;643"),
+        ("20180103/0000/md_exchange_rate_d.csv", 1, rate), ("20180103/0000/md_exchange_rate_d.csv", 2, b"2018-01-01;2018-01-01;44;57.60;840"),
+        ("20180103/0000/md_exchange_rate_d.csv", 3, b"2018-01-02;;44;58;840"),
+        ("20180110/0000/md_exchange_rate_d.csv", 1, rate), ("20180110/0000/md_exchange_rate_d.csv", 2, b"2018-01-01;2018-01-01;44;NA;840")]))
+    faults = validate(recs)
+
+    def loaded(spec):
+        return sorted((tuple(str(v) for v in row) for row in load_table(recs, faults, spec).collect()))
+    assert loaded(FT_POSTING_F) == [("2018-01-09", "1", "2", "3.5", "None")] * 2
+    assert loaded(MD_ACCOUNT_D) == [("2018-01-01", "2018-01-31", "7", "30102810000000000007", "B", "34", "643")]
+    assert loaded(MD_EXCHANGE_RATE_D) == [("2018-01-01", "2018-01-01", "44", "None", "840"), ("2018-01-02", "None", "44", "58.0", "840")]

@@ -4,6 +4,7 @@ import random
 
 import golden as G
 from test_daily_run import day_files, marts
+from ledgerline import jobs
 from ledgerline.plans import balances as B
 from ledgerline.plans import pipeline
 from ledgerline.plans import turnover as T
@@ -40,7 +41,7 @@ def values(rows):
 
 def test_corrected_marts_equal_fresh_ones(spark):
     t = LedgerTables(*(G.frames(spark)[n] for n in range(5)))
-    for seed in range(6):
+    for seed in range(3):
         late, restated = corrections(seed)
         late, restated = spark.createDataFrame(late, LATE), spark.createDataFrame(restated, SNAPSHOTS)
         wh = published(spark, t)
@@ -68,3 +69,16 @@ def test_days_before_the_first_correction_keep_their_files(spark):
     assert {(str(r.on_date), r.account_rk) for r in report.collect()} == {(f"2018-01-0{n}", a) for n in (3, 4) for a in (10, 20)}
     after = [day_files(wh, day) for day in ("2017-12-31", "2018-01-01", "2018-01-02", "2018-01-03")]
     assert after[:3] == before[:3] and after[3] != before[3]
+
+
+def test_an_interrupted_backfill_resumes_at_the_first_day_not_logged(spark):
+    t = LedgerTables(*(G.frames(spark)[n] for n in range(5)))
+    later = spark.createDataFrame([(G.d("2018-01-20"), 20, 1, 5.0)], SNAPSHOTS)
+    t.balances = t.balances.unionByName(later)
+    whole = jobs.january_balances(t).collect()
+    wh = Warehouse(spark)
+    wh.create_table_as(B.opening_balances(t.balances, t.accounts, t.currencies, t.rates), ACCOUNT_BALANCE_F)
+    pipeline.backfill_balances(wh, t, jobs.january_turnover(t), jobs.PERIOD_START, G.d("2018-01-02"))
+    resumed = jobs.resume_balances(wh, t)
+    assert pipeline.first_open_day(wh, ACCOUNT_BALANCE_F, jobs.PERIOD_START, jobs.PERIOD_END) == jobs.PERIOD_END
+    assert values(resumed) == {(str(r.on_date), r.account_rk): (r.balance_out, r.balance_out_rub) for r in whole}

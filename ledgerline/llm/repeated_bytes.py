@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import cut_lineage
@@ -26,7 +26,8 @@ GRAMS = LENGTH - ANCHOR + 1
 BLOCK = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ODD = 0xD6E8FEB86659FD93
-LAST_ID = (1 << 63) - 1
+# Ids from here on stand for rows without one.
+LAST_ID = (1 << 63) - 1 - (1 << 40)
 
 
 def _mixed(words: np.ndarray) -> np.ndarray:
@@ -77,9 +78,18 @@ def _stretches(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents with the id they are compared by and a key that tells rows of one id apart."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
-                       F.xxhash64("text").bitwiseAND(F.lit((1 << 24) - 1)).alias("key"), "text")
+    """Documents with an id and a key that tells rows of one id apart.
+
+    Any number of rows may lack an id: theirs starts at ``LAST_ID`` and holds the upper part of the text's hash.
+    """
+    digest = F.xxhash64("text")
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID) + F.shiftrightunsigned(digest, 24)).alias("doc"),
+                       digest.bitwiseAND(F.lit((1 << 24) - 1)).alias("key"), "text")
+
+
+def _rank(doc: str = "doc") -> Column:
+    """What documents are compared by: all rows without an id are equal and come last."""
+    return F.least(doc, F.lit(LAST_ID))
 
 
 def _packed(key: int, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -126,9 +136,9 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     texts = _keyed(docs)
     by_anchor, by_stretch = Window.partitionBy("anchor"), Window.partitionBy("anchor", "stretch")
     stretches = texts.mapInArrow(_find_stretches, "anchor long, stretch long, doc long, place long")
-    shared = (stretches.withColumn("several", F.min("doc").over(by_anchor) < F.max("doc").over(by_anchor))
+    shared = (stretches.withColumn("several", F.min(_rank()).over(by_anchor) < F.max(_rank()).over(by_anchor))
               .withColumn("differ", F.min("stretch").over(by_anchor) < F.max("stretch").over(by_anchor)).where("several")
-              .withColumn("repeated", F.min("doc").over(by_stretch) < F.col("doc")).where("repeated OR differ"))
+              .withColumn("repeated", F.min(_rank()).over(by_stretch) < _rank()).where("repeated OR differ"))
     shared = cut_lineage(shared.select("anchor", "doc", "place", "repeated"), "stretches")
     key = F.shiftrightunsigned("place", 38).alias("key")
     open_ = shared.where("NOT repeated").groupBy("doc", key).agg(F.collect_list(F.struct("anchor", "place")).alias("open"))
@@ -136,7 +146,7 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     windows = (texts.join(open_, ["doc", "key"]).select("doc", "text", "open")
                .mapInArrow(_find_windows, "anchor long, doc long, place long, windows array<long>").repartition("anchor")
                .select("anchor", "doc", "place", F.posexplode("windows").alias("nth", "window")))
-    later = windows.withColumn("first", F.min("doc").over(Window.partitionBy("anchor", "window"))).where("first < doc")
+    later = windows.withColumn("first", F.min(_rank()).over(Window.partitionBy("anchor", "window"))).where(F.col("first") < _rank())
     one = F.expr("(place & -64L) + shiftleft(cast(nth AS long), 6)").alias("place")
     found = shared.where("repeated").select("doc", "place").unionByName(later.select("doc", one))
     return found.groupBy("doc", key).agg(F.collect_list("place").alias("places"))

@@ -179,3 +179,15 @@ def test_shards_of_nothing_and_of_empty_rows(spark):
     assert {r.shard for r in byte_shards.balanced_shards(table, 4, ["id"]).collect()} == {0}
     with pytest.raises(ValueError):
         byte_shards.balanced_shards(table, 0, ["id"])
+
+
+def test_many_rows_without_an_id_keep_their_own_texts(spark):
+    passage = "a passage of more than fifty bytes that every document has "
+    rows = [(1, passage)] + [(None, passage * (n % 3 // 2) + f"{n:05d}" * (1 + n % 17)) for n in range(30_000)]
+    found = repeated_bytes.remove_repeated(spark.createDataFrame(rows, DOCS)).groupBy("n_bytes", "n_removed").count()
+    want = {}
+    for _, text in rows[1:]:
+        size = len(text), len(passage) if text.startswith(passage) else 0
+        want[size] = want.get(size, 0) + 1
+    want[len(passage), 0] = want.get((len(passage), 0), 0) + 1
+    assert {(r.n_bytes, r.n_removed): r["count"] for r in found.collect()} == want

@@ -3,8 +3,8 @@
 Every page scores its containers by the running text they hold, and widens the best one to the containers around
 it that add a headline or more running text. The tag-and-class path of the result, with digits generalised, is the
 page's vote. The pages are then extracted again, each from the path with most votes in its host that covers most of
-its own article, as a host may have several templates. If none does, the host's first path counts, and a page
-without text there keeps its own best container.
+its own article, as a host may have several templates. A page that no voted path fits keeps its own best container
+if that holds sentences; a long box of other text does not replace the short article on the host's path.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,10 @@ CONTAINERS = frozenset("""html head body main article section div table tbody tr
 dialog menu details""".split())
 INLINE = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u
 var wbr""".split())
+# Elements without content, and headings, which stay whatever their names.
+NEVER_PARTS = frozenset("""area base br col embed hr img input link meta source track wbr h1 h2 h3 h4 h5 h6 a""".split())
+# Open elements that a new one of these tags ends, as far up as the table around it.
+IMPLIED_ENDS = {"td": {"td"}, "tr": {"tr", "td"}, "tbody": {"tbody", "tr", "td"}}
 LEFT_OUT = frozenset("nav footer aside dialog menu".split())
 # Class, id and role words of page parts that are not the article.
 PARTS = re.compile(
@@ -39,8 +44,14 @@ PARTS = re.compile(
 # Those that also name the layout around an article, as in "has-sidebar".
 LAYOUT = frozenset("sidebar side menu nav navbar navigation toolbar header masthead footer share social widget search login banner".split())
 HEADERS = frozenset(["header", "masthead"])
+# Layout words that on a paragraph, figure or piece of text only say where it stands.
+PLACES = LAYOUT - {"share", "social", "widget", "banner"}
 # What a container is: page text, the layout or some other part by its name, a part by its tag, or never text.
 TEXT, BY_LAYOUT, BY_NAME, BY_TAG, NEVER = range(5)
+LONGEST_PATH = 300
+SENTENCE_END = re.compile(r"[.!?\u2026](?=\s|$)|[\u3002\uff01\uff1f]")
+# A page's own container is an article, whatever its host says, from so many sentences on.
+LEAST_SENTENCES = 5
 # Share of a container's score that also counts for the one around it.
 PASSED_ON = 0.7
 FAVOURED = {"article": 1.5, "main": 1.2}
@@ -48,11 +59,24 @@ FAVOURED = {"article": 1.5, "main": 1.2}
 LEAST_ADDED = 0.1
 
 
+def _given(attributes: str) -> dict[str, str]:
+    return {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
+
+
+def _names(given: dict[str, str]) -> str:
+    return " ".join(given.get(name, "") for name in ("class", "id", "role"))
+
+
+def _hidden(given: dict[str, str]) -> bool:
+    return "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
+
+
 class _Page:
     """Containers of one page, each with its path, its parent and whether it is left out, and the text in them."""
 
     def __init__(self, source: str) -> None:
         self.paths, self.tags, self.parents, self.parts, self.named = [""], [""], [0], [TEXT], [False]
+        self.inside = [False]
         self.texts: list[tuple[int, str]] = []
         self.links, self.headlines = [0], [0]
         open_, at, linked = [0], 0, False
@@ -67,25 +91,38 @@ class _Page:
                 linked = not mark["end"]
             elif tag == "h1":
                 self.headlines[open_[-1]] += not mark["end"]
-            if tag not in CONTAINERS:
+            if not tag:
+                continue
+            if self.tags[open_[-1]] == "p" and tag not in INLINE and not mark["end"]:
+                # A paragraph ends where the next block starts.
+                open_.pop()
+            if tag not in CONTAINERS and self.tags[open_[-1]] != tag and (mark["end"] or not self._is_part(tag, mark["attributes"])):
                 continue
             if mark["end"]:
                 depth = next((d for d in range(len(open_) - 1, 0, -1) if self.tags[open_[d]] == tag), None)
                 del open_[depth or len(open_):]
-            elif not mark["attributes"].endswith("/"):
+                continue
+            while self.tags[open_[-1]] in IMPLIED_ENDS.get(tag, ()):
+                open_.pop()
+            if not mark["attributes"].endswith("/"):
                 open_.append(self._add(tag, mark["attributes"], open_[-1]))
         self.texts.append((open_[-1], html.unescape(source[at:])))
         self.left_out = self._left_out()
 
+    def _is_part(self, tag: str, attributes: str) -> bool:
+        """Whether an element that is no container is an advert, a notice or another part that is not the article."""
+        if not attributes or tag in NEVER_PARTS:
+            return False
+        given = _given(attributes)
+        return _hidden(given) or bool({name.lower() for name in PARTS.findall(_names(given))} - PLACES)
+
     def _add(self, tag: str, attributes: str, parent: int) -> int:
-        given = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-        names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        inside = any(self.paths[parent].find(f">{t}") >= 0 for t in FAVOURED)
-        hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-        found = {name.lower() for name in PARTS.findall(names)}
+        given = _given(attributes)
+        inside = self.inside[parent]
+        found = {name.lower() for name in PARTS.findall(_names(given))}
         # The header of an article holds its headline.
         found -= HEADERS if inside else frozenset()
-        if hidden or tag == "head":
+        if _hidden(given) or tag == "head" or tag not in CONTAINERS:
             part = NEVER
         elif tag in LEFT_OUT:
             part = BY_TAG
@@ -94,7 +131,10 @@ class _Page:
         else:
             part = BY_LAYOUT if found <= LAYOUT else BY_NAME
         own = ".".join([tag, *sorted(re.sub(r"\d+", "0", given.get("class", "")).split())])
-        self.paths.append(f"{self.paths[parent]}>{own}")
+        path = f"{self.paths[parent]}>{own}"
+        # A long path is known by its hash, which its children extend, so deep pages take no more memory than flat ones.
+        self.paths.append(path if len(path) <= LONGEST_PATH else xxhash.xxh3_128_hexdigest(path))
+        self.inside.append(inside or tag in FAVOURED)
         self.tags.append(tag)
         self.parents.append(parent)
         self.links.append(0)
@@ -164,14 +204,17 @@ class _Page:
         return self.paths[best]
 
     def article(self, paths: list[str]) -> str:
-        """The text on the first path that covers most of the page's own article."""
-        own = self.text(self.best())
-        texts = []
+        """The text on the first path that covers most of the page's own article, else that article.
+
+        If the article hardly has sentences, it may be a list or a box, and the first path with text counts.
+        """
+        own, present, first = self.text(self.best()), set(self.paths), ""
         for path in paths:
-            texts.append(self.text(path))
-            if 2 * len(texts[-1]) > len(own):
-                return texts[-1]
-        return texts[0] if texts and texts[0] else own
+            text = self.text(path) if path in present else ""
+            if 2 * len(text) > len(own):
+                return text
+            first = first or text
+        return own if len(SENTENCE_END.findall(own)) >= LEAST_SENTENCES else first or own
 
     def text(self, path: str) -> str:
         """The text on a path, white space joined, without the parts left out."""

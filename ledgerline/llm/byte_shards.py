@@ -17,13 +17,14 @@ def balanced_shards(rows: DataFrame, shards: int, order: list[str], size: str =
     partition reports its total of ``size``, and a running sum of those totals gives every row its global byte
     offset. The whole is cut at equal byte targets, a row going where its middle byte falls, so a shard misses
     its target by at most one row. A null or negative size counts as zero bytes; if there are no bytes at all,
-    every row goes to shard 0. An empty table gives an empty result.
+    every row goes to shard 0. An empty table gives an empty result. Columns named ``shard`` or ``slot`` are replaced.
 
     Only one total per partition reaches the driver. Wide rows should be sharded by key and size, and joined
     back where they are written.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
+    rows = rows.drop("shard", "slot")
     taken = {name.lower() for name in rows.columns}
     part, before, nth = (next(n for n in (f"_{stem}{i or ''}" for i in itertools.count()) if n not in taken)
                          for stem in ("part", "before", "nth"))
@@ -42,6 +43,6 @@ def balanced_shards(rows: DataFrame, shards: int, order: list[str], size: str =
     middle = 2 * F.col(before) + sized
     shard = F.least(F.floor(middle / F.lit(max(2 * total, 1)) * shards), F.lit(shards - 1)).cast("int")
     placed = cut_lineage(placed.withColumn("shard", shard).drop(before), "shards")
-    firsts = placed.groupBy("shard").agg(F.min(nth).alias("_first"))
-    return (placed.join(F.broadcast(firsts), "shard").withColumn("slot", F.col(nth) - F.col("_first"))
+    firsts = placed.groupBy("shard").agg(F.min(nth).alias(before))
+    return (placed.join(F.broadcast(firsts), "shard").withColumn("slot", F.col(nth) - F.col(before))
             .select(*rows.columns, "shard", "slot"))

@@ -113,7 +113,9 @@ def one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MA
     """``docs`` with one row of every near-duplicate group: that of its smallest doc_id, null ids last."""
     groups = near_duplicate_groups(docs, size, max_bits)
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("first")
-    keep = groups.groupBy("root").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    return keyed.join(keep, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    keep = groups.groupBy("root").agg(first).select("first.doc_id", "first.text_key")
+    # A name that no column of the documents has.
+    key = "text_key" + "_" * max(map(len, docs.columns))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    same = keyed["doc_id"].cast("long").eqNullSafe(keep["doc_id"]) & (keyed[key] == keep["text_key"])
+    return keyed.join(keep, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)

@@ -272,5 +272,5 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float =
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item; rows with a null id stay."""
-    leaked = benchmark_leaks(docs, benchmark, least_share).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").cast("long") == F.col("_leaked"), "left_anti")
+    leaked = benchmark_leaks(docs, benchmark, least_share).select("doc_id").distinct()
+    return docs.join(leaked, docs["doc_id"].cast("long") == leaked["doc_id"], "left_anti")

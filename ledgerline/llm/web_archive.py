@@ -30,6 +30,8 @@ DATE = "2000-01-01T00:00:00Z"
 FILES = "temporary string, name string, records long, bytes long"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 END = b"\r\n"
+# The standard's name for a revisit whose payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _record_id(page: int | None, digest: str) -> str:
@@ -44,6 +46,7 @@ def _record(page: int | None, url: str | None, payload: bytes, digest: str, refe
             "WARC-Target-URI": None if url is None else urllib.parse.quote(url, safe="%/:?#[]@!$&'()*+,;=~"),
             "WARC-Payload-Digest": f"sha256:{digest}", "Page-ID": page, "Content-Type": "application/http; msgtype=response",
             "WARC-Refers-To": None if refers is None else _record_id(refers, digest), "Refers-To-Page-ID": refers,
+            "WARC-Profile": None if refers is None else SAME_PAYLOAD,
             "Content-Length": len(block)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in head.items() if value is not None)
     return gzip.compress(b"WARC/1.1\r\n" + lines.encode() + END + block + END + END, 6, mtime=0)
@@ -153,7 +156,8 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], RECORD_NAMES)
 
-    return manifest.select("name").repartition("name").mapInArrow(run, RECORDS)
+    # The list of files is tiny, so the planner would read all of them in one task unless told their number.
+    return manifest.select("name").repartition(max(1, manifest.count()), "name").mapInArrow(run, RECORDS)
 
 
 RECORD_NAMES = [column.split()[0] for column in RECORDS.split(", ")]

@@ -191,3 +191,13 @@ def test_many_rows_without_an_id_keep_their_own_texts(spark):
         want[size] = want.get(size, 0) + 1
     want[len(passage), 0] = want.get((len(passage), 0), 0) + 1
     assert {(r.n_bytes, r.n_removed): r["count"] for r in found.collect()} == want
+
+
+def test_columns_of_any_name_pass_through(spark):
+    docs = spark.createDataFrame([(1, "one two three", "a"), (2, "one two three", "b"), (3, "something else", "c")], "doc_id long, text string, kind string")
+    for name in ("_id", "text_key", "_first", "shard"):
+        named = docs.withColumnRenamed("kind", name)
+        assert sorted(map(tuple, fingerprints.one_per_group(named).collect())) == [(1, "one two three", "a"), (3, "something else", "c")]
+        placed = byte_shards.balanced_shards(named.withColumn("size", F.lit(1)), 3, ["doc_id"], "size")
+        assert placed.columns == [*(c for c in named.columns if c not in ("shard", "slot")), "size", "shard", "slot"]
+        assert sorted((r.doc_id, r.shard, r.slot) for r in placed.collect()) == [(1, 0, 0), (2, 1, 0), (3, 2, 0)]

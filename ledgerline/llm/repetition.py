@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 WHITE = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_longest_repeat")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_longest_repeat", "n_phrase_words")
 SCHEMA = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean"
 # Words sorted together: short documents share one suffix array, a longer one has its own.
 BATCH_WORDS = 1 << 17
@@ -26,11 +26,16 @@ BATCH_WORDS = 1 << 17
 
 @dataclass(frozen=True)
 class RepetitionRules:
-    """Limits of the rules; percentages are of the document's words."""
+    """Limits of the rules; percentages are of the document's words.
+
+    ``window`` is the length of the repeats that the base rule and the longest repeat look at, ``phrase`` the shorter
+    one from which repeats count towards the covered share.
+    """
     min_words: int = 20
     window: int = 8
     max_window_percent: int = 30
-    max_covered_percent: int = 30
+    phrase: int = 4
+    max_covered_percent: int = 40
     max_longest_percent: int = 20
 
 
@@ -82,12 +87,20 @@ def repeat_lengths(codes: np.ndarray, least: int) -> np.ndarray:
     return longest
 
 
-def _repeats(documents: list[list[bytes]], window: int) -> list[tuple[int, int]]:
-    """Words covered by repeats of at least ``window`` words, and the longest repeat, for each document."""
+def _covered(longest: np.ndarray, least: int) -> np.ndarray:
+    """How many items before each position lie in a repeat of at least ``least`` items."""
+    starts = np.flatnonzero(longest >= least)
+    n = len(longest)
+    steps = np.bincount(starts, minlength=n + 1) - np.bincount(starts + longest[starts], minlength=n + 1)
+    return np.concatenate(([0], np.cumsum(np.cumsum(steps)[:-1] > 0)))
+
+
+def _repeats(documents: list[list[bytes]], window: int, phrase: int) -> list[tuple[int, int, int]]:
+    """For each document: words in repeats of at least ``window`` words, the longest of these, words in repeated phrases."""
     lengths = np.fromiter(map(len, documents), np.int64, len(documents))
     total = int(lengths.sum())
     if not total:
-        return [(0, 0)] * len(documents)
+        return [(0, 0, 0)] * len(documents)
     # A number per different word of each document: no repeat can then cross into another document.
     codes, base = np.empty(total, np.int64), 0
     ends = np.cumsum(lengths)
@@ -95,11 +108,10 @@ def _repeats(documents: list[list[bytes]], window: int) -> list[tuple[int, int]]
         number = dict(zip(dict.fromkeys(words), range(base, base + len(words))))
         codes[end - len(words):end] = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
         base += len(number)
-    longest = repeat_lengths(codes, window)
-    starts = np.flatnonzero(longest)
-    steps = np.bincount(starts, minlength=total + 1) - np.bincount(starts + longest[starts], minlength=total + 1)
-    covered = np.concatenate(([0], np.cumsum(np.cumsum(steps)[:-1] > 0)))
-    return [(int(covered[end] - covered[end - size]), int(longest[end - size:end].max(initial=0)))
+    longest = repeat_lengths(codes, min(window, phrase))
+    windows, phrases = _covered(longest, window), _covered(longest, phrase)
+    longest[longest < window] = 0
+    return [(int(windows[end] - windows[end - size]), int(longest[end - size:end].max(initial=0)), int(phrases[end] - phrases[end - size]))
             for size, end in zip(lengths.tolist(), ends.tolist())]
 
 
@@ -112,12 +124,12 @@ def _plain_counts(text: str, words: list[bytes]) -> tuple[int, int, int, int]:
 def judged(texts: list[str], rules: RepetitionRules) -> Iterator[list]:
     """The counts and verdicts of each text, in the order of ``SCHEMA``."""
     words = [text.encode().split() for text in texts]
-    for text, own, (covered, longest) in zip(texts, words, _repeats(words, rules.window)):
+    for text, own, (repeated, longest, covered) in zip(texts, words, _repeats(words, rules.window, rules.phrase)):
         n = len(own)
-        failed = n < rules.min_words or 100 * covered > rules.max_window_percent * n
+        failed = n < rules.min_words or 100 * repeated > rules.max_window_percent * n
         kept = (not failed and 100 * covered <= rules.max_covered_percent * n
                 and 100 * longest <= rules.max_longest_percent * n)
-        yield [*_plain_counts(text, own), covered, longest, failed, kept]
+        yield [*_plain_counts(text, own), repeated, longest, covered, failed, kept]
 
 
 def _judged_column(texts: pa.Array, rules: RepetitionRules) -> list[list]:
@@ -135,14 +147,14 @@ def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules(
     """One row per row of ``docs`` with its counts and verdict; a null text counts as having no words.
 
     ``n_words``, ``word_chars``, ``n_symbols`` and ``n_dup_lines`` describe the text, ``n_repeat_words`` the
-    words inside repeated windows and ``n_longest_repeat`` the longest repeated run of words. ``base_failed``
-    marks texts that are too short or mostly repeated windows; ``kept`` also applies the limits on the covered
-    share and on the longest repeat. Repeated rows each get their own row.
+    words inside repeated windows, ``n_longest_repeat`` the longest repeated run of words and ``n_phrase_words`` the
+    words inside repeats of any kind, short phrases included. ``base_failed`` marks texts that are too short or mostly
+    repeated windows; ``kept`` also applies the limits on the share of ``n_phrase_words`` and on the longest repeat. Repeated rows each get their own row.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _judged_column(batch.column(1), rules)
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 6 + [pa.bool_()] * 2)]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * len(COUNTS) + [pa.bool_()] * 2)]
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *COUNTS, "base_failed", "kept"])
 

@@ -138,6 +138,8 @@ def test_repetition_counts_match_brute_force(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choices("abc", k=rng.randint(0, 90))) for _ in range(40)]
     texts += ["a b c d e f g h " * 2, "# one\n# one\n\n \n|x|", None, "", "word " * 200, " ".join(map(str, range(30)))]
+    # Short phrases that come back between other words.
+    texts += [" ".join(f"order it right now {i} and pay much later {i * i + 100}" for i in range(9))]
     rows = list(enumerate(texts)) + [(0, texts[0]), (None, "x")]
     docs = spark.createDataFrame(rows, DOCS).withColumn("kept", F.lit("clash"))
     found = sorted(map(tuple, repetition.repetition_report(docs).collect()), key=str)
@@ -146,11 +148,14 @@ def test_repetition_counts_match_brute_force(spark):
         text = text or ""
         words = WORD.findall(text)
         lines = [line for line in text.split("\n") if WORD.search(line)]
-        covered, longest = slow_repeats(words, 8)
+        (covered, longest), (phrases, _) = slow_repeats(words, 8), slow_repeats(words, 4)
         failed = len(words) < 20 or 100 * covered > 30 * len(words)
         expected.append((doc, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
-                         covered, longest, failed, not failed and 100 * longest <= 20 * len(words)))
+                         covered, longest, phrases, failed,
+                         not failed and 100 * longest <= 20 * len(words) and 100 * phrases <= 40 * len(words)))
     assert found == sorted(expected, key=str)
+    scattered = expected[len(texts) - 1]
+    assert scattered[5] == 0 and not scattered[-2] and not scattered[-1]
     kept = repetition.only_kept(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r[0] for r in expected if r[-1])

@@ -2,7 +2,7 @@
 
 The model file is read once per Python worker and rebuilt as a ``tokenizers`` pipeline: its normaliser, the
 marker that stands for white space, its pieces with their scores, and byte fallback. New words are then encoded
-in batches on several threads, and verified against the ``sentencepiece`` library.
+in batches on several threads, and each is verified against the ``sentencepiece`` library.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ SCHEMA = "doc_id long, ids array<int>, n_tokens int, n_mended int, decodes boole
 WORD = re.compile(" +[^ ]*")
 # Words remembered by one Python worker before it starts afresh.
 KNOWN_WORDS = 400_000
-# New words of each batch whose ids are compared with the sentencepiece library.
-VERIFIED_WORDS = 1_000
 # Characters encoded at once, which bounds the memory of the encodings.
 BATCH_CHARS = 1 << 22
 
@@ -79,9 +77,9 @@ class PieceCodec:
 
     A word is a run of spaces and the characters up to the next space. As long as no piece runs on from one
     word into the next, which is checked on loading, the ids of a text are those of its words in a row. New
-    words are encoded in one multithreaded call. Runs of spaces, whose pieces have equal scores, and a sample
-    of every batch are compared with the ``sentencepiece`` library; where they differ, the library's ids are
-    taken and the word is counted as mended.
+    words are encoded in one multithreaded call and compared with the ``sentencepiece`` library; where they
+    differ, as pieces of equal score allow, the library's ids are taken and the word is counted as mended.
+    The ids of a text thus never depend on the texts around it.
     """
 
     def __init__(self, model: bytes, threads: int = 1) -> None:
@@ -89,8 +87,9 @@ class PieceCodec:
         parsed = proto.ModelProto.FromString(model)
         norm = parsed.normalizer_spec
         if any(MARK in p.piece.lstrip(MARK) for p in parsed.pieces) or not norm.add_dummy_prefix \
-                or norm.remove_extra_whitespaces or not norm.escape_whitespaces:
-            raise ValueError("the model joins words or drops spaces; use build_tokenizer on whole texts")
+                or not norm.escape_whitespaces or parsed.trainer_spec.treat_whitespace_as_suffix:
+            raise ValueError("the model's pieces join words; use build_tokenizer on whole texts")
+        self.trims = norm.remove_extra_whitespaces
         self.tokenizer = build_tokenizer(model)
         self.whole = build_tokenizer(model)
         self.tokenizer.normalizer = normalizers.Sequence([])
@@ -107,6 +106,8 @@ class PieceCodec:
         """The ids of each text as packed 32-bit integers, and how many of its words were mended."""
         if self.charsmap:
             texts = [self.charsmap.normalize_str(text) for text in texts]
+        if self.trims:
+            texts = [" ".join(filter(None, text.split(" "))) for text in texts]
         words = [WORD.findall(" " + text) if text else [] for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
@@ -125,8 +126,8 @@ class PieceCodec:
         ends = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int64).tolist()
         packed = ids.tobytes()
         self.known.update((word, packed[4 * start:4 * end]) for word, start, end in zip(words, ends, ends[1:]))
-        # Runs of spaces have pieces of equal score, so they are always verified; other words by sample.
-        verify = [word for word in words if word.startswith("  ")] + [word for word in words if word != " "][:VERIFIED_WORDS]
+        # Alone, a last space or a space mark at the end would be trimmed by the library, which a text's inner words are not.
+        verify = [word for word in words if word != " " and not (self.trims and word.endswith(MARK))]
         for word, true in zip(verify, self.check.encode([word[1:] for word in verify])):
             true = np.array(true, np.int32).tobytes()
             if self.known[word] != true:
@@ -171,8 +172,8 @@ def encode(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
 
     The whole ``text`` is encoded, without begin and end marks; a null or empty text has no ids. ``n_mended``
     counts words whose ids had to be taken from the ``sentencepiece`` library. ``decodes`` says whether
-    decoding the ids gives the text back: false only where the model's normaliser changes the text or a
-    character has neither a piece nor bytes to fall back on. Repeated rows each get their own row.
+    decoding the ids gives the text back: false only where the model's normaliser changes the text, its spaces
+    included, or a character has neither a piece nor bytes to fall back on. Repeated rows each get their own row.
     """
     docs.sparkSession.sparkContext.addFile(model_path)
     name = os.path.basename(model_path)

@@ -1,15 +1,16 @@
 """WARC archives written in page order by many tasks, and read back.
 
-Records are range-sorted by page, so the same pages give the same files. Each task rolls to a new file once
-the compressed size is reached. Files get temporary names first; a stored manifest of the successful attempts
-says which ones are renamed, and readers open only what the final manifest lists. Leftovers of lost tasks are
-thus never read.
+Records are range-sorted by page between boundaries that depend on the pages alone, so the same pages give the
+same files. Each task rolls to a new file once the compressed size is reached. Files get temporary names first; a
+stored manifest of the successful attempts says which ones are renamed, and readers open only what the final
+manifest, in the folder ``manifest`` beside the files, lists. Leftovers of lost tasks are thus never read.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
+import math
 import urllib.parse
 import uuid
 import zlib
@@ -18,7 +19,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.session import cut_lineage
@@ -26,6 +27,11 @@ from ledgerline.session import cut_lineage
 # Pages with less content are always stored in full.
 LEAST_REVISIT = 100
 FILE_BYTES = 256 << 20
+# Content of one range of pages: large in a large archive, smaller where that gives the first tasks something to do.
+RANGE_BYTES = 1 << 30
+SMALL_RANGE_BYTES, SMALL_RANGES = 16 << 20, 64
+# Pages looked at for each boundary.
+SAMPLED = 100
 DATE = "2000-01-01T00:00:00Z"
 FILES = "temporary string, name string, records long, bytes long"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -60,6 +66,34 @@ def _first_copies(pages: DataFrame, least: int) -> DataFrame:
     return keys.join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
+def _ranges(pages: DataFrame) -> tuple[int, Column]:
+    """The number of ranges the pages are written in, and the range of a page.
+
+    The boundaries are taken from the ids whose hash is smallest. Unlike Spark's own sample for a range partitioning,
+    these are the same in every run, however the pages are stored.
+    """
+    size, n = pages.agg(F.sum(F.octet_length("html").cast("long")), F.count("page_id")).first()
+    parts = max(math.ceil((size or 0) / RANGE_BYTES), min(SMALL_RANGES, math.ceil((size or 0) / SMALL_RANGE_BYTES)), 1)
+    share = min(1.0, SAMPLED * parts / max(n, 1))
+    lowest = F.xxhash64("page_id") <= int(-(1 << 63) + share * ((1 << 64) - 1025))
+    ids = sorted(row["page_id"] for row in pages.where(F.col("page_id").isNotNull() & lowest).select("page_id").collect())
+    bounds = sorted({ids[len(ids) * part // parts] for part in range(1, parts)}) if ids else []
+    if not bounds:
+        return 1, F.lit(0)
+
+    def below(values: Column) -> Column:
+        return F.size(F.filter(values, lambda bound: bound < F.col("page_id")))
+    # First among every width-th boundary, then among those up to the next.
+    width, every = math.isqrt(len(bounds)) + 1, F.array(*map(F.lit, bounds))
+    block = below(F.array(*map(F.lit, bounds[width - 1::width]))) * width
+    return len(bounds) + 1, block + below(F.slice(every, block + 1, F.lit(width)))
+
+
+def _opened(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and its path there; Hadoop's scheme for S3 has another name in Arrow."""
+    return fs.FileSystem.from_uri("s3://" + folder[6:] if folder.startswith("s3a://") else folder)
+
+
 def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, least: int = LEAST_REVISIT, date: str = DATE) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to WARC files in a new ``folder`` and return their manifest.
 
@@ -71,10 +105,11 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, l
     # Each revisit's reference travels as a row of its own just before its page, so the pages are shuffled once.
     notes = _first_copies(rows, least).select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"),
                                               "digest", "refers_to")
-    sorted_ = rows.unionByName(notes).repartitionByRange("page_id").sortWithinPartitions("page_id", F.desc("digest"), "url", "html")
+    parts, part = _ranges(rows)
+    sorted_ = rows.unionByName(notes).repartitionById(parts, part).sortWithinPartitions("page_id", F.desc("digest"), "url", "html")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, (system, root) = TaskContext.get(), fs.FileSystem.from_uri(folder)
+        task, (system, root) = TaskContext.get(), _opened(folder)
         system.create_dir(root, recursive=True)
         out, name, records, done = None, "", 0, []
         current, known = object(), {}
@@ -110,7 +145,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, l
                                          ["temporary", "name", "records", "bytes"])
 
     def commit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = _opened(folder)
         for batch in batches:
             for temporary, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 # A retried task finds some files renamed already.
@@ -119,7 +154,8 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, l
             yield batch
 
     written = cut_lineage(sorted_.mapInArrow(run, FILES), "written")
-    return cut_lineage(written.mapInArrow(commit, FILES), "manifest").select("name", "records", "bytes")
+    written.mapInArrow(commit, FILES).select("name", "records", "bytes").write.parquet(f"{folder}/manifest")
+    return pages.sparkSession.read.schema("name string, records long, bytes long").parquet(f"{folder}/manifest")
 
 
 def _members(stream: pa.NativeFile) -> Iterator[bytes]:
@@ -142,7 +178,7 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
     A stored payload that does not match its digest raises an error. A revisit has a null ``payload``.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = _opened(folder)
         kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
         for name in (name for batch in batches for name in batch.column(0).to_pylist()):
             rows, size = [], 0

@@ -69,7 +69,8 @@ def fingerprinted(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``(a, b)`` of distinct fingerprints in column ``fp`` that differ in at most ``max_bits`` bits.
 
-    Three segments serve distances up to five bits: beyond that no segment need agree up to one bit.
+    Three segments serve distances up to five bits: beyond that no segment need agree up to one bit. The index
+    holds 64 rows per fingerprint, which Spark's size estimate does not see, so the join is told to shuffle it.
     """
     if not 0 <= max_bits <= 5:
         raise ValueError("three segments cover a distance of at most 5 bits")
@@ -82,7 +83,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             kept = F.shiftrightunsigned(F.col("fp").bitwiseAND(F.lit(mask).cast("long")), low)
             keys.append(kept.bitwiseOR(F.lit(bit << 32).cast("long")))
     index = prints.select("fp", F.explode(F.array(*keys)).alias("key"))
-    a, b = index.alias("a"), index.alias("b")
+    a, b = index.alias("a").hint("merge"), index.alias("b")
     apart = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     # A segment that agrees in full is met under each of its bits; it counts under the first one only.
     once = F.expr("(shiftrightunsigned(a.fp ^ b.fp, cast(a.key >> 32 as int)) & 1L) = 1L"

@@ -75,6 +75,12 @@ def test_links_find_every_close_pair(spark):
         fingerprints.links(spark.createDataFrame([(1,)], "fp long"), 6)
 
 
+def test_index_of_fingerprints_is_never_broadcast(spark):
+    pairs = fingerprints.links(spark.range(100).select(F.col("id").alias("fp")))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     rows = [(5, text), (2, text), (2, text), (9, "something else entirely"), (None, text), (7, None), (8, "")]

@@ -20,7 +20,7 @@ from ledgerline.functions.money import sign_of, to_money
 from ledgerline.operators.legs import posting_legs
 from ledgerline.operators.asof import latest_before
 from ledgerline.operators.quality import duplicate_keys, null_counts, overlong_values
-from ledgerline.operators.versions import overlapping_pairs, valid_on, version_at
+from ledgerline.operators.versions import latest_start_segments, lookup_segment, overlapping_pairs, valid_on, version_at
 from ledgerline.plans.turnover import POSTING_COLS, counted_legs
 from ledgerline.schemas import ACTIVE_CHAR_TYPE, DETAIL_TABLES, MD_ACCOUNT_D, MONEY
 
@@ -108,18 +108,14 @@ def dormant_accounts(postings: DataFrame, accounts: DataFrame, start, end) -> Da
 def _side_currency(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct postings with each side's account currency: the containing version with the latest start.
 
-    Postings with a side lacking a containing version are left out.
+    Postings with a side lacking a containing version are left out. A posting stays one row, so no task has to
+    gather its sides again.
     """
-    legs = side_legs(postings.select(*POSTING_COLS).dropDuplicates())
-    acc = accounts.dropDuplicates().select(F.col("account_rk").alias("a_rk"), F.col("data_actual_date").alias("a_from"),
-                                           F.col("data_actual_end_date").alias("a_to"), F.col("currency_rk").alias("a_cur"))
-    j = legs.join(acc, (legs["account_rk"] == acc["a_rk"]) & valid_on(F.col("oper_date"), acc["a_from"], acc["a_to"]))
-    per_side = j.groupBy(*POSTING_COLS, "side").agg(F.max_by("a_cur", "a_from").alias("cur"))
-    both = per_side.groupBy(*POSTING_COLS).agg(
-        F.max(F.when(F.col("side") == "credit", F.col("cur"))).alias("credit_currency_rk"),
-        F.max(F.when(F.col("side") == "debet", F.col("cur"))).alias("debet_currency_rk"),
-        F.count(F.lit(1)).alias("_sides"))
-    return both.where(F.col("_sides") == 2).drop("_sides")
+    versions = latest_start_segments(accounts.dropDuplicates(), "account_rk", ["currency_rk"])
+    sides = postings.select(*POSTING_COLS).dropDuplicates()
+    for side in ("credit", "debet"):
+        sides = lookup_segment(sides, versions, f"{side}_account_rk", "account_rk", "oper_date", how="inner", prefix=f"{side}_")
+    return sides
 
 
 def cross_currency_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -629,7 +625,6 @@ def fx_revaluation(mart: DataFrame, accounts: DataFrame, rates: DataFrame, start
     latest row before it, so every window group stays a few dozen rows long.
     """
     from ledgerline.plans.balances import rate_segments
-    from ledgerline.operators.versions import lookup_segment
 
     m = mart.select("account_rk", "on_date", "balance_out")
     before = latest_before(m, "account_rk", "on_date", as_date(start)).select("account_rk", "on_date", "balance_out")

@@ -334,7 +334,11 @@ def turnover_reconciliation(spark, postings: DataFrame, turn: DataFrame, start,
 
 
 def turnover_leg_coverage(postings: DataFrame, accounts: DataFrame, currencies: DataFrame, rates: DataFrame) -> DataFrame:
-    legs = side_legs(postings.select(*POSTING_COLS).dropDuplicates())
+    """Per day, the legs that the turnover rule keeps, drops or multiplies.
+
+    Versions depend on a leg's account and day only, so they are looked up once for all legs that share both.
+    """
+    legs = side_legs(postings.select(*POSTING_COLS).dropDuplicates()).groupBy("oper_date", "account_rk").agg(F.count("*").alias("legs"))
     acc = accounts.dropDuplicates().select(F.col("account_rk").alias("a_rk"), F.col("data_actual_date").alias("a_from"),
                                            F.col("data_actual_end_date").alias("a_to"), F.col("currency_rk").alias("a_cur"))
     d = F.col("oper_date")
@@ -345,14 +349,15 @@ def turnover_leg_coverage(postings: DataFrame, accounts: DataFrame, currencies:
     rat = rates.dropDuplicates().select(F.col("currency_rk").alias("r_rk"), F.col("data_actual_date").alias("r_from"),
                                                          F.col("data_actual_end_date").alias("r_to"))
     j = j.join(rat, (j["c_rk"] == rat["r_rk"]) & valid_on(d, rat["r_from"], rat["r_to"]), "left")
-    per_leg = j.groupBy(*POSTING_COLS, "side").agg(
-        F.count("a_rk").alias("acc_rows"), F.count("c_rk").alias("combos"))
-    g = per_leg.groupBy(F.col("oper_date").alias("on_date")).agg(
-        F.count(F.lit(1)).alias("legs"),
-        F.count_if(F.col("acc_rows") == 0).alias("no_account"),
-        F.count_if((F.col("acc_rows") > 0) & (F.col("combos") == 0)).alias("no_currency"),
-        F.count_if(F.col("combos") > 0).alias("kept"),
-        F.count_if(F.col("combos") > 1).alias("multiplied"))
+    per_day = j.groupBy("oper_date", "account_rk", "legs").agg(F.count("a_rk").alias("acc_rows"), F.count("c_rk").alias("combos"))
+
+    def legs_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("legs")).otherwise(0))
+    acc_rows, combos = F.col("acc_rows"), F.col("combos")
+    g = per_day.groupBy(F.col("oper_date").alias("on_date")).agg(
+        F.sum("legs").alias("legs"), legs_where(acc_rows == 0).alias("no_account"),
+        legs_where((acc_rows > 0) & (combos == 0)).alias("no_currency"),
+        legs_where(combos > 0).alias("kept"), legs_where(combos > 1).alias("multiplied"))
     return g.select("on_date", *[F.col(c).cast("bigint") for c in ["legs", "no_account", "no_currency", "kept", "multiplied"]])
 
 

@@ -15,3 +15,8 @@ def groupings_by_amount(df) -> int:
 def test_sides_of_a_posting_are_not_gathered_again(spark):
     post, bal, acc, cur, rat = G.frames(spark)
     assert groupings_by_amount(R.cross_currency_postings(post, acc)) == 1
+
+
+def test_leg_coverage_counts_by_account_and_day(spark):
+    post, bal, acc, cur, rat = G.frames(spark)
+    assert groupings_by_amount(R.turnover_leg_coverage(post, acc, cur, rat)) == 1

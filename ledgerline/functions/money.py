@@ -18,9 +18,11 @@ def to_money(col, precision: int = 23, scale: int = 8) -> Column:
     The double is first rounded to 15 significant digits, then to ``scale`` decimals,
     halves away from zero. A value with more than ``precision - scale`` integer digits is
     an overflow error. NULL stays NULL (the guard matters: formatting NULL gives 'null').
+    Whole cents below 10^13 have at most 15 digits, so they skip the rounding, which is slow.
     """
-    c = _c(col)
-    return F.when(c.isNotNull(), F.format_string("%.14e", c)).cast(f"decimal({precision},{scale})")
+    c, money = _c(col), f"decimal({precision},{scale})"
+    cents = (F.abs(c) < 1e13) & (F.rint(c * 100) / 100 == c)
+    return F.when(cents, c.cast("double").cast(money)).when(c.isNotNull(), F.format_string("%.14e", c).cast(money))
 
 
 def zero_if_null(col) -> Column:

@@ -17,6 +17,13 @@ def test_money_keeps_15_significant_digits(spark):
     assert one(spark, to_money(F.col("v")), 123456789.12345678) == decimal.Decimal("123456789.12345700")
 
 
+def test_whole_cents_are_stored_like_any_other_value(spark):
+    values = [0.0, -0.0, 0.01, -0.29, 1.005, 94333.93, 4503599627370.49, -9999999999999.99, 1e13, 12345678901234.56, 0.1 + 0.2, 1.1 * 57.6002]
+    formatted = F.format_string("%.14e", F.col("v")).cast("decimal(23,8)")
+    df = spark.createDataFrame([(v,) for v in values], "v double").select(to_money("v").alias("a"), formatted.alias("b"))
+    assert all(r.a == r.b for r in df.collect())
+
+
 def test_money_null_stays_null(spark):
     assert one(spark, to_money(F.col("v")), None) is None
 

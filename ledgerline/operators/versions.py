@@ -119,16 +119,15 @@ def version_at(points: DataFrame, versions: DataFrame, key: str, day: str, versi
 
     Validity is not tested, so points before the first version still get one. Returns
     the points with ``version_cols`` attached; ``how='inner'`` drops points whose key has
-    no version at all. Joined on the key only; an account has a handful of versions.
+    no version at all. Each version holds from its start to the next one's (the earliest from
+    ever), so a point meets one version only and is not grouped afterwards.
     """
-    v = versions.select(F.col(key).alias("_vk"), F.col(start_col).alias("_vs"), *version_cols)
-    j = points.join(v, points[key] == v["_vk"], how)
-    started = F.col("_vs") <= F.col(day)
-    days = F.datediff(F.col("_vs"), F.lit("1970-01-01").cast("date"))
-    order = F.struct(started.cast("int"), F.when(started, days).otherwise(-days))
-    group = [F.col(c) for c in points.columns]
-    picked = j.groupBy(*group).agg(F.max_by(F.struct(*version_cols), order).alias("_ver"))
-    return picked.select(*points.columns, *[F.col("_ver." + c).alias(c) for c in version_cols])
+    v = versions.groupBy(F.col(key).alias("_vk"), F.col(start_col).alias("_vs")).agg(F.max(F.struct(*version_cols)).alias("_ver"))
+    w = Window.partitionBy("_vk").orderBy("_vs")
+    v = v.select("_vk", F.when(F.row_number().over(w) > 1, F.col("_vs")).alias("_vs"), F.lead("_vs").over(w).alias("_next"),
+                 *[F.col("_ver")[c].alias(c) for c in version_cols])
+    held = (F.isnull("_vs") | (F.col("_vs") <= points[day])) & (F.isnull("_next") | (points[day] < F.col("_next")))
+    return points.join(v, (points[key] == v["_vk"]) & held, how).select(*[points[c] for c in points.columns], *[v[c] for c in version_cols])
 
 
 def dimension(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -63,7 +63,7 @@ def account_versions(accounts: DataFrame) -> DataFrame:
 
 def opening_balances(balances: DataFrame, accounts: DataFrame, currencies: DataFrame, rates: DataFrame) -> DataFrame:
     """Seed rows of the balance mart, one per surviving snapshot of any date."""
-    snap = balances.dropDuplicates().select("on_date", "account_rk", "balance_out")
+    snap = balances.select("on_date", "account_rk", "balance_out").dropDuplicates()
     v = version_at(snap, account_versions(accounts), "account_rk", "on_date", ["currency_rk"])
     v = lookup_segment(v, currency_coverage(currencies), "currency_rk", "currency_rk", "on_date", how="inner")
     v = lookup_segment(v, rate_segments(rates), "currency_rk", "currency_rk", "on_date", how="left", prefix="r_")

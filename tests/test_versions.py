@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from ledgerline.operators.versions import overlapping_pairs
+from ledgerline.operators.versions import overlapping_pairs, version_at
 
 
 def _d(s):
@@ -38,3 +38,15 @@ def test_overlapping_pairs_match_brute_force(spark):
     assert got == want
     assert not [p for p in got if p[0] == 5]
     assert len([p for p in got if p[0] == 1]) == 5
+
+
+def test_a_point_meets_only_the_version_at_its_day(spark):
+    # Made up for the test: key 2 has one version, which starts after the point; key 3 has none.
+    versions = spark.createDataFrame([(1, _d("2018-01-05"), "a"), (1, _d("2018-01-05"), "a"), (1, _d("2018-01-10"), "b"),
+                                      (2, _d("2018-03-01"), "c")], "id bigint, start date, name string")
+    days = ["2018-01-01", "2018-01-05", "2018-01-09", "2018-01-10", "2018-02-01"]
+    points = spark.createDataFrame([(k, _d(day)) for k in (1, 2, 3) for day in days], "id bigint, day date")
+    found = version_at(points, versions, "id", "day", ["name"], "start")
+    assert sorted(map(tuple, found.collect())) == [(1, _d(day), name) for day, name in zip(days, "aaabb")] + [(2, _d(day), "c") for day in days]
+    # Points are not grouped, whatever their number and width.
+    assert "Aggregate [id" not in found._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]

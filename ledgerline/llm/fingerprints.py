@@ -98,16 +98,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits:
     ``component_id`` is the smallest doc_id of the group and ``root`` its smallest fingerprint. Documents with
     equal fingerprints are one node, so copies add no pairs however many there are. Texts without words
     (empty, null or blank) share fingerprint 0 and are linked like any other. Repeated rows are kept; a group
-    whose ids are all null has a null ``component_id``.
+    whose ids are all null has a null ``component_id``. All tables joined here grow with the documents, so they are
+    shuffled: as files they look small enough to pass through the driver, but are several times larger in memory.
     """
     prints = cut_lineage(fingerprinted(docs, size), "fingerprints")
     nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
     roots = connected_components(links(nodes.select("fp"), max_bits))
-    placed = (nodes.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+    placed = (nodes.join(roots.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
               .select("fp", "first", F.coalesce("root", "fp").alias("root")))
     lowest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = placed.join(lowest, "root").select("fp", "component_id", "root")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id", "text_key", "root")
+    groups = placed.join(lowest.hint("merge"), "root").select("fp", "component_id", "root")
+    return prints.join(groups.hint("merge"), "fp").select("doc_id", "fp", "component_id", "text_key", "root")
 
 
 def one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -81,6 +81,12 @@ def test_index_of_fingerprints_is_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_tables_as_long_as_the_documents_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(n, f"one two three four {n % 3}") for n in range(9)], "doc_id long, text string")
+    plan = fingerprints.near_duplicate_groups(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     rows = [(5, text), (2, text), (2, text), (9, "something else entirely"), (None, text), (7, None), (8, "")]

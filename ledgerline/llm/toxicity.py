@@ -33,6 +33,8 @@ UNLABELLED_SAMPLE = 20_000
 # A word is telling if it occurs in this many toxic texts, and surely more often there by this power of e.
 LEAST_DOCUMENTS = 5
 LEAST_EVIDENCE = 0.7
+# Slots of the bitmap that tells which documents may have a wanted id: 8 MB, in rows of 32,768 bits.
+ID_SLOTS = 1 << 26
 # Words remembered by one Python worker before it starts afresh.
 KNOWN_WORDS = 300_000
 
@@ -132,13 +134,36 @@ def _document_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
 
 
+def likely_named(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents whose id is in ``ids``, and of few others.
+
+    A bitmap of hashed ids, of fixed size, is held against every document, so that a join with ``ids`` afterwards
+    moves few texts that it then drops.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)) + 1
+    rows = (ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+    bitmap = np.zeros((ID_SLOTS >> 15, 1 << 12), np.uint8)
+    for row in rows:
+        bitmap[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(2).to_numpy()
+            yield batch.select(["doc_id", "text"]).filter(pa.array((shared.value[slots >> 3] >> (slots & 7) & 1) > 0))
+
+    return docs.select("doc_id", "text", (slot - 1).alias("slot")).mapInArrow(run, docs.select("doc_id", "text").schema)
+
+
 def feature_evidence(docs: DataFrame, toxic_ids: DataFrame) -> np.ndarray:
     """For each hash value, how much more frequent its words are in toxic texts than in all; 0 where that is not sure.
 
     This is the logarithm of the ratio, which must stay large less three times its standard error. Toxic texts that are copies of each other count once,
     so that the ordinary words of a much copied one are not taken for insults.
     """
-    toxic = _document_counts(docs.join(toxic_ids, "doc_id", "left_semi").select("text").distinct()).withColumnRenamed("n", "toxic")
+    toxic_texts = likely_named(docs, toxic_ids).join(toxic_ids, "doc_id", "left_semi").select("text").distinct()
+    toxic = _document_counts(toxic_texts).withColumnRenamed("n", "toxic")
     counts = toxic.where(F.col("toxic") >= LEAST_DOCUMENTS).join(_document_counts(docs), "feature").toPandas()
     total = counts[counts["feature"] == -1]
     evidence = np.zeros(BUCKETS)

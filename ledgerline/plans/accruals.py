@@ -49,8 +49,8 @@ def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataF
     A posting stays one row: both of its sides are looked up by account and day, so it counts in exactly one pair. A
     side without an account version has a NULL ledger account; without a rate containing the day its rate is 1.
     """
-    p = cut_lineage(prepared_postings(postings), "distinct-postings")
-    sides = p.select("oper_date", F.explode(F.array("debet_account_rk", "credit_account_rk")).alias("account_rk"))
+    # Repeated postings only make an account look busier here; they are dropped before anything is counted.
+    sides = postings.select("oper_date", F.explode(F.array("debet_account_rk", "credit_account_rk")).alias("account_rk"))
     sides = sides.groupBy("account_rk", "oper_date").agg(F.count("*").alias("postings"))
     versions = accounts.select("account_rk", "data_actual_date", "account_number", "currency_rk").dropDuplicates()
     sides = merge_asof(sides, versions, "account_rk", "oper_date", "data_actual_date", ["account_number", "currency_rk"], or_first=True)
@@ -58,11 +58,14 @@ def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataF
     sides = cut_lineage(sides.select("account_rk", "oper_date", "postings", ledger_of(F.col("account_number")).alias("ledger_account"),
                                      F.col("seg_reduced_cource").alias("rate")), "posting-sides")
     total = sides.agg(F.sum("postings")).first()[0] or 0
+    p = prepared_postings(postings)
     for side in ("debet", "credit"):
         p = spread_lookup(p, sides, [f"{side}_account_rk", "oper_date"], ["account_rk", "oper_date"], "postings", total, f"{side}_")
+        # A side that has been looked up goes on as its roubles and ledger account alone.
+        p = p.withColumn(f"{side}_amount", to_base_currency(f"{side}_amount", f"{side}_rate")).drop(f"{side}_account_rk", f"{side}_rate")
 
     def roubles(side: str):
-        return F.sum(to_money(to_base_currency(f"{side}_amount", f"{side}_rate"))).cast(SUM38).alias(f"{side}_amount_rub")
+        return F.sum(to_money(f"{side}_amount")).cast(SUM38).alias(f"{side}_amount_rub")
     return p.groupBy(F.trunc("oper_date", "month").alias("month"), "debet_ledger_account", "credit_ledger_account").agg(
         F.count("*").alias("postings"), roubles("debet"), roubles("credit"))
 

@@ -80,3 +80,9 @@ def test_busy_keys_are_dealt_over_tasks_and_lose_no_row(spark, monkeypatch):
     rows = found.collect()
     assert len(rows) == 6000 and found.columns == ["n", "account", "of_name"]
     assert all(r.of_name == (None if r.account == 9 else f"a{r.account}") for r in rows)
+
+
+def test_a_lookup_as_long_as_its_facts_is_shuffled(spark):
+    lookup = spark.range(9).select(F.col("id").alias("account"), F.lit(1).alias("count"), F.lit("x").alias("name"))
+    found = spread.spread_lookup(spark.range(9).withColumnRenamed("id", "account"), lookup, ["account"], ["account"], "count", 9, "of_")
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()

@@ -4,9 +4,12 @@ import io
 import re
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
 import golden as G
 from ledgerline.plans import balances as B
 from ledgerline.plans import turnover as T
+from ledgerline.session import apply_recommended_conf
 
 
 def plan_text(df) -> str:
@@ -34,3 +37,16 @@ def test_balance_plan_has_no_python_or_cartesian(spark):
     text = plan_text(B.roll_forward(seed, turn, acc, cur, rat, G.START, G.END))
     assert "BatchEvalPython" not in text and "CartesianProduct" not in text
     assert "Window" in text
+
+
+def test_a_task_gets_a_bounded_share_of_a_shuffle(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        apply_recommended_conf(spark)
+        # 16 million random numbers of 8 bytes do not compress: 16 MB hold about 2 million of them.
+        rows = spark.range(16_000_000).select(F.xxhash64("id").alias("n")).repartition("n")
+        sizes = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in sizes) == 16_000_000 and max(r["count"] for r in sizes) < 2_200_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

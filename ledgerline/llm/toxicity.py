@@ -65,7 +65,8 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str, features: Features | None = None) -> float:
-        present = (features or Features(self.weights != 0)).of(text)
+        # Features that have met no word yet are empty, and thus false.
+        present = (Features(self.weights != 0) if features is None else features).of(text)
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[present].sum(), -50, 50))))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,44 +53,61 @@ SCHEMA = "id long, at long, total long, window long, slots array<string>"
 READING = "doc_id long, item_id long, copied boolean, total long, places array<long>, changed boolean"
 
 
-class _Words:
-    """What each raw word contributes to a template, at the start of a sentence and inside it."""
+class _Words(dict):
+    """What each raw word contributes to a template, at the start of a sentence and inside it; remembers the words it met."""
 
     def __init__(self) -> None:
-        self.number: dict[str, int] = {}
+        super().__init__()
+        self.new: list[tuple[int, int, bool, bool, bool, int]] = []
         self.table = np.empty((1 << 12, 6), np.int64)
 
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        self.new.append(_typed(word))
+        return place
+
     def look_up(self, words: list[str]) -> np.ndarray:
-        if len(self.number) > KNOWN_WORDS:
-            self.number.clear()
-        start, new = len(self.number), list(set(words).difference(self.number))
-        while start + len(new) > len(self.table):
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        start = len(self)
+        places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        while len(self) > len(self.table):
             self.table = np.concatenate([self.table, np.empty_like(self.table)])
-        if new:
-            self.table[start:start + len(new)] = [_typed(word) for word in new]
-            self.number.update(zip(new, range(start, start + len(new))))
-        return self.table[np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))]
+        if self.new:
+            self.table[start:len(self)] = np.fromiter(chain.from_iterable(self.new), np.int64, 6 * len(self.new)).reshape(-1, 6)
+            self.new.clear()
+        return self.table[places]
 
 
 def _code(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode()) >> 1
 
 
+NAME, UNIT, BARE_NUMBER, NUMBER_WITH_UNIT = map(_code, ("<name>", "<unit>", "<number >", "<number unit>"))
+
+
 def _typed(word: str) -> tuple[int, int, bool, bool, bool, int]:
     """Hashes of the word first in a sentence and inside one, whether each is a slot, and if it ends a sentence.
 
     The last number is the hash of the word as it stands, 0 for mere punctuation.
     """
-    bare, ends = word.strip(EDGES), word.rstrip("\"')]»”’」』）")[-1:] in ENDINGS
-    plain = _code(bare.lower().replace("’", "'"))
-    own = plain if bare else 0
-    number = NUMBER.fullmatch(bare)
+    if word.isalpha():
+        # Letters alone: nothing to strip, no number and no end of a sentence.
+        bare, ends, number = word, False, None
+        lower = word.lower()
+        own = plain = _code(lower)
+    else:
+        bare, ends = word.strip(EDGES), word.rstrip("\"')]»”’」』）")[-1:] in ENDINGS
+        lower = bare.lower()
+        plain = _code(lower.replace("’", "'"))
+        own = plain if bare else 0
+        number = NUMBER.fullmatch(bare)
     if number:
-        return (slot := _code(f"<number {'unit' if number['unit'] else ''}>")), slot, True, True, ends, own
-    if bare.lower() in UNITS:
-        return (slot := _code("<unit>")), slot, True, True, ends, own
+        return (slot := NUMBER_WITH_UNIT if number["unit"] else BARE_NUMBER), slot, True, True, ends, own
+    if lower in UNITS:
+        return UNIT, UNIT, True, True, ends, own
     if bare[:1].isupper():
-        return plain, _code("<name>"), False, True, ends, own
+        return plain, NAME, False, True, ends, own
     return plain, plain, False, False, ends, own
 
 

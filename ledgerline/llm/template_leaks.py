@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +45,9 @@ WHOLE, OPENING = -1, -2
 BASE = 0x9E3779B97F4A7C15
 # Bits of the sieve that spares the join windows the benchmark cannot have: 2 MB, whatever the benchmark's size.
 SIEVE_BITS = 24
-# Words taken at once, and words remembered, by one Python worker.
-BLOCK = 1 << 18
-KNOWN_WORDS = 300_000
+# Words taken at once, and words remembered, by one Python worker. Texts are taken together up to that many words.
+BLOCK = 1 << 15
+KNOWN_WORDS = 150_000
 # ``slots`` has a place for each word of the window, null where the word is no slot.
 SCHEMA = "id long, at long, total long, window long, slots array<string>"
 READING = "doc_id long, item_id long, copied boolean, total long, places array<long>, changed boolean"
@@ -58,25 +58,38 @@ class _Words(dict):
 
     def __init__(self) -> None:
         super().__init__()
-        self.new: list[tuple[int, int, bool, bool, bool, int]] = []
+        self.new: dict[str, None] = {}
         self.table = np.empty((1 << 12, 6), np.int64)
 
-    def __missing__(self, word: str) -> int:
-        self[word] = place = len(self)
-        self.new.append(_typed(word))
-        return place
-
     def look_up(self, words: list[str]) -> np.ndarray:
         if len(self) > KNOWN_WORDS:
             self.clear()
+        places = np.fromiter(map(self.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            missing = [words[at] for at in unknown.tolist()]
+            self.new.update(dict.fromkeys(missing))
+            self._learn()
+            places[unknown] = list(map(self.__getitem__, missing))
+        return self.table[places]
+
+    def _learn(self) -> None:
+        # Words of letters alone have nothing to strip and are no numbers, so they are typed together.
+        plain, other = [word for word in self.new if word.isalpha()], [word for word in self.new if not word.isalpha()]
+        self.new.clear()
         start = len(self)
-        places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        self.update(zip(chain(plain, other), range(start, start + len(plain) + len(other))))
         while len(self) > len(self.table):
             self.table = np.concatenate([self.table, np.empty_like(self.table)])
-        if self.new:
-            self.table[start:len(self)] = np.fromiter(chain.from_iterable(self.new), np.int64, 6 * len(self.new)).reshape(-1, 6)
-            self.new.clear()
-        return self.table[places]
+        rows = self.table[start:start + len(plain)]
+        lower = [word.lower() for word in plain]
+        codes = (np.fromiter(map(xxhash.xxh64_intdigest, lower), np.uint64, len(plain)) >> np.uint64(1)).astype(np.int64)
+        unit = np.fromiter(map(UNITS.__contains__, lower), bool, len(plain))
+        name = np.fromiter((word[0].isupper() for word in plain), bool, len(plain)) & ~unit
+        rows[:, 0] = np.where(unit, UNIT, codes)
+        rows[:, 1] = np.where(name, NAME, rows[:, 0])
+        rows[:, 2], rows[:, 3], rows[:, 4], rows[:, 5] = unit, unit | name, False, codes
+        self.table[start + len(plain):len(self)] = np.array([_typed(word) for word in other], np.int64).reshape(-1, 6)
 
 
 def _code(text: str) -> int:
@@ -91,17 +104,11 @@ def _typed(word: str) -> tuple[int, int, bool, bool, bool, int]:
 
     The last number is the hash of the word as it stands, 0 for mere punctuation.
     """
-    if word.isalpha():
-        # Letters alone: nothing to strip, no number and no end of a sentence.
-        bare, ends, number = word, False, None
-        lower = word.lower()
-        own = plain = _code(lower)
-    else:
-        bare, ends = word.strip(EDGES), word.rstrip("\"')]»”’」』）")[-1:] in ENDINGS
-        lower = bare.lower()
-        plain = _code(lower.replace("’", "'"))
-        own = plain if bare else 0
-        number = NUMBER.fullmatch(bare)
+    bare, ends = word.strip(EDGES), word.rstrip("\"')]»”’」』）")[-1:] in ENDINGS
+    lower = bare.lower()
+    plain = _code(lower.replace("’", "'"))
+    own = plain if bare else 0
+    number = NUMBER.fullmatch(bare)
     if number:
         return (slot := NUMBER_WITH_UNIT if number["unit"] else BARE_NUMBER), slot, True, True, ends, own
     if lower in UNITS:
@@ -125,31 +132,37 @@ def _passes(hashes: np.ndarray, sieve: np.ndarray) -> np.ndarray:
 
 
 class _Runs:
-    """Hashes of runs of words of any length, each from two sums over the text."""
+    """Hashes of runs of words of any length, each from two sums over the words of several texts in a row.
 
-    def __init__(self, codes: np.ndarray) -> None:
-        self.size = len(codes)
-        powers = np.full((2, self.size), [[BASE], [pow(BASE, -1, 1 << 64)]], np.uint64)
+    ``owner`` has the number of each word's text. No run goes beyond its text.
+    """
+
+    def __init__(self, codes: np.ndarray, owner: np.ndarray, texts: int) -> None:
+        self.owner, self.sizes = owner, np.bincount(owner, minlength=texts)
+        self.left = np.repeat(np.cumsum(self.sizes), self.sizes) - np.arange(len(codes))
+        powers = np.full((2, len(codes)), [[BASE], [pow(BASE, -1, 1 << 64)]], np.uint64)
         powers[:, :1] = 1
         up, self.down = np.multiply.accumulate(powers, axis=1)
         self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes.astype(np.uint64) * up)))
 
-    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return _mixed([(self.sums[starts + length] - self.sums[starts]) * self.down[starts], np.uint64(length)])
+    def hashes(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+        return _mixed([(self.sums[starts + length] - self.sums[starts]) * self.down[starts], np.asarray(length).astype(np.uint64)])
 
-    def met(self, lengths: list[int], sieve: np.ndarray) -> set[int]:
-        """Hashes of the runs of the given lengths that pass the sieve."""
-        found: set[int] = set()
+    def met(self, lengths: list[int], sieve: np.ndarray) -> set[tuple[int, int]]:
+        """Text numbers and hashes of the runs of the given lengths that pass the sieve."""
+        found: set[tuple[int, int]] = set()
         for size in sorted({min(length, ANCHOR) for length in lengths}):
-            # One word says nothing about where it comes from, unless it is the whole text.
-            if size > self.size or (size == 1 and self.size > 1):
-                continue
-            starts = np.arange(self.size - size + 1)
+            starts = np.flatnonzero(self.left >= size)
+            if size == 1:
+                # One word says nothing about where it comes from, unless it is the whole text.
+                starts = starts[self.sizes[self.owner[starts]] == 1]
             starts = starts[_passes(self.hashes(starts, size), sieve)]
             for length in lengths if len(starts) else ():
                 if min(length, ANCHOR) == size:
-                    whole = self.hashes(starts[starts + length <= self.size], length)
-                    found.update(whole[_passes(whole, sieve)].view(np.int64).tolist())
+                    fitting = starts[self.left[starts] >= length]
+                    whole = self.hashes(fitting, length)
+                    passed = _passes(whole, sieve)
+                    found.update(zip(self.owner[fitting[passed]].tolist(), whole[passed].view(np.int64).tolist()))
         return found
 
 
@@ -157,47 +170,87 @@ def _values(words: list[str], slots: np.ndarray, start: int, end: int) -> list[s
     return [words[k].strip(EDGES).lower() if slots[k] else None for k in range(start, end)]
 
 
-def _windows(text: str, words: _Words, sieve: np.ndarray | None, lengths: list[int]) -> Iterator[tuple[int, int, int, list[str | None]]]:
-    """``(at, total, window hash, slot values)`` of the windows that pass the sieve; ``total`` counts all usable ones.
+def _split(text: str | None) -> list[str]:
+    text = text or ""
+    return (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
+
 
-    Without a sieve the text is an item: it also gets a row for all its words, with their number as ``total``, and
-    one for its first words. With a sieve it gets a row for each run of words of one of the ``lengths``.
+def _groups(texts: Iterable[str | None]) -> Iterator[tuple[int, list[int], list[str], list[int]]]:
+    """``(window size, text numbers, words, words of each text)`` of texts taken together, about ``BLOCK`` words at once.
+
+    Texts of fewer words than a window are one window of their own size, so only texts of one size share a group.
+    """
+    open_groups: dict[int, tuple[list[int], list[str], list[int]]] = {}
+    for number, text in enumerate(texts):
+        raw = _split(text)
+        if not raw:
+            continue
+        size = min(WINDOW, len(raw))
+        numbers, words, counts = open_groups.setdefault(size, ([], [], []))
+        numbers.append(number)
+        words += raw
+        counts.append(len(raw))
+        if len(words) >= BLOCK:
+            yield size, *open_groups.pop(size)
+    yield from ((size, *group) for size, group in open_groups.items())
+
+
+def _windows(texts: Iterable[str | None], words: _Words, sieve: np.ndarray | None,
+             lengths: list[int]) -> Iterator[tuple[int, int, int, int, list[str | None]]]:
+    """``(text number, at, total, window hash, slot values)`` of the windows that pass the sieve; ``total`` counts all usable ones.
+
+    Without a sieve the texts are items: each also gets a row for all its words, with their number as ``total``, and
+    one for its first words. With a sieve a text gets a row for each run of words of one of the ``lengths``.
     """
-    raw = (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
-    size = min(WINDOW, len(raw))
-    after, total, found, own = True, 0, [], []
-    for start in range(0, len(raw) - size + 1 if size else 0, BLOCK):
-        part = raw[start:start + BLOCK + size - 1]
-        first, inside, first_slot, inside_slot, ends, as_is = words.look_up(part).T
-        own.append(as_is[:BLOCK] if start + BLOCK < len(raw) - size + 1 else as_is)
-        opening = np.concatenate(([after], ends[:-1] == 1))
-        codes = np.where(opening, first, inside).astype(np.uint64)
-        slots = np.where(opening, first_slot, inside_slot)
-        count = len(part) - size + 1
-        hashes = _mixed([codes[step:step + count] for step in range(size)])
-        sums = np.concatenate(([0], np.cumsum(slots)))
-        plain = size - (sums[size:] - sums[:count])
-        usable = plain >= min(LEAST_PLAIN, size)
-        total += int(usable.sum())
+    for size, numbers, raw, counts in _groups(texts):
+        ends_at = np.cumsum(counts)
+        owner = np.repeat(np.arange(len(counts)), counts)
+        begins = np.zeros(len(raw), bool)
+        begins[ends_at - counts] = True
+        fits = np.ones(len(raw), bool)
+        for step in range(1, size):
+            fits[ends_at - step] = False
+        after, totals, found, own = True, np.zeros(len(counts), np.int64), [], []
+        for start in range(0, len(raw) - size + 1, BLOCK):
+            part = raw[start:start + BLOCK + size - 1]
+            first, inside, first_slot, inside_slot, ends, as_is = words.look_up(part).T
+            own.append(as_is[:BLOCK] if start + BLOCK < len(raw) - size + 1 else as_is)
+            opening = np.concatenate(([after], ends[:-1] == 1)) | begins[start:start + len(part)]
+            codes = np.where(opening, first, inside).astype(np.uint64)
+            slots = np.where(opening, first_slot, inside_slot)
+            count = len(part) - size + 1
+            inner, owners = fits[start:start + count], owner[start:start + count]
+            hashes = _mixed([codes[step:step + count] for step in range(size)])
+            sums = np.concatenate(([0], np.cumsum(slots)))
+            plain = size - (sums[size:] - sums[:count])
+            usable = inner & (plain >= min(LEAST_PLAIN, size))
+            totals += np.bincount(owners[usable], minlength=len(counts))
+            if sieve is not None:
+                usable &= _passes(hashes, sieve)
+                # An item may begin at any capital, after a list mark or a heading too: there the word is no name.
+                starts = np.flatnonzero(inner & ~opening[:count] & (first != inside)[:count] & (plain + 1 >= min(LEAST_PLAIN, size)))
+                begun = _mixed([first[starts].astype(np.uint64), *(codes[starts + step] for step in range(1, size))])
+                passed = _passes(begun, sieve)
+                for at, window in zip(starts[passed].tolist(), begun[passed].view(np.int64).tolist()):
+                    found.append((start + at, window, [None, *_values(part, slots, at + 1, at + size)]))
+            chosen = np.flatnonzero(usable)
+            for at, window in zip(chosen.tolist(), hashes[chosen].view(np.int64).tolist()):
+                found.append((start + at, window, _values(part, slots, at, at + size)))
+            after = bool(ends[BLOCK - 1]) if len(part) > BLOCK else True
+        for at, window, values in found:
+            text = int(owner[at])
+            yield numbers[text], at - int(ends_at[text]) + counts[text], int(totals[text]), window, values
+        codes = np.concatenate(own)
+        runs = _Runs(codes[codes != 0], owner[codes != 0], len(counts))
         if sieve is not None:
-            usable &= _passes(hashes, sieve)
-            # An item may begin at any capital, after a list mark or a heading too: there the word is no name.
-            starts = np.flatnonzero(~opening[:count] & (first != inside)[:count] & (plain + 1 >= min(LEAST_PLAIN, size)))
-            begun = _mixed([first[starts].astype(np.uint64), *(codes[starts + step] for step in range(1, size))])
-            passed = _passes(begun, sieve)
-            for at, window in zip(starts[passed].tolist(), begun[passed].view(np.int64).tolist()):
-                found.append((start + at, window, [None, *_values(part, slots, at + 1, at + size)]))
-        for at in np.flatnonzero(usable).tolist():
-            found.append((start + at, int(hashes[at:at + 1].view(np.int64)[0]), _values(part, slots, at, at + size)))
-        after = bool(ends[BLOCK - 1]) if len(part) > BLOCK else True
-    yield from ((at, total, window, values) for at, window, values in found)
-    codes = np.concatenate(own or [np.zeros(0, np.int64)])
-    runs = _Runs(codes[codes != 0])
-    if sieve is not None:
-        yield from ((WHOLE, 0, window, []) for window in runs.met(lengths, sieve))
-    elif runs.size:
-        for at, length in ((WHOLE, runs.size), (OPENING, min(runs.size, ANCHOR))):
-            yield at, length, int(runs.hashes(np.zeros(1, np.int64), length).view(np.int64)[0]), []
+            yield from ((numbers[text], WHOLE, 0, window, []) for text, window in runs.met(lengths, sieve))
+            continue
+        texts_with_words = np.flatnonzero(runs.sizes)
+        starts, all_words = (np.cumsum(runs.sizes) - runs.sizes)[texts_with_words], runs.sizes[texts_with_words]
+        for at, length in ((WHOLE, all_words), (OPENING, np.minimum(all_words, ANCHOR))):
+            hashes = runs.hashes(starts, length).view(np.int64)
+            yield from ((numbers[text], at, n, window, []) for text, n, window in
+                        zip(texts_with_words.tolist(), length.tolist(), hashes.tolist()))
 
 
 def template_windows(texts: DataFrame, key: str, sieve: np.ndarray | None = None, lengths: Iterable[int] = ()) -> DataFrame:
@@ -212,8 +265,8 @@ def template_windows(texts: DataFrame, key: str, sieve: np.ndarray | None = None
         words = _Words()
         bits = None if shared.value is None else np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            rows = [(key.as_py(), *window) for key, text in zip(batch.column(0), batch.column(1))
-                    for window in _windows(text.as_py() or "", words, bits, lengths)]
+            keys, texts = batch.column(0), (text.as_py() for text in batch.column(1))
+            rows = [(keys[number].as_py(), *window) for number, *window in _windows(texts, words, bits, lengths)]
             columns = list(zip(*rows)) or [[]] * 5
             kinds = [pa.int64()] * 4 + [pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

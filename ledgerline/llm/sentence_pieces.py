@@ -26,9 +26,9 @@ MARK = "▁"
 SCHEMA = "doc_id long, ids array<int>, n_tokens int, n_mended int, decodes boolean"
 WORD = re.compile(" +[^ ]*")
 # Words remembered by one Python worker before it starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 # Characters encoded at once, which bounds the memory of the encodings.
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 20
 
 
 def build_tokenizer(model: bytes) -> Tokenizer:
@@ -110,12 +110,16 @@ class PieceCodec:
             texts = [" ".join(filter(None, text.split(" "))) for text in texts]
         words = [WORD.findall(" " + text) if text else [] for text in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-            self.mended.clear()
+            self.forget()
         self._learn(list(set(itertools.chain.from_iterable(words)).difference(self.known)))
         mended = [sum(map(self.mended.__contains__, own)) for own in words] if self.mended else [0] * len(texts)
         return [b"".join(map(self.known.__getitem__, own)) for own in words], mended
 
+    def forget(self) -> None:
+        """Free the memory of the words met so far."""
+        self.known.clear()
+        self.mended.clear()
+
     def _learn(self, words: list[str]) -> None:
         marked = [word.replace(" ", MARK) for word in words]
         share = -(-len(words) // self.threads) or 1
@@ -187,6 +191,8 @@ def encode(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
                 columns = [batch.column(0).slice(start, len(texts)), _id_lists(packed),
                            pa.array([len(ids) // 4 for ids in packed], pa.int32()), pa.array(mended, pa.int32()), pa.array(same)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_tokens", "n_mended", "decodes"])
+        # The worker lives on and its next task may be of another job.
+        codec.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
 

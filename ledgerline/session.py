@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 # broadcast conversion, partition coalescing) and splits skewed join partitions, which
 # matters because one correspondent account sits on a large share of all postings. The split
 # is forced: without that, Spark gives it up wherever a later aggregate then needs a shuffle.
-# Rows of numbers take about ten times more memory in a sort or hash table than compressed in a shuffle
-# or a file, so tasks get 16 or 32 MB each where the number of partitions allows it.
+# Rows of a mart take about a hundred times more memory in a sort or hash table than compressed in a
+# shuffle, so a task gets 4 MB of a shuffle where the number of partitions allows it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",

@@ -50,3 +50,14 @@ def test_a_task_gets_a_bounded_share_of_a_shuffle(spark):
         assert sum(r["count"] for r in sizes) == 16_000_000 and max(r["count"] for r in sizes) < 2_200_000
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_tasks_after_a_shuffle_stay_small_where_rows_compress_well(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    apply_recommended_conf(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = spark.range(12_000_000).repartition("id").groupBy(F.spark_partition_id()).count()
+        assert rows.agg(F.max("count")).first()[0] < 1_500_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
